@@ -56,20 +56,28 @@ def test_statistics(dense: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def first_digit_mad(values: DataFrame, keys: Sequence[str], digits_col: str = "digits") -> DataFrame:
-    """``(keys..., n, mad_1)``: first-digit MAD of each series in one aggregate.
+def first_digit_counts(values: DataFrame, keys: Sequence[str], digits_col: str = "digits") -> DataFrame:
+    """``(keys..., n, c1..c9)``: first-digit counts of each series in one aggregate.
 
-    Nine conditional counts per series are combined map-side, so this costs a
-    single small shuffle however large or skewed the series are.
+    Nine conditional counts are combined map-side, so this costs a single
+    small shuffle however large or skewed the series are.
     """
     d1 = F.substring(F.col(digits_col), 1, 1).cast("int")
-    counts = values.groupBy(*keys).agg(
+    return values.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         *[F.count_if(d1 == b).alias(f"c{b}") for b in range(1, 10)],
     )
-    n = F.col("n").cast("double")
+
+
+def mad_from_counts(n: str = "n", prefix: str = "c") -> Column:
+    """First-digit MAD from a count column per digit 1..9 and their total."""
     total = None
     for b in range(1, 10):
-        term = F.abs(F.col(f"c{b}") / n - F.log10(F.lit(1 + 1 / b)))
+        term = F.abs(F.try_divide(F.col(f"{prefix}{b}").cast("double"), F.col(n).cast("double")) - F.log10(F.lit(1 + 1 / b)))
         total = term if total is None else total + term
-    return counts.select(*keys, "n", (total / 9).alias("mad_1"))
+    return total / 9
+
+
+def first_digit_mad(values: DataFrame, keys: Sequence[str], digits_col: str = "digits") -> DataFrame:
+    """``(keys..., n, mad_1)``: the first-digit MAD of each series."""
+    return first_digit_counts(values, keys, digits_col).select(*keys, "n", mad_from_counts().alias("mad_1"))
