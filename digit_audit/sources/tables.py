@@ -49,6 +49,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(data_dir: str, name: str) -> str:
+    """A glob matching table ``name`` whether it is one file or a folder of files.
+
+    Streaming file sources need a glob (or a folder) rather than a single file path.
+    """
+    return table_path(data_dir, name) + "*"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``; landed feeds use a declared schema."""
     reader = spark.read
