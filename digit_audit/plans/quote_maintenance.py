@@ -22,6 +22,7 @@ from digit_audit.operators.series import measure_values
 from digit_audit.plans.audit import with_label
 from digit_audit.plans.listing_audits import current_series_verdicts
 from digit_audit.sources.quotes import (
+    BAR_VALUES,
     LANDING_COLUMNS,
     START_DATE,
     cleaned_quotes,
@@ -72,7 +73,7 @@ class QuoteStore:
         else:
             both = incoming
         # Newest delivery wins; on an exact tie the stored row stays.
-        order = F.struct(F.col("ingested_at"), F.col("source_file"), F.col("stored"))
+        order = F.struct(*[F.col(c) for c in ("ingested_at", "source_file", *BAR_VALUES, "stored")])
         payload = F.struct(*[F.col(c) for c in LANDING_COLUMNS if c not in BAR_KEY], F.col("stored"))
         merged = both.groupBy(*BAR_KEY, "bar_month").agg(
             F.max_by(payload, order).alias("w"), F.max("stored").alias("had_stored")

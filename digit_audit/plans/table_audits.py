@@ -83,10 +83,10 @@ def stand_in_quotes(orders: DataFrame) -> DataFrame:
     bars = rows.groupBy(
         F.col("o_orderpriority").alias("symbol"), F.to_date(F.col("o_orderdate")).alias("date")
     ).agg(
-        F.min_by("o_totalprice", "o_orderkey").alias("open"),
+        F.min_by("o_totalprice", F.struct("o_orderkey", "o_totalprice")).alias("open"),
         F.max("o_totalprice").alias("high"),
         F.min("o_totalprice").alias("low"),
-        F.max_by("o_totalprice", "o_orderkey").alias("close"),
+        F.max_by("o_totalprice", F.struct("o_orderkey", "o_totalprice")).alias("close"),
         F.sum("o_custkey").cast("double").alias("volume"),
     )
     return bars.select(*QUOTE_COLUMNS)

@@ -31,8 +31,12 @@ def valid_close(close: Column) -> Column:
 
 
 def delivery_order() -> Column:
-    """Newest delivery first: latest ``ingested_at``, then greatest ``source_file``."""
-    return F.struct(F.col("ingested_at"), F.col("source_file"))
+    """Newest delivery first: latest ``ingested_at``, then greatest ``source_file``.
+
+    Rows tied on both should be equal; if they are not, the bar values break
+    the tie (greatest first, NULL lowest) so the choice is still repeatable.
+    """
+    return F.struct(F.col("ingested_at"), F.col("source_file"), *[F.col(c) for c in BAR_VALUES])
 
 
 def current_bars(landing: DataFrame) -> DataFrame:
@@ -94,8 +98,9 @@ def corrected_bars(landing: DataFrame) -> DataFrame:
     """
     rows = landing.where(F.col("date").isNotNull()).withColumn("symbol", normalize_symbol(F.col("symbol")))
     micros = F.unix_micros(F.col("ingested_at"))
-    earliest_first = F.struct(-micros, F.col("source_file"))  # earliest arrival, then greatest file
-    latest_first = F.struct(micros, F.col("source_file"))
+    ties = [F.col(c) for c in BAR_VALUES]
+    earliest_first = F.struct(-micros, F.col("source_file"), *ties)  # earliest arrival, then greatest file
+    latest_first = F.struct(micros, F.col("source_file"), *ties)
     values = F.struct("close", "volume")
     per_version = rows.groupBy("symbol", "date", *BAR_VALUES).agg(
         F.count(F.lit(1)).alias("deliveries"),

@@ -11,7 +11,7 @@ from digit_audit.operators.series import measure_values
 from digit_audit.operators.verdicts import series_verdicts
 from digit_audit.plans.audit import with_label
 from digit_audit.plans.quote_maintenance import QuoteStore
-from digit_audit.sources.quotes import LANDING_COLUMNS, START_DATE, current_bars, valid_close
+from digit_audit.sources.quotes import BAR_VALUES, LANDING_COLUMNS, START_DATE, current_bars, valid_close
 from digit_audit.sources.store import VersionedTable, run_folder
 from digit_audit.sources.tables import QUOTE_LANDING_SCHEMA, table_glob
 from digit_audit.streaming.common import read_landed, run_to_end
@@ -75,8 +75,9 @@ def stream_series_verdicts(spark: SparkSession, source: str, store: str, files_p
                 old = stored.alias("o")
                 new = incoming.alias("n")
                 pair = new.join(old, ["symbol", "date"], "left")
+                order = ("ingested_at", "source_file", *BAR_VALUES)
                 newer = F.col("o.ingested_at").isNull() | (
-                    F.struct(F.col("n.ingested_at"), F.col("n.source_file")) > F.struct(F.col("o.ingested_at"), F.col("o.source_file"))
+                    F.struct(*[F.col(f"n.{c}") for c in order]) > F.struct(*[F.col(f"o.{c}") for c in order])
                 )
                 changed = pair.where(newer)
                 winners = changed.select("symbol", "date", *[F.col(f"n.{c}").alias(c) for c in LANDING_COLUMNS if c not in ("symbol", "date")])
