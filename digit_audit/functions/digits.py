@@ -26,16 +26,16 @@ RADIX_INT_LIMIT = 2147483647
 def double_digit_string(value: Column) -> Column:
     """Digit string of a positive double, from its 15-significant-digit form."""
     sci = F.format_string("%.14e", value)  # d.dddddddddddddde±XX
-    mantissa = F.regexp_replace(F.concat(F.substring(sci, 1, 1), F.substring(sci, 3, 14)), "0+$", "")
-    exponent = F.substring_index(sci, "e", -1).cast("int")
+    mantissa = F.rtrim(F.concat(F.substring(sci, 1, 1), F.substring(sci, 3, 14)), F.lit("0"))
+    exponent = F.substring(sci, 18, 5).cast("int")
     return F.rpad(mantissa, F.greatest(F.length(mantissa), exponent + 1), "0")
 
 
 def plain_digit_string(value: Column) -> Column:
     """Digit string of a positive integer or decimal, from its exact text."""
     text = value.cast("string")
-    no_trailing = F.when(F.instr(text, ".") > 0, F.regexp_replace(text, r"\.?0*$", "")).otherwise(text)
-    return F.regexp_replace(F.regexp_replace(no_trailing, r"\.", ""), "^0+", "")
+    no_trailing = F.when(F.instr(text, ".") > 0, F.rtrim(F.rtrim(text, F.lit("0")), F.lit("."))).otherwise(text)
+    return F.ltrim(F.replace(no_trailing, F.lit("."), F.lit("")), F.lit("0"))
 
 
 def digit_string(value: Column, data_type: DataType | None = None) -> Column:

@@ -57,9 +57,23 @@ def table_glob(data_dir: str, name: str) -> str:
     return table_path(data_dir, name) + "*"
 
 
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table held in one large row group is read by a single task, which then
+    does all digit formatting alone.  Only then is a round-robin exchange
+    added; Catalyst still pushes filters and column pruning below it, so just
+    the needed columns move.  Scans of many files are left as they are.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``; landed feeds use a declared schema."""
     reader = spark.read
     if name in DECLARED:
         reader = reader.schema(DECLARED[name])
-    return reader.parquet(table_path(data_dir, name))
+    return spread_thin_scan(reader.parquet(table_path(data_dir, name)))
