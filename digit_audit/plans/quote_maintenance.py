@@ -55,6 +55,13 @@ class QuoteStore:
         schema = StructType([*QUOTE_LANDING_SCHEMA.fields, StructField("bar_month", StringType())])
         return self.spark.read.schema(schema).parquet(self.table_path)
 
+    def _remove(self, path: str) -> None:
+        """Delete a staging folder this merge wrote."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(conf).delete(p, True)
+
     def current(self) -> DataFrame | None:
         df = self.read()
         return None if df is None else df.select(*LANDING_COLUMNS)
@@ -85,15 +92,25 @@ class QuoteStore:
             F.count_if(F.col("had_stored") == 0).alias("inserted"),
             F.count_if((F.col("had_stored") == 1) & (F.col("stored") == 0)).alias("replaced"),
         )
-        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        rows.select(*LANDING_COLUMNS, "bar_month").write.mode("overwrite").parquet(staging)
-        (
-            self.spark.read.parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bar_month")
-            .parquet(self.table_path)
-        )
+        out = rows.select(*LANDING_COLUMNS, "bar_month").hint("rebalance", "bar_month")
+        writer_options = {"partitionOverwriteMode": "dynamic"}
+        if stored is None:
+            # Nothing stored yet: nothing is read from the target, so write it directly.
+            out.write.mode("overwrite").options(**writer_options).partitionBy("bar_month").parquet(self.table_path)
+        else:
+            # The merge reads the months it rewrites, so stage the result first.
+            # One file per month where it fits; AQE splits big months.
+            staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
+            out.write.mode("overwrite").parquet(staging)
+            (
+                self.spark.read.parquet(staging)
+                .hint("rebalance", "bar_month")
+                .write.mode("overwrite")
+                .options(**writer_options)
+                .partitionBy("bar_month")
+                .parquet(self.table_path)
+            )
+            self._remove(staging)
         metrics = obs.get
         return {"inserted": int(metrics.get("inserted", 0)), "replaced": int(metrics.get("replaced", 0))}
 
@@ -189,7 +206,7 @@ def quote_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes every landed row to the clean set or quarantine, stored by reason."""
     folder = run_folder(spark, "quote_validation")
     routed = validate_quotes(read_table(spark, data_dir, "quote_landing"))
-    routed.write.mode("overwrite").partitionBy("reason").parquet(f"{folder}/routed")
+    routed.hint("rebalance", "reason").write.mode("overwrite").partitionBy("reason").parquet(f"{folder}/routed")
     schema = StructType([*QUOTE_LANDING_SCHEMA.fields, StructField("reason", StringType())])
     stored = spark.read.schema(schema).parquet(f"{folder}/routed")
     return stored.select("symbol", "date", "close", "source_file", "ingested_at", "reason")

@@ -39,7 +39,8 @@ def quote_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_raw_quotes(rows: DataFrame, path: str) -> None:
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance", "run_name")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_name")
         .parquet(path)
