@@ -157,13 +157,16 @@ def ingest_quotes(landing: DataFrame, requests: DataFrame) -> DataFrame:
     """Landed rows of each run's requested symbols from their start dates, valid close only.
 
     Output ``run_name, date, open, high, low, close, volume, symbol``; every
-    matching landed row is kept, repeats included.  The request table is
-    small per run, but it is joined by symbol like any other table.
+    matching landed row is kept, repeats included.  The requests (one row per
+    run and symbol) are broadcast after a size check, so a ticker holding a
+    large share of the bars is never gathered into one join task.
     """
+    from digit_audit.sources.listings import broadcast_if_small
+
     rows = landing.where(F.col("date").isNotNull() & valid_close(F.col("close"))).select(
         normalize_symbol(F.col("symbol")).alias("symbol"), "date", "open", "high", "low", "close", "volume"
     )
-    wanted = requested_symbols(requests)
+    wanted = broadcast_if_small(requested_symbols(requests))
     joined = rows.join(wanted, "symbol").where(F.col("date") >= F.col("start_date"))
     return joined.select("run_name", *QUOTE_COLUMNS)
 
@@ -186,14 +189,22 @@ def ingest_status(landing: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def ingested_row_counts(landing: DataFrame, requests: DataFrame) -> DataFrame:
-    """Kept rows per run and symbol, run totals (symbol NULL) and a grand total (both NULL)."""
+    """Kept rows per run and symbol, run totals (symbol NULL) and a grand total (both NULL).
+
+    One ``rollup`` over the kept rows gives all three levels from a single
+    scan; runs that kept nothing get a zero total from the request list.
+    """
     kept = ingest_quotes(landing, requests)
-    per_symbol = kept.groupBy("run_name", "symbol").agg(F.count(F.lit(1)).alias("n_rows"))
+    rolled = kept.rollup("run_name", "symbol").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.grouping_id().alias("level")
+    ).cache()
+    per_symbol = rolled.where(F.col("level") == 0).select("run_name", "symbol", "n_rows")
     runs = requests.select("run_name").distinct()
-    per_run = runs.join(per_symbol.groupBy("run_name").agg(F.sum("n_rows").alias("n_rows")), "run_name", "left").select(
+    run_totals = rolled.where(F.col("level") == 1).select("run_name", "n_rows")
+    per_run = runs.join(run_totals, "run_name", "left").select(
         "run_name", F.lit(None).cast("string").alias("symbol"), F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")
     )
-    grand = per_symbol.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).cast("long").alias("n_rows")).select(
+    grand = per_run.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).cast("long").alias("n_rows")).select(
         F.lit(None).cast("string").alias("run_name"), F.lit(None).cast("string").alias("symbol"), "n_rows"
     )
     return per_symbol.select("run_name", "symbol", F.col("n_rows").cast("long")).unionByName(per_run).unionByName(grand)
