@@ -145,3 +145,39 @@ def mad_percentiles_by_dimension(spark: SparkSession, data_dir: str, accuracy: i
     return stats.groupBy("dimension").agg(F.count(F.lit(1)).alias("n_series"), q.alias("q")).select(
         "dimension", "n_series", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
     )
+
+
+def venue_monthly_price_mad(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-digit MAD of distinct trade prices per reporting venue and UTC month.
+
+    A venue whose prints drift away from the law month after month points at
+    a feed or rounding problem at that venue.  Prints without a venue are left
+    out.
+    """
+    prints = read_table(spark, data_dir, "trade_prints")
+    cols = ("trade_id", "venue_code", "trade_ts", "price", "ingested_at")
+    trades = (
+        distinct_prints(prints.select(*cols), cols)
+        .where(F.col("venue_code").isNotNull())
+        .withColumn("month", F.trunc(F.to_date("trade_ts"), "month"))
+    )
+    values = measure_values(trades, ["venue_code", "month"], {"price": "price"})
+    mad = first_digit_mad(values, ["venue_code", "month"])
+    return mad.select("venue_code", "month", "n", "mad_1", first_digit_level(F.col("mad_1")).alias("level"))
+
+
+def condition_price_conformity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-digit conformity of distinct trade prices per sale-condition code.
+
+    A print counts once under each distinct code it carries; prints without
+    codes count under 'none'.  Odd-lot or extended-hours prints that deviate
+    while regular prints conform show where a price feed is distorted.
+    """
+    prints = read_table(spark, data_dir, "trade_prints")
+    cols = ("trade_id", "price", "conditions", "ingested_at")
+    trades = distinct_prints(prints.select(*cols), cols)
+    codes = F.when(F.size("conditions") > 0, F.array_distinct("conditions")).otherwise(F.array(F.lit("none")))
+    per_code = trades.select("price", F.explode(codes).alias("condition"))
+    values = measure_values(per_code, ["condition"], {"price": "price"})
+    mad = first_digit_mad(values, ["condition"])
+    return mad.select("condition", "n", "mad_1", first_digit_level(F.col("mad_1")).alias("level"))
