@@ -9,6 +9,7 @@ keeps the stored row), so re-merging after a failure is harmless.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -37,6 +38,8 @@ from digit_audit.sources.tables import QUOTE_LANDING_SCHEMA, read_table
 
 BAR_KEY = ("symbol", "date")
 
+log = logging.getLogger(__name__)
+
 
 class QuoteStore:
     """The stored current-quote table, partitioned by ``bar_month`` ('YYYY-MM')."""
@@ -118,7 +121,8 @@ class QuoteStore:
 def quote_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all landed deliveries into a fresh current-quote table and return it."""
     store = QuoteStore(spark, run_folder(spark, "quote_upsert"))
-    store.merge(read_table(spark, data_dir, "quote_landing"))
+    counts = store.merge(read_table(spark, data_dir, "quote_landing"))
+    log.info("merged landed quotes: %d inserted, %d replaced", counts["inserted"], counts["replaced"])
     return store.current()
 
 
@@ -176,13 +180,14 @@ def incremental_upsert(
     idempotent merge absorbs.  ``max_merges`` stops after that many merges.
     """
     store = QuoteStore(spark, store_path)
-    log = FileLog(spark, f"{store_path}/_files")
-    groups = merge_groups(landed_files(landing), log.done(), files_per_merge)
+    file_log = FileLog(spark, f"{store_path}/_files")
+    groups = merge_groups(landed_files(landing), file_log.done(), files_per_merge)
     for i, group in enumerate(groups):
         if max_merges is not None and i >= max_merges:
             break
-        store.merge(landing.where(F.col("source_file").isin(group)))
-        log.record(group)
+        counts = store.merge(landing.where(F.col("source_file").isin(group)))
+        file_log.record(group)
+        log.info("merged %d landed files: %d inserted, %d replaced", len(group), counts["inserted"], counts["replaced"])
     return store
 
 
@@ -206,7 +211,12 @@ def quote_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes every landed row to the clean set or quarantine, stored by reason."""
     folder = run_folder(spark, "quote_validation")
     routed = validate_quotes(read_table(spark, data_dir, "quote_landing"))
+    reasons = ("valid", "missing_date", "bad_close", "high_below_low", "repeat")
+    obs = Observation(f"reasons_{uuid.uuid4().hex[:8]}")
+    routed = routed.observe(obs, *[F.count_if(F.col("reason") == r).alias(r) for r in reasons])
+    # Valid rows land in reason=valid (the clean set), the rest in their quarantine partitions.
     routed.hint("rebalance", "reason").write.mode("overwrite").partitionBy("reason").parquet(f"{folder}/routed")
+    log.info("validated landed quotes: %s", dict(obs.get))
     schema = StructType([*QUOTE_LANDING_SCHEMA.fields, StructField("reason", StringType())])
     stored = spark.read.schema(schema).parquet(f"{folder}/routed")
     return stored.select("symbol", "date", "close", "source_file", "ingested_at", "reason")

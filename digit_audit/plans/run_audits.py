@@ -7,7 +7,10 @@ computed in one plan rather than a loop of jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from digit_audit.operators.series import measure_values
@@ -18,6 +21,8 @@ from digit_audit.sources.quotes import QUOTE_COLUMNS, ingest_quotes, ingest_stat
 from digit_audit.sources.store import run_folder
 from digit_audit.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "quote_landing"), read_table(spark, data_dir, "audit_requests")
@@ -34,17 +39,32 @@ def quote_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = ingest_quotes(landing, requests)
     store_raw_quotes(rows, f"{folder}/raw_quotes")
     stored = spark.read.parquet(f"{folder}/raw_quotes")
+    for r in stored.groupBy("run_name", "symbol").count().collect():
+        log.info("run %s symbol %s: %d rows", r["run_name"], r["symbol"], r["count"])
     return stored.select("run_name", *QUOTE_COLUMNS)
 
 
-def store_raw_quotes(rows: DataFrame, path: str) -> None:
+def store_raw_quotes(rows: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None) -> int:
+    """Replace each run's stored raw quotes (other runs' partitions stay); returns rows written.
+
+    Any Spark data source can be the store (``fmt`` and ``options`` pass
+    through, e.g. JSON, Parquet or a document-store connector).  Write errors
+    propagate to the caller.
+    """
+    obs = Observation(f"raw_quotes_{uuid.uuid4().hex[:8]}")
+    counted = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
     (
-        rows.hint("rebalance", "run_name")
-        .write.mode("overwrite")
+        counted.hint("rebalance", "run_name")
+        .write.format(fmt)
+        .options(**(options or {}))
+        .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_name")
-        .parquet(path)
+        .save(path)
     )
+    written = int(obs.get.get("rows", 0))
+    log.info("stored %d raw quote rows at %s", written, path)
+    return written
 
 
 def ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,10 +68,21 @@ def summary_verdicts(summary: DataFrame) -> DataFrame:
     return matrix.select("label", final_verdict({c: F.col(c) for c in CODES}).alias("final_grade"))
 
 
-def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The summary CSV with a header, kept as text; MAD parsed later."""
-    return spark.read.option("header", True).schema("label string, dimension string, mad string").csv(path).select(
-        "label", "dimension", "mad"
+def read_summary_csv(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
+    """The summary CSV with a header as ``label, dimension, mad`` (text, text, text).
+
+    Extra columns are ignored.  With ``infer_schema`` Spark infers column
+    types first (an extra pass over the file); the MAD is parsed later either way.
+    """
+    reader = spark.read.option("header", True)
+    if infer_schema:
+        raw = reader.option("inferSchema", True).csv(path)
+    else:
+        raw = reader.csv(path)
+    return raw.select(
+        F.col("label").cast("string").alias("label"),
+        F.col("dimension").cast("string").alias("dimension"),
+        F.col("mad").cast("string").alias("mad"),
     )
 
 

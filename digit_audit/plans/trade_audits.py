@@ -8,7 +8,9 @@ receives a hot symbol's raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from digit_audit.functions.digits import digit_fields, digit_string, hex_leading_label, is_positive_finite, octal_leading_label
@@ -25,19 +27,18 @@ from digit_audit.sources.trades import PRINT_COLUMNS, daily_bars, distinct_print
 
 TRADE_MEASURES = {"price": "price", "size": "size"}
 
+log = logging.getLogger(__name__)
+
 
 def trade_prints_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores one row per trade id and reports the number of dropped replays."""
     prints = read_table(spark, data_dir, "trade_prints")
     folder = run_folder(spark, "trade_prints_dedup")
-    clean = distinct_prints(prints)
+    seen, kept = Observation("prints_in"), Observation("prints_out")
+    clean = distinct_prints(prints.observe(seen, F.count(F.lit(1)).alias("n"))).observe(kept, F.count(F.lit(1)).alias("n"))
     clean.write.mode("overwrite").parquet(f"{folder}/prints")
-    stored = spark.read.parquet(f"{folder}/prints").select(*PRINT_COLUMNS)
-    return stored
-
-
-def dropped_replays(spark: SparkSession, data_dir: str, stored: DataFrame) -> int:
-    return read_table(spark, data_dir, "trade_prints").count() - stored.count()
+    log.info("dropped %d replayed trade reports", seen.get["n"] - kept.get["n"])
+    return spark.read.parquet(f"{folder}/prints").select(*PRINT_COLUMNS)
 
 
 def price_digit_extraction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -208,3 +208,29 @@ def ingested_row_counts(landing: DataFrame, requests: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("run_name"), F.lit(None).cast("string").alias("symbol"), "n_rows"
     )
     return per_symbol.select("run_name", "symbol", F.col("n_rows").cast("long")).unionByName(per_run).unionByName(grand)
+
+
+def scan_landed_quotes(spark, paths: list[str], fmt: str = "csv", options: dict | None = None) -> DataFrame:
+    """Scan landed vendor files (any number of paths, one scan) into the landing shape.
+
+    Files carry ``date, open, high, low, close, adjusted, volume, symbol`` with
+    a header; ``source_file`` and ``ingested_at`` come from each file's name
+    and modification time.  Malformed fields read as NULL (permissive mode),
+    so one bad file never stops the load; validation quarantines such rows.
+    """
+    from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
+
+    schema = StructType(
+        [StructField("date", DateType()), *[StructField(c, DoubleType()) for c in BAR_VALUES], StructField("symbol", StringType())]
+    )
+    reader = spark.read.format(fmt).schema(schema).option("mode", "PERMISSIVE")
+    if fmt == "csv":
+        reader = reader.option("header", True)
+    rows = reader.options(**(options or {})).load(paths)
+    return rows.select(
+        "symbol",
+        "date",
+        *BAR_VALUES,
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("ingested_at"),
+    )
