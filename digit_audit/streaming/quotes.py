@@ -68,7 +68,11 @@ def stream_series_verdicts(spark: SparkSession, source: str, store: str, files_p
             last_batch = spark.read.parquet(f"{counts.version_path(applied)}/batch").first()["batch_id"]
         if batch_id > last_batch:
             incoming = current_bars(batch)
-            stored = quotes.current()
+            stored = quotes.read()
+            if stored is not None:
+                # Only the months this batch touches can hold bars it replaces (partition pruning).
+                months = [r[0] for r in incoming.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
+                stored = stored.where(F.col("bar_month").isin(months)).select(*LANDING_COLUMNS)
             if stored is None:
                 winners, losers = incoming, None
             else:
