@@ -9,6 +9,7 @@ receives a hot symbol's raw rows.
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -109,17 +110,21 @@ def print_bar_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_trade_first_digit_audit(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
-    """Quick screen from a Bernoulli sample of distinct trades (sampling is the feature).
+    """Quick screen from a random sample of distinct trades (sampling is the feature).
 
-    Each distinct trade enters independently with probability ``fraction``;
-    the sample's first-digit shares and MAD estimate the symbol's.  Sampling
-    happens after deduplication, so a replayed trade is not more likely to be
-    drawn.
+    Each trade id enters the sample independently with probability
+    ``fraction``, decided by a seeded hash of the id.  All copies of a
+    replayed trade share the decision, so the sample is drawn straight after
+    the scan and only the sampled prints are deduplicated and shuffled.
+    The sample's first-digit shares and MAD estimate the symbol's.
     """
+    if seed is None:
+        seed = int.from_bytes(os.urandom(4), "little")
     prints = read_table(spark, data_dir, "trade_prints")
     cols = ("trade_id", "symbol", "price", "ingested_at")
-    trades = distinct_prints(prints.select(*cols), cols).where(is_positive_finite(F.col("price")))
-    sample = trades.sample(withReplacement=False, fraction=fraction, seed=seed)
+    unit = F.xxhash64(F.col("trade_id"), F.lit(seed)).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2**63))
+    sampled_prints = prints.select(*cols).where(unit < fraction)
+    sample = distinct_prints(sampled_prints, cols).where(is_positive_finite(F.col("price")))
     values = measure_values(sample, ["symbol"], {"price": "price"})
     d1 = F.substring(F.col("digits"), 1, 1).cast("int")
     counts = values.groupBy("symbol").agg(
