@@ -24,7 +24,7 @@ from digit_audit.plans.audit import run_audit, with_label
 from digit_audit.sources.listings import broadcast_if_small
 from digit_audit.sources.store import run_folder
 from digit_audit.sources.tables import read_table
-from digit_audit.sources.trades import PRINT_COLUMNS, daily_bars, distinct_prints
+from digit_audit.sources.trades import PRINT_COLUMNS, daily_bars, distinct_prints, distinct_trade_values
 
 TRADE_MEASURES = {"price": "price", "size": "size"}
 
@@ -59,8 +59,7 @@ def price_digit_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _distinct_trade_values(spark: SparkSession, data_dir: str, group_col: str) -> DataFrame:
     prints = read_table(spark, data_dir, "trade_prints")
-    cols = tuple(dict.fromkeys(("trade_id", group_col, "price", "size", "ingested_at")))
-    return distinct_prints(prints.select(*cols), cols)
+    return distinct_trade_values(prints, (group_col,), ("price", "size"))
 
 
 def trade_price_benford_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +85,7 @@ def trade_verdicts_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_trade_price_mad(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-digit MAD and level of each symbol's distinct trade prices per month."""
     prints = read_table(spark, data_dir, "trade_prints")
-    cols = ("trade_id", "symbol", "trade_ts", "price", "ingested_at")
-    trades = distinct_prints(prints.select(*cols), cols).withColumn("month", F.trunc(F.to_date("trade_ts"), "month"))
+    trades = distinct_trade_values(prints, ("symbol",), ("trade_ts", "price")).withColumn("month", F.trunc(F.to_date("trade_ts"), "month"))
     values = measure_values(trades, ["symbol", "month"], {"price": "price"})
     mad = first_digit_mad(values, ["symbol", "month"])
     return mad.select("symbol", "month", "n", "mad_1", first_digit_level(F.col("mad_1")).alias("level"))
@@ -121,10 +119,9 @@ def sampled_trade_first_digit_audit(spark: SparkSession, data_dir: str, fraction
     if seed is None:
         seed = int.from_bytes(os.urandom(4), "little")
     prints = read_table(spark, data_dir, "trade_prints")
-    cols = ("trade_id", "symbol", "price", "ingested_at")
     unit = F.xxhash64(F.col("trade_id"), F.lit(seed)).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2**63))
-    sampled_prints = prints.select(*cols).where(unit < fraction)
-    sample = distinct_prints(sampled_prints, cols).where(is_positive_finite(F.col("price")))
+    sampled_prints = prints.where(unit < fraction)
+    sample = distinct_trade_values(sampled_prints, ("symbol",), ("price",)).where(is_positive_finite(F.col("price")))
     values = measure_values(sample, ["symbol"], {"price": "price"})
     d1 = F.substring(F.col("digits"), 1, 1).cast("int")
     counts = values.groupBy("symbol").agg(
@@ -143,8 +140,7 @@ def sampled_trade_first_digit_audit(spark: SparkSession, data_dir: str, fraction
 def mad_percentiles_by_dimension(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate p50/p90/p99 of symbol-month MADs per test, for data-driven cut-offs."""
     prints = read_table(spark, data_dir, "trade_prints")
-    cols = ("trade_id", "symbol", "trade_ts", "price", "ingested_at")
-    trades = distinct_prints(prints.select(*cols), cols).withColumn("month", F.trunc(F.to_date("trade_ts"), "month"))
+    trades = distinct_trade_values(prints, ("symbol",), ("trade_ts", "price")).withColumn("month", F.trunc(F.to_date("trade_ts"), "month"))
     values = measure_values(trades, ["symbol", "month"], {"price": "price"})
     stats = run_audit(values, ["symbol", "month"]).stats.where(F.col("n") > 0)
     q = F.percentile_approx("mad", [0.5, 0.9, 0.99], accuracy)
@@ -161,9 +157,8 @@ def venue_monthly_price_mad(spark: SparkSession, data_dir: str) -> DataFrame:
     out.
     """
     prints = read_table(spark, data_dir, "trade_prints")
-    cols = ("trade_id", "venue_code", "trade_ts", "price", "ingested_at")
     trades = (
-        distinct_prints(prints.select(*cols), cols)
+        distinct_trade_values(prints, ("venue_code",), ("trade_ts", "price"))
         .where(F.col("venue_code").isNotNull())
         .withColumn("month", F.trunc(F.to_date("trade_ts"), "month"))
     )

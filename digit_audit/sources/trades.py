@@ -36,8 +36,7 @@ def daily_bars(prints: DataFrame) -> DataFrame:
     open: price at the earliest ``trade_ts`` (ties: smallest trade id);
     close: at the latest (ties: largest trade id).
     """
-    cols = ("trade_id", "symbol", "trade_ts", "price", "size", "ingested_at")
-    trades = distinct_prints(prints.select(*cols), cols).where(
+    trades = distinct_trade_values(prints, ("symbol",), ("trade_ts", "price", "size")).where(
         is_positive_finite(F.col("price")) & F.col("size").isNotNull() & (F.col("size") > 0)
     )
     micros = F.unix_micros(F.col("trade_ts"))
@@ -53,3 +52,16 @@ def daily_bars(prints: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("n_trades"),
         )
     )
+
+
+def distinct_trade_values(prints: DataFrame, keys: tuple[str, ...], values: tuple[str, ...]) -> DataFrame:
+    """One row per trade id with its grouping ``keys`` and fixed-width ``values``.
+
+    Copies of a trade id are identical rows, so grouping by the id together
+    with its keys is grouping by the id.  Each value is taken from the
+    earliest arrival with ``min_by`` over fixed-width types, which keeps the
+    aggregate hash-based with map-side combining (no sort of all prints).
+    """
+    return prints.groupBy("trade_id", *keys).agg(
+        *[F.min_by(F.col(v), F.col("ingested_at")).alias(v) for v in values]
+    )
