@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from digit_audit.functions.dimensions import CODES
 from digit_audit.operators.series import measure_values
 from digit_audit.operators.verdicts import series_verdicts
 from digit_audit.plans.audit import run_audit

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from digit_audit.functions.dimensions import BY_CODE
 from digit_audit.functions.digits import true_radix_leading
 from digit_audit.functions.formatting import chart_subtitle, fixed_text, p_value_text, percent_text, run_stamp
 from digit_audit.functions.grading import dimension_sentence, first_digit_level

@@ -9,7 +9,7 @@ from digit_audit.functions.dimensions import CODES
 from digit_audit.functions.grading import final_verdict, legacy_text_grade, recode_dimension
 from digit_audit.sources.store import run_folder
 from digit_audit.sources.summary import grade_matrix as _grade_matrix
-from digit_audit.sources.summary import graded_summary, parse_mad, validate_summary
+from digit_audit.sources.summary import graded_summary, validate_summary
 from digit_audit.sources.tables import read_table
 
 

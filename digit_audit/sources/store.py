@@ -6,7 +6,6 @@ Stored tables live under the session's shared checkpoint folder
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -90,10 +89,3 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(self.version_path(v))
         return v
 
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))

@@ -24,12 +24,6 @@ def distinct_prints(prints: DataFrame, columns: tuple[str, ...] = PRINT_COLUMNS)
     return prints.groupBy("trade_id").agg(F.min_by(payload, order).alias("p")).select("trade_id", *[F.col(f"p.{c}").alias(c) for c in others])
 
 
-def distinct_prices(prints: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Distinct prints needed for price tests: trade id, symbol, price and ``extra``."""
-    cols = ("trade_id", "symbol", "price", "ingested_at", *extra)
-    return distinct_prints(prints.select(*dict.fromkeys(cols)), tuple(dict.fromkeys(cols)))
-
-
 def daily_bars(prints: DataFrame) -> DataFrame:
     """Daily OHLCV bars per symbol from distinct prints with positive price and size.
 

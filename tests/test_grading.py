@@ -2,7 +2,6 @@
 
 import itertools
 
-import pytest
 from pyspark.sql import functions as F
 
 from digit_audit.functions.dimensions import CODES

@@ -15,7 +15,7 @@ from digit_audit.sources.tables import read_table
 from digit_audit.streaming import events as sev
 from digit_audit.streaming import quotes as sq
 from digit_audit.streaming import trades as st
-from digit_audit.plans import table_audits, quote_maintenance, trade_audits
+from digit_audit.plans import quote_maintenance
 from landing import land_in_order, stage
 
 
@@ -46,12 +46,12 @@ def test_trade_digit_counts_restart(spark, sf, tmp_path):
     store = str(tmp_path / "store")
     _run_in_two_steps(paths, tmp_path, lambda src: st.stream_trade_digit_counts(spark, src, store, files_per_batch=1))
     got = _sorted(st.stored_trade_digit_counts(spark, store))
-    from digit_audit.sources.trades import distinct_prices
+    from digit_audit.sources.trades import distinct_trade_values
     from digit_audit.operators.series import measure_values
     from digit_audit.operators.fit import first_digit_counts
 
     prints = read_table(spark, sf, "trade_prints")
-    values = measure_values(distinct_prices(prints), ["symbol"], {"price": "price"})
+    values = measure_values(distinct_trade_values(prints, ("symbol",), ("price",)), ["symbol"], {"price": "price"})
     counts = first_digit_counts(values, ["symbol"]).collect()
     want = sorted((r["symbol"], b, r[f"c{b}"], r["n"]) for r in counts for b in range(1, 10))
     assert got == want
