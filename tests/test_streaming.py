@@ -121,3 +121,47 @@ def test_incremental_histograms_resume(spark, sf, tmp_path):
     )
     want = _sorted(with_label(dense_histograms(values_counts, ["symbol", "measure"])).select("label", "dimension", "bin", "bin_label", "observed"))
     assert got == want
+
+
+def _closed_windows(spark, store):
+    from digit_audit.streaming.common import folder_exists
+
+    if not folder_exists(spark, f"{store}/closed"):
+        return {}
+    rows = spark.read.parquet(f"{store}/closed").collect()
+    return {(r["symbol"], r["window_start"]): r["n"] for r in rows}
+
+
+def _batch_hourly(spark, sf):
+    from digit_audit.operators.fit import first_digit_counts
+    from digit_audit.operators.series import measure_values
+    from digit_audit.sources.trades import distinct_trade_values
+
+    prints = read_table(spark, sf, "trade_prints")
+    trades = distinct_trade_values(prints, ("symbol",), ("trade_ts", "price")).withColumn("window_start", F.date_trunc("hour", "trade_ts"))
+    counts = first_digit_counts(measure_values(trades, ["symbol", "window_start"], {"price": "price"}), ["symbol", "window_start"])
+    return {(r["symbol"], r["window_start"]): r["n"] for r in counts.collect()}
+
+
+def test_closed_hourly_windows(spark, sf, tmp_path):
+    table = pq.read_table(Path(sf) / "trade_prints.parquet")
+    paths = land_in_order(table, "ingested_at", 6, tmp_path / "landed")
+    stage(paths, tmp_path / "live", len(paths))
+    batch = _batch_hourly(spark, sf)
+    max_ts = read_table(spark, sf, "trade_prints").agg(F.max("trade_ts")).first()[0]
+
+    # A limit longer than any reporting delay drops nothing: closed windows equal the batch result.
+    generous = str(tmp_path / "generous")
+    st.stream_hourly_closed_windows(spark, str(tmp_path / "live"), generous, lateness="6 days", files_per_batch=1)
+    got = _closed_windows(spark, generous)
+    import datetime as dt
+
+    cutoff = max_ts - dt.timedelta(days=6)
+    expected = {k: n for k, n in batch.items() if k[1] + dt.timedelta(hours=1) <= cutoff}
+    assert got == expected
+
+    # A tight limit only ever loses late reports.
+    tight = str(tmp_path / "tight")
+    st.stream_hourly_closed_windows(spark, str(tmp_path / "live"), tight, lateness="1 hour", files_per_batch=1)
+    for key, n in _closed_windows(spark, tight).items():
+        assert 0 < n <= batch[key]
