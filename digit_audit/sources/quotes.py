@@ -13,6 +13,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from digit_audit.operators.copies import expand_copies
+
 START_DATE = _dt.date(2000, 1, 1)
 
 BAR_VALUES = ("open", "high", "low", "close", "adjusted", "volume")
@@ -65,7 +67,8 @@ def validate_quotes(landing: DataFrame) -> DataFrame:
     Checks in order: 'missing_date', 'bad_close', 'high_below_low', then
     'repeat' for all copies but one of a row identical in every column.
     Identical rows are grouped by all columns (NULL equals NULL, NaN equals
-    NaN) and regenerated with their count, so no sort is needed.
+    NaN), counted with map-side combining, and regenerated from their count
+    (large groups in parallel chunks), so no sort is needed.
     """
     c = F.col
     first_fail = (
@@ -75,14 +78,9 @@ def validate_quotes(landing: DataFrame) -> DataFrame:
     )
     checked = landing.withColumn("reason", first_fail)
     failed = checked.where(c("reason").isNotNull())
+    counted = checked.where(c("reason").isNull()).groupBy(*LANDING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     passed = (
-        checked.where(c("reason").isNull())
-        .groupBy(*LANDING_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .select(
-            *LANDING_COLUMNS,
-            F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"),
-        )
+        expand_copies(counted, "copies")
         .withColumn("reason", F.when(c("copy") == 1, "valid").otherwise("repeat"))
         .drop("copy")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from digit_audit.functions.dimensions import CODES
+from digit_audit.operators.copies import expand_copies
 from digit_audit.functions.grading import (
     dimension_title,
     grade_rank,
@@ -97,7 +98,10 @@ def validate_summary(summary: DataFrame) -> DataFrame:
         .groupBy(*line_cols)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
-        .select("label", "dimension", "mad", F.explode(F.sequence(F.lit(2), F.col("copies"))).alias("copy"))
+    )
+    repeats = (
+        expand_copies(repeats, "copies")
+        .where(F.col("copy") > 1)
         .select("label", "dimension", "mad", F.lit("repeat").alias("reason"))
     )
     present = lines.where(F.col("code").isNotNull()).groupBy("label").agg(F.collect_set("code").alias("codes"))

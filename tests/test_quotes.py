@@ -97,3 +97,13 @@ def test_incremental_upsert_resumes(spark, data_root, tmp_path):
     incremental_upsert(spark, landing, path, files_per_merge=40, max_merges=3)
     store = incremental_upsert(spark, landing, path, files_per_merge=25)
     assert _rows(store.current()) == _rows(current_bars(landing))
+
+
+def test_expand_copies_spreads_large_groups(spark):
+    from digit_audit.operators.copies import expand_copies
+
+    counted = spark.createDataFrame([("a", 7), ("b", 1), ("c", 23)], "k string, copies long")
+    out = expand_copies(counted, "copies", per_task=5)
+    got = sorted((r["k"], r["copy"]) for r in out.collect())
+    want = sorted([("a", i) for i in range(1, 8)] + [("b", 1)] + [("c", i) for i in range(1, 24)])
+    assert got == want
