@@ -71,3 +71,17 @@ def exchange_verdict_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     grouping = F.when(F.col("gid") == 0, 0).when(F.col("gid") == 1, 1).otherwise(2)
     return rolled.select(grouping.cast("int").alias("grouping"), "exchange", "final_grade", "n_series")
+
+
+def sector_yearly_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closes and volumes pooled by listing sector and calendar year, graded per year.
+
+    Shows whether a sector's prices and volumes conform year after year or
+    only in some periods; bars count under the sector of the listing active on
+    their day.
+    """
+    bars = _attributed_bars(spark, data_dir).where(F.col("listing_id").isNotNull() & valid_close(F.col("close")))
+    values = measure_values(bars.withColumn("year", F.year("date")), ["sector", "year"], {"close": "close", "volume": "volume"})
+    audit = run_audit(values, ["sector", "year", "measure"])
+    verdicts = series_verdicts(audit.stats, audit.keys)
+    return verdicts.select("sector", "measure", F.col("year").cast("int").alias("year"), "n", "mad_1", "final_grade")
