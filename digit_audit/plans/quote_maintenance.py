@@ -29,6 +29,7 @@ from digit_audit.sources.quotes import (
     cleaned_quotes,
     corrected_bars,
     current_bars,
+    first_deliveries,
     late_arrivals,
     validate_quotes,
     valid_close,
@@ -239,6 +240,26 @@ def current_quote_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("label", "n", "d1", "d12", "d123", "d2", "d3", "oct1", "hex1", "final_grade")
 
 
+def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, the verdict on bars as first delivered beside the verdict on current bars.
+
+    Restated and late deliveries change closes and volumes; a series whose
+    verdict differs between the two shows that corrections alter the audit's
+    outcome.  One row per series present in either; ``changed`` is true when
+    the verdicts differ (two NULL verdicts agree).
+    """
+    landing = read_table(spark, data_dir, "quote_landing")
+    first = with_label(current_series_verdicts(first_deliveries(landing))).select(
+        "label", F.col("n").alias("n_first"), F.col("final_grade").alias("verdict_first")
+    )
+    current = with_label(current_series_verdicts(current_bars(landing))).select(
+        "label", F.col("n").alias("n_current"), F.col("final_grade").alias("verdict_current")
+    )
+    both = first.join(current, "label", "full_outer")
+    changed = ~F.col("verdict_first").eqNullSafe(F.col("verdict_current")) | F.col("n_first").isNull() | F.col("n_current").isNull()
+    return both.select("label", "n_first", "verdict_first", "n_current", "verdict_current", changed.alias("changed"))
+
+
 def _current_values(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = current_bars(read_table(spark, data_dir, "quote_landing")).where(valid_close(F.col("close")))
     return measure_values(bars.withColumn("year", F.year("date")), ["symbol", "year"], {"close": "close", "volume": "volume"})

@@ -53,6 +53,20 @@ def current_bars(landing: DataFrame) -> DataFrame:
     return picked.select("symbol", "date", "bar.*")
 
 
+def first_deliveries(landing: DataFrame) -> DataFrame:
+    """Earliest delivery per (normalized symbol, date): the bars as first reported.
+
+    Earliest ``ingested_at`` wins, then the greatest ``source_file``, then the
+    greatest bar values, mirroring the order used for current bars.
+    """
+    rows = landing.where(F.col("date").isNotNull()).withColumn("symbol", normalize_symbol(F.col("symbol")))
+    order = F.struct(-F.unix_micros(F.col("ingested_at")), F.col("source_file"), *[F.col(c) for c in BAR_VALUES])
+    picked = rows.groupBy("symbol", "date").agg(
+        F.max_by(F.struct(*[F.col(c) for c in LANDING_COLUMNS if c not in ("symbol", "date")]), order).alias("bar")
+    )
+    return picked.select("symbol", "date", "bar.*")
+
+
 def cleaned_quotes(landing: DataFrame, start: _dt.date | None = START_DATE) -> DataFrame:
     """Quote rows ready for testing: symbol normalized, dated from ``start``, valid close."""
     rows = landing.withColumn("symbol", normalize_symbol(F.col("symbol")))
