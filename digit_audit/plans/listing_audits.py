@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from digit_audit.operators.series import measure_values
@@ -85,3 +85,39 @@ def sector_yearly_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     audit = run_audit(values, ["sector", "year", "measure"])
     verdicts = series_verdicts(audit.stats, audit.keys)
     return verdicts.select("sector", "measure", F.col("year").cast("int").alias("year"), "n", "mad_1", "final_grade")
+
+
+def listing_gaps(listings: DataFrame) -> DataFrame:
+    """Gaps between consecutive listings of a reused ticker: ``symbol, gap_start, gap_end``.
+
+    A gap runs from the day after one listing's ``delisted_on`` to the day
+    before the next listing's ``listed_on``; only gaps of at least one day count.
+    """
+    w = Window.partitionBy("symbol").orderBy("listed_on", "listing_id")
+    ordered = listings.select("symbol", "listed_on", "delisted_on", F.lead("listed_on").over(w).alias("next_listed_on"))
+    gaps = ordered.where(F.col("delisted_on").isNotNull() & F.col("next_listed_on").isNotNull()).select(
+        "symbol", F.date_add("delisted_on", 1).alias("gap_start"), F.date_sub("next_listed_on", 1).alias("gap_end")
+    )
+    return gaps.where(F.col("gap_start") <= F.col("gap_end"))
+
+
+def listing_gap_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades and quote bars dated inside the gap between two listings of a reused ticker.
+
+    Activity between listings belongs to no instrument, so it points at stale
+    feeds or mis-mapped tickers.  Gaps are a small table (at most one per
+    listing) and are broadcast after a size check.
+    """
+    gaps = broadcast_if_small(listing_gaps(read_table(spark, data_dir, "listings")).withColumnRenamed("symbol", "g_symbol"))
+    trades = read_table(spark, data_dir, "trade_prints").select(
+        F.lit("trade").alias("source"), "symbol", F.to_date("trade_ts").alias("day")
+    )
+    quotes = read_table(spark, data_dir, "quote_landing").where(F.col("date").isNotNull()).select(
+        F.lit("quote").alias("source"), normalize_symbol(F.col("symbol")).alias("symbol"), F.col("date").alias("day")
+    )
+    rows = trades.unionByName(quotes)
+    cond = (F.col("symbol") == F.col("g_symbol")) & F.col("day").between(F.col("gap_start"), F.col("gap_end"))
+    inside = rows.join(gaps, cond)
+    return inside.groupBy("source", "symbol", "gap_start", "gap_end").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
+    )
