@@ -260,6 +260,32 @@ def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("label", "n_first", "verdict_first", "n_current", "verdict_current", changed.alias("changed"))
 
 
+def stale_bar_runs(spark: SparkSession, data_dir: str, min_bars: int = 2) -> DataFrame:
+    """Runs of consecutive current bars that repeat the previous close with zero volume.
+
+    Feeds keep sending such stale bars for delisted or halted tickers; they
+    add repeated leading digits to close series.  A bar is stale when its
+    volume is 0 and its close equals the close of the symbol's previous bar.
+    Runs of at least ``min_bars`` stale bars are reported with their first and
+    last date.  Windows are per symbol over daily bars, whose number per symbol
+    is bounded by trading days.
+    """
+    bars = current_bars(read_table(spark, data_dir, "quote_landing")).select("symbol", "date", "close", "volume")
+    by_date = Window.partitionBy("symbol").orderBy("date")
+    flagged = bars.withColumn(
+        "stale", (F.col("volume") == 0) & (F.col("close") == F.lag("close").over(by_date))
+    ).withColumn("stale", F.coalesce("stale", F.lit(False)))
+    # Gaps and islands: a new run id starts at every bar that is not stale.
+    runs = flagged.withColumn("run", F.sum((~F.col("stale")).cast("int")).over(by_date.rowsBetween(Window.unboundedPreceding, 0)))
+    stale = runs.where("stale").groupBy("symbol", "run").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count(F.lit(1)).alias("n_bars"),
+        F.first("close").alias("close"),
+    )
+    return stale.where(F.col("n_bars") >= min_bars).select("symbol", "first_date", "last_date", "n_bars", "close")
+
+
 def _current_values(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = current_bars(read_table(spark, data_dir, "quote_landing")).where(valid_close(F.col("close")))
     return measure_values(bars.withColumn("year", F.year("date")), ["symbol", "year"], {"close": "close", "volume": "volume"})
