@@ -53,3 +53,30 @@ def test_histograms_add_across_inputs(spark, data_root):
     whole, a, b = counts(events), counts(part1), counts(part2)
     summed = {k: a.get(k, 0) + b.get(k, 0) for k in set(a) | set(b)}
     assert whole == summed
+
+
+def test_thin_scans_are_spread_and_wide_ones_left_alone(spark):
+    from digit_audit.sources.tables import spread_thin_scan
+
+    target = spark.sparkContext.defaultParallelism
+    thin = spark.range(0, 1000, numPartitions=1)
+    wide = spark.range(0, 1000, numPartitions=target * 2)
+    assert spread_thin_scan(thin).rdd.getNumPartitions() == target
+    assert spread_thin_scan(wide) is wide
+
+
+def test_broadcast_only_below_the_row_bound(spark):
+    from pyspark.sql import functions as F
+    from digit_audit.sources.listings import broadcast_if_small
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(0, 5000).withColumn("k", F.col("id") % 50)
+        dim = spark.range(0, 50).withColumnRenamed("id", "k")
+        small_plan = big.join(broadcast_if_small(dim, max_rows=100), "k")._jdf.queryExecution().executedPlan().toString()
+        large_plan = big.join(broadcast_if_small(dim, max_rows=10), "k")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" in small_plan
+    assert "BroadcastHashJoin" not in large_plan
