@@ -9,7 +9,7 @@ from digit_audit.operators.series import measure_values
 from digit_audit.operators.verdicts import series_verdicts
 from digit_audit.plans.audit import run_audit
 from digit_audit.sources.listings import attribute_listing, broadcast_if_small, latest_listing, unlisted_rows
-from digit_audit.sources.quotes import current_bars, normalize_symbol, valid_close
+from digit_audit.sources.quotes import START_DATE, current_bars, normalize_symbol, valid_close
 from digit_audit.sources.tables import read_table
 
 
@@ -49,8 +49,6 @@ def sector_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_series_verdicts(bars: DataFrame) -> DataFrame:
     """Seven grades and a verdict per close and volume series of current bars."""
-    from digit_audit.sources.quotes import START_DATE
-
     kept = bars.where((F.col("date") >= F.lit(START_DATE)) & valid_close(F.col("close")))
     values = measure_values(kept, ["symbol"], {"close": "close", "volume": "volume"})
     audit = run_audit(values, ["symbol", "measure"])

@@ -9,10 +9,10 @@ plan shape: one scan, one pre-aggregated count shuffle, one small shuffle per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from digit_audit.functions.digits import true_radix_leading
+from digit_audit.functions.digits import digit_string, true_radix_leading
 from digit_audit.functions.formatting import chart_subtitle, fixed_text, p_value_text, percent_text, run_stamp
 from digit_audit.functions.grading import dimension_sentence, first_digit_level
 from digit_audit.functions.laws import expected_share
@@ -21,7 +21,7 @@ from digit_audit.operators.histogram import dense_histograms
 from digit_audit.operators.series import measure_values
 from digit_audit.operators.verdicts import series_verdicts, wide_results
 from digit_audit.plans.audit import Audit, run_audit, with_label
-from digit_audit.sources.quotes import START_DATE, cleaned_quotes
+from digit_audit.sources.quotes import START_DATE, cleaned_quotes, normalize_symbol, valid_close
 from digit_audit.sources.store import run_folder
 from digit_audit.sources.tables import read_table
 
@@ -215,9 +215,6 @@ def results_readback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def excluded_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every value of a quote series goes before testing."""
-    from digit_audit.functions.digits import digit_string
-    from digit_audit.sources.quotes import normalize_symbol, valid_close
-
     landing = read_table(spark, data_dir, "quote_landing")
     rows = landing.where(F.col("date") >= F.lit(START_DATE)).select(
         normalize_symbol(F.col("symbol")).alias("symbol"),
@@ -277,7 +274,5 @@ def worst_first_digit_series(spark: SparkSession, data_dir: str, k: int = 20) ->
     """The ``k`` series with the largest first-digit MAD (a top-k report)."""
     mad = with_label(first_digit_mad(landed_quote_values(spark, data_dir), KEYS))
     top = mad.orderBy(F.col("mad_1").desc(), F.col("label").asc()).limit(k)
-    from pyspark.sql import Window
-
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("mad_1").desc(), F.col("label").asc())))
     return ranked.select(F.col("rank").cast("int").alias("rank"), "label", "n", "mad_1")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from digit_audit.functions.dimensions import CODES
-from digit_audit.functions.grading import final_verdict, legacy_text_grade, recode_dimension
+from digit_audit.functions.grading import dimension_title, final_verdict, legacy_text_grade, recode_dimension
 from digit_audit.sources.store import run_folder
 from digit_audit.sources.summary import grade_matrix as _grade_matrix
 from digit_audit.sources.summary import graded_summary, validate_summary
@@ -28,8 +28,6 @@ def grade_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_recode(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each distinct raw dimension spelling maps to a test; unknown names pass through."""
     raw = read_table(spark, data_dir, "mad_summary").select(F.col("dimension").alias("raw_dimension")).distinct()
-    from digit_audit.functions.grading import dimension_title
-
     code = recode_dimension(F.col("raw_dimension"))
     return raw.select(
         "raw_dimension",
