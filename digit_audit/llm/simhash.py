@@ -89,7 +89,8 @@ def link_near_fingerprints(fingerprints: DataFrame, max_distance: int = 3) -> Da
     # The member that others are linked to has changed at most this many bits.
     centre = (1, 1, 65, 65)[max_distance]
     emitted = fingerprints.count() * (len(even) + len(odd)) // 2
-    buckets = np.uint64(max(emitted // VARIANTS_PER_BUCKET, fingerprints.sparkSession.sparkContext.defaultParallelism))
+    tasks = max(emitted // VARIANTS_PER_BUCKET, fingerprints.sparkSession.sparkContext.defaultParallelism)
+    buckets = np.uint64(tasks)
 
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -131,7 +132,8 @@ def link_near_fingerprints(fingerprints: DataFrame, max_distance: int = 3) -> Da
         links = np.unique(np.stack([own[near], middle[near]], axis=1), axis=0).view(np.int64)
         return pd.DataFrame({"a": links[:, 0], "b": links[:, 1]})
 
-    sent = fingerprints.select("fingerprint").mapInPandas(emit, "bucket long, variants binary, flips binary")
+    # Each fingerprint becomes hundreds of variants, so even a small table needs many tasks.
+    sent = fingerprints.select("fingerprint").repartition(tasks).mapInPandas(emit, "bucket long, variants binary, flips binary")
     return sent.groupBy("bucket").applyInPandas(meet, "a long, b long")
 
 
