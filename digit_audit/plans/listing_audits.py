@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from digit_audit.functions.dates import utc_date
 from digit_audit.operators.series import measure_values
 from digit_audit.operators.verdicts import series_verdicts
 from digit_audit.plans.audit import run_audit
@@ -17,7 +18,7 @@ def unlisted_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades and quote bars whose symbol has no listing active on that day."""
     listings = read_table(spark, data_dir, "listings")
     trades = read_table(spark, data_dir, "trade_prints").select(
-        F.lit("trade").alias("source"), "symbol", F.to_date("trade_ts").alias("day")
+        F.lit("trade").alias("source"), "symbol", utc_date("trade_ts").alias("day")
     )
     quotes = read_table(spark, data_dir, "quote_landing").where(F.col("date").isNotNull()).select(
         F.lit("quote").alias("source"), normalize_symbol(F.col("symbol")).alias("symbol"), F.col("date").alias("day")
@@ -108,7 +109,7 @@ def listing_gap_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     gaps = broadcast_if_small(listing_gaps(read_table(spark, data_dir, "listings")).withColumnRenamed("symbol", "g_symbol"))
     trades = read_table(spark, data_dir, "trade_prints").select(
-        F.lit("trade").alias("source"), "symbol", F.to_date("trade_ts").alias("day")
+        F.lit("trade").alias("source"), "symbol", utc_date("trade_ts").alias("day")
     )
     quotes = read_table(spark, data_dir, "quote_landing").where(F.col("date").isNotNull()).select(
         F.lit("quote").alias("source"), normalize_symbol(F.col("symbol")).alias("symbol"), F.col("date").alias("day")

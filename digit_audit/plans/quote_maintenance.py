@@ -1,10 +1,9 @@
 """Keeping the current daily-bar table, and audits of current bars.
 
-Current bars are the newest delivery per (symbol, date).  ``QuoteStore``
-keeps them as a Parquet table partitioned by bar month; a merge rewrites only
-the months its rows touch, so merging one landed file costs about one month
-of bars rather than the whole history.  Merges are idempotent (an exact tie
-keeps the stored row), so re-merging after a failure is harmless.
+Current bars are the newest delivery per (symbol, date).  ``QuoteStore`` only ever
+adds rows: a merge appends the bars that are newer than the stored ones, and readers
+take the newest.  A stop in the middle of a merge therefore loses nothing, and
+merging again adds what is missing.
 """
 
 from __future__ import annotations
@@ -34,7 +33,8 @@ from digit_audit.sources.quotes import (
     validate_quotes,
     valid_close,
 )
-from digit_audit.sources.store import VersionedTable, run_folder
+from digit_audit.sources.landed_files import LandedFiles, with_arrival
+from digit_audit.sources.store import run_folder
 from digit_audit.sources.tables import QUOTE_LANDING_SCHEMA, read_table
 
 BAR_KEY = ("symbol", "date")
@@ -43,80 +43,40 @@ log = logging.getLogger(__name__)
 
 
 class QuoteStore:
-    """The stored current-quote table, partitioned by ``bar_month`` ('YYYY-MM')."""
+    """Bars in the order in which they replaced each other, partitioned by ``bar_month`` ('YYYY-MM')."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self.table_path = f"{self.path}/bars"
+        self.table_path = f"{path.rstrip('/')}/bars"
 
-    def read(self) -> DataFrame | None:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.table_path)
-        if not p.getFileSystem(conf).exists(p):
-            return None
+    def current(self, months: list[str] | None = None) -> DataFrame:
+        """The newest delivery of every bar, of all months or of some."""
         schema = StructType([*QUOTE_LANDING_SCHEMA.fields, StructField("bar_month", StringType())])
-        return self.spark.read.schema(schema).parquet(self.table_path)
-
-    def _remove(self, path: str) -> None:
-        """Delete a staging folder this merge wrote."""
         jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        p.getFileSystem(conf).delete(p, True)
-
-    def current(self) -> DataFrame | None:
-        df = self.read()
-        return None if df is None else df.select(*LANDING_COLUMNS)
+        folder = jvm.org.apache.hadoop.fs.Path(self.table_path)
+        if not folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+            return self.spark.createDataFrame([], QUOTE_LANDING_SCHEMA)
+        rows = self.spark.read.schema(schema).parquet(self.table_path)
+        if months is not None:
+            rows = rows.where(F.col("bar_month").isin(months))
+        return current_bars(rows.select(*LANDING_COLUMNS)).select(*LANDING_COLUMNS)
 
     def merge(self, landed: DataFrame) -> dict[str, int]:
-        """Upsert landed rows; returns inserted and replaced row counts."""
+        """Add landed bars that are new or newer than the stored ones; returns both counts."""
         incoming = current_bars(landed).withColumn("bar_month", F.date_format("date", "yyyy-MM"))
         months = [r["bar_month"] for r in incoming.select("bar_month").distinct().collect()]
         if not months:
             return {"inserted": 0, "replaced": 0}
-        incoming = incoming.withColumn("stored", F.lit(0))
-        stored = self.read()
-        if stored is not None:
-            stored = stored.where(F.col("bar_month").isin(months)).withColumn("stored", F.lit(1))
-            both = incoming.unionByName(stored)
-        else:
-            both = incoming
-        # Newest delivery wins; on an exact tie the stored row stays.
-        order = F.struct(*[F.col(c) for c in ("ingested_at", "source_file", *BAR_VALUES, "stored")])
-        payload = F.struct(*[F.col(c) for c in LANDING_COLUMNS if c not in BAR_KEY], F.col("stored"))
-        merged = both.groupBy(*BAR_KEY, "bar_month").agg(
-            F.max_by(payload, order).alias("w"), F.max("stored").alias("had_stored")
-        )
-        rows = merged.select(*BAR_KEY, "w.*", "had_stored", "bar_month")
-        obs = Observation(f"merge_{uuid.uuid4().hex[:8]}")
-        rows = rows.observe(
-            obs,
-            F.count_if(F.col("had_stored") == 0).alias("inserted"),
-            F.count_if((F.col("had_stored") == 1) & (F.col("stored") == 0)).alias("replaced"),
-        )
-        out = rows.select(*LANDING_COLUMNS, "bar_month").hint("rebalance", "bar_month")
-        writer_options = {"partitionOverwriteMode": "dynamic"}
-        if stored is None:
-            # Nothing stored yet: nothing is read from the target, so write it directly.
-            out.write.mode("overwrite").options(**writer_options).partitionBy("bar_month").parquet(self.table_path)
-        else:
-            # The merge reads the months it rewrites, so stage the result first.
-            # One file per month where it fits; AQE splits big months.
-            staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-            out.write.mode("overwrite").parquet(staging)
-            (
-                self.spark.read.parquet(staging)
-                .hint("rebalance", "bar_month")
-                .write.mode("overwrite")
-                .options(**writer_options)
-                .partitionBy("bar_month")
-                .parquet(self.table_path)
-            )
-            self._remove(staging)
-        metrics = obs.get
-        return {"inserted": int(metrics.get("inserted", 0)), "replaced": int(metrics.get("replaced", 0))}
+        order = F.struct("ingested_at", "source_file", *BAR_VALUES)
+        stored = self.current(months).select(*BAR_KEY, order.alias("stored"))
+        is_new, is_newer = F.col("stored").isNull(), order > F.col("stored")
+        changed = incoming.join(stored, list(BAR_KEY), "left").where(is_new | is_newer).persist()
+        counts = changed.agg(F.count_if(is_new).alias("inserted"), F.count_if(~is_new).alias("replaced")).first().asDict()
+        if any(counts.values()):
+            rows = changed.select(*LANDING_COLUMNS, "bar_month").hint("rebalance", "bar_month")
+            rows.write.mode("append").partitionBy("bar_month").parquet(self.table_path)
+        changed.unpersist()
+        return counts
 
 
 def quote_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,85 +87,21 @@ def quote_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.current()
 
 
-def landed_files(landing: DataFrame) -> list[str]:
-    """Landed files in arrival order: earliest ``ingested_at``, ties by name.
-
-    This is the work queue of file-by-file jobs: one short name per file.
-    """
-    order = landing.groupBy("source_file").agg(F.min("ingested_at").alias("first_at"))
-    return [r["source_file"] for r in order.orderBy("first_at", "source_file").collect()]
-
-
-def merge_groups(files: list[str], done: set[str], files_per_merge: int) -> list[list[str]]:
-    """Consecutive groups of not-yet-merged files, in arrival order.
+def incremental_upsert(spark: SparkSession, landing: DataFrame, store_path: str, max_files: int | None = None) -> DataFrame:
+    """Current bars after taking landed files one by one, in order of arrival.
 
-    Newest-delivery-wins merging is associative, so merging a group of
-    consecutive files at once leaves the table exactly as merging them one by
-    one; ``files_per_merge=1`` is strict file-by-file processing.
+    A stopped job carries on with the next file; ``max_files`` stops after that many.
     """
-    pending = [f for f in files if f not in done]
-    return [pending[i : i + files_per_merge] for i in range(0, len(pending), files_per_merge)]
-
-
-class FileLog:
-    """Which landed files a job has finished, kept next to its stored table."""
+    files = LandedFiles(spark, store_path)
+    files.store(with_arrival(landing))
+    log.info("published %d landed files", files.publish(max_files))
+    return current_bars(files.published().select(*LANDING_COLUMNS))
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
 
-    def done(self) -> set[str]:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        if not p.getFileSystem(conf).exists(p):
-            return set()
-        return {r["source_file"] for r in self.spark.read.schema("source_file string").json(self.path).collect()}
-
-    def record(self, files: list[str]) -> None:
-        rows = [(f,) for f in files]
-        self.spark.createDataFrame(rows, "source_file string").coalesce(1).write.mode("append").json(self.path)
-
-
-def incremental_upsert(
-    spark: SparkSession,
-    landing: DataFrame,
-    store_path: str,
-    files_per_merge: int = 1,
-    max_merges: int | None = None,
-) -> QuoteStore:
-    """Merge landed files in arrival order into the store at ``store_path``.
-
-    Files already recorded are skipped, so a stopped job resumes where it
-    left off; files in flight at a stop are merged again, which the
-    idempotent merge absorbs.  ``max_merges`` stops after that many merges.
-    """
-    store = QuoteStore(spark, store_path)
-    file_log = FileLog(spark, f"{store_path}/_files")
-    groups = merge_groups(landed_files(landing), file_log.done(), files_per_merge)
-    for i, group in enumerate(groups):
-        if max_merges is not None and i >= max_merges:
-            break
-        counts = store.merge(landing.where(F.col("source_file").isin(group)))
-        file_log.record(group)
-        log.info("merged %d landed files: %d inserted, %d replaced", len(group), counts["inserted"], counts["replaced"])
-    return store
-
-
-def group_size(n_files: int, merges: int) -> int:
-    return max(1, -(-n_files // merges))
-
-
-def quote_incremental_upsert(spark: SparkSession, data_dir: str, merges: int = 8) -> DataFrame:
-    """The current-quote table kept up to date by merging landed files in arrival order.
-
-    A whole-history rebuild is split into about ``merges`` ordered groups of
-    files; as files land one at a time, each arrival is one merge.
-    """
+def quote_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current-quote table kept up to date file by file as landed files arrive."""
     landing = read_table(spark, data_dir, "quote_landing")
-    n_files = landing.select("source_file").distinct().count()
-    store = incremental_upsert(spark, landing, run_folder(spark, "quote_incremental_upsert"), group_size(n_files, merges))
-    return store.current()
+    return incremental_upsert(spark, landing, run_folder(spark, "quote_incremental_upsert"))
 
 
 def quote_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,69 +231,25 @@ def cumulative_conformity_onset(spark: SparkSession, data_dir: str, cutoff: floa
     )
 
 
-def _histogram_rows(landed: DataFrame) -> DataFrame:
-    values = measure_values(cleaned_quotes(landed, START_DATE), ["symbol"], {"close": "close", "volume": "volume"})
-    return digit_counts(values, ["symbol", "measure"])
-
+def incremental_histograms(spark: SparkSession, landing: DataFrame, store_path: str, max_files: int | None = None) -> DataFrame:
+    """Dense histograms after adding landed files' digit counts one by one, in order of arrival.
 
-def incremental_histograms(
-    spark: SparkSession,
-    landing: DataFrame,
-    store_path: str,
-    files_per_merge: int = 1,
-    max_merges: int | None = None,
-) -> VersionedTable:
-    """Add landed files' digit counts to stored histograms in arrival order.
-
-    Each version of the store holds the summed sparse counts and the list of
-    files added so far, committed together, so a restart never adds a file
-    twice.  The counts are at most 1,041 rows per series, so rewriting them
-    per merge is cheap.
+    Each file's counts are stored once, so a restart never adds a file twice.
     """
-    table = VersionedTable(spark, store_path)
-    files = landed_files(landing)
-    merges = 0
-    while max_merges is None or merges < max_merges:
-        version = table.current_version()
-        done: set[str] = set()
-        counts = None
-        if version is not None:
-            base = table.version_path(version)
-            done = {r["source_file"] for r in spark.read.parquet(f"{base}/files").collect()}
-            counts = spark.read.parquet(f"{base}/counts")
-        groups = merge_groups(files, done, files_per_merge)
-        if not groups:
-            break
-        group = groups[0]
-        new = _histogram_rows(landing.where(F.col("source_file").isin(group)))
-        total = new if counts is None else new.unionByName(counts)
-        summed = total.groupBy("symbol", "measure", "dimension", "bin").agg(F.sum("observed").alias("observed"))
-        target = table.version_path((version or 0) + 1)
-        summed.write.mode("overwrite").parquet(f"{target}/counts")
-        recorded = sorted(done | set(group))
-        spark.createDataFrame([(f,) for f in recorded], "source_file string").write.mode("overwrite").parquet(f"{target}/files")
-        _mark_committed(spark, target)
-        merges += 1
-    return table
-
-
-def _mark_committed(spark: SparkSession, target: str) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(f"{target}/_SUCCESS")
-    p.getFileSystem(conf).create(p, True).close()
-
-
-def stored_histograms(spark: SparkSession, table: VersionedTable) -> DataFrame:
-    version = table.current_version()
-    counts = spark.read.parquet(f"{table.version_path(version)}/counts")
+    values = measure_values(
+        cleaned_quotes(with_arrival(landing), START_DATE),
+        ["symbol", "source_file", "arrived_at"],
+        {"close": "close", "volume": "volume"},
+    )
+    files = LandedFiles(spark, store_path)
+    files.store(digit_counts(values, ["symbol", "measure", "source_file", "arrived_at"]))
+    log.info("added %d landed files", files.publish(max_files))
+    counts = files.published().groupBy("symbol", "measure", "dimension", "bin").agg(F.sum("observed").alias("observed"))
     dense = dense_histograms(counts, ["symbol", "measure"])
     return with_label(dense).select("label", "dimension", "bin", "bin_label", "observed")
 
 
-def incremental_histogram_update(spark: SparkSession, data_dir: str, merges: int = 8) -> DataFrame:
+def incremental_histogram_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense histograms kept up to date file by file as landed files arrive."""
     landing = read_table(spark, data_dir, "quote_landing")
-    n_files = landing.select("source_file").distinct().count()
-    table = incremental_histograms(spark, landing, run_folder(spark, "incremental_histogram_update"), group_size(n_files, merges))
-    return stored_histograms(spark, table)
+    return incremental_histograms(spark, landing, run_folder(spark, "incremental_histogram_update"))

@@ -38,9 +38,9 @@ def quote_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "quote_ingest")
     rows = ingest_quotes(landing, requests)
     store_raw_quotes(rows, f"{folder}/raw_quotes")
-    stored = spark.read.parquet(f"{folder}/raw_quotes")
-    for r in stored.groupBy("run_name", "symbol").count().collect():
-        log.info("run %s symbol %s: %d rows", r["run_name"], r["symbol"], r["count"])
+    # With a declared schema a run named like a number stays text, and an empty set can be read.
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/raw_quotes")
+    stored.groupBy("run_name", "symbol").count().write.parquet(f"{folder}/row_counts")
     return stored.select("run_name", *QUOTE_COLUMNS)
 
 

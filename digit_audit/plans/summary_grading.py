@@ -60,6 +60,10 @@ def mad_summary_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+# With these, labels with outer spaces, quotes, backslashes or line breaks come back unchanged.
+CSV_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def summary_verdicts(summary: DataFrame) -> DataFrame:
     """``label, final_grade`` from a summary with text columns label, dimension, mad."""
     matrix = _grade_matrix(graded_summary(summary))
@@ -72,7 +76,7 @@ def read_summary_csv(spark: SparkSession, path: str, infer_schema: bool = False)
     Extra columns are ignored.  With ``infer_schema`` Spark infers column
     types first (an extra pass over the file); the MAD is parsed later either way.
     """
-    reader = spark.read.option("header", True)
+    reader = spark.read.options(**CSV_TEXT, multiLine=True)
     if infer_schema:
         raw = reader.option("inferSchema", True).csv(path)
     else:
@@ -98,8 +102,8 @@ def grade_summary(
     Returns the verdicts as read back from the CSV.
     """
     summary.createOrReplaceTempView(input_name)
-    summary_verdicts(summary).write.mode("overwrite").option("header", True).csv(csv_out)
-    result = spark.read.option("header", True).schema("label string, final_grade string").csv(csv_out)
+    summary_verdicts(summary).write.mode("overwrite").options(**CSV_TEXT).csv(csv_out)
+    result = spark.read.options(**CSV_TEXT, multiLine=True).schema("label string, final_grade string").csv(csv_out)
     result.createOrReplaceTempView(result_name)
     return result
 

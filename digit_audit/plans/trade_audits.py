@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from digit_audit.functions.dates import utc_date
 from digit_audit.functions.digits import digit_fields, digit_string, hex_leading_label, is_positive_finite, octal_leading_label
 from digit_audit.functions.dimensions import CODES
 from digit_audit.functions.grading import first_digit_level
@@ -85,7 +86,7 @@ def trade_verdicts_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_trade_price_mad(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-digit MAD and level of each symbol's distinct trade prices per month."""
     prints = read_table(spark, data_dir, "trade_prints")
-    trades = distinct_trade_values(prints, ("symbol",), ("trade_ts", "price")).withColumn("month", F.trunc(F.to_date("trade_ts"), "month"))
+    trades = distinct_trade_values(prints, ("symbol",), ("trade_ts", "price")).withColumn("month", F.trunc(utc_date("trade_ts"), "month"))
     values = measure_values(trades, ["symbol", "month"], {"price": "price"})
     mad = first_digit_mad(values, ["symbol", "month"])
     return mad.select("symbol", "month", "n", "mad_1", first_digit_level(F.col("mad_1")).alias("level"))
@@ -140,7 +141,7 @@ def sampled_trade_first_digit_audit(spark: SparkSession, data_dir: str, fraction
 def mad_percentiles_by_dimension(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate p50/p90/p99 of symbol-month MADs per test, for data-driven cut-offs."""
     prints = read_table(spark, data_dir, "trade_prints")
-    trades = distinct_trade_values(prints, ("symbol",), ("trade_ts", "price")).withColumn("month", F.trunc(F.to_date("trade_ts"), "month"))
+    trades = distinct_trade_values(prints, ("symbol",), ("trade_ts", "price")).withColumn("month", F.trunc(utc_date("trade_ts"), "month"))
     values = measure_values(trades, ["symbol", "month"], {"price": "price"})
     stats = run_audit(values, ["symbol", "month"]).stats.where(F.col("n") > 0)
     q = F.percentile_approx("mad", [0.5, 0.9, 0.99], accuracy)
@@ -160,7 +161,7 @@ def venue_monthly_price_mad(spark: SparkSession, data_dir: str) -> DataFrame:
     trades = (
         distinct_trade_values(prints, ("venue_code",), ("trade_ts", "price"))
         .where(F.col("venue_code").isNotNull())
-        .withColumn("month", F.trunc(F.to_date("trade_ts"), "month"))
+        .withColumn("month", F.trunc(utc_date("trade_ts"), "month"))
     )
     values = measure_values(trades, ["venue_code", "month"], {"price": "price"})
     mad = first_digit_mad(values, ["venue_code", "month"])

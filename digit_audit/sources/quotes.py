@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 from pyspark.sql import functions as F
 
+from digit_audit.functions.dates import utc_date
 from digit_audit.operators.copies import expand_copies
 from digit_audit.sources.listings import broadcast_if_small
 
@@ -145,7 +146,7 @@ def late_arrivals(landing: DataFrame, late_after_days: int = 3) -> DataFrame:
     """Per symbol: rows, late rows (delay above ``late_after_days``) and the longest delay."""
     rows = landing.where(F.col("date").isNotNull()).select(
         normalize_symbol(F.col("symbol")).alias("symbol"),
-        F.datediff(F.to_date(F.col("ingested_at")), F.col("date")).alias("delay_days"),
+        F.datediff(utc_date("ingested_at"), F.col("date")).alias("delay_days"),
     )
     return (
         rows.groupBy("symbol")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from digit_audit.functions.dates import utc_date
 from digit_audit.functions.digits import is_positive_finite
 
 PRINT_COLUMNS = ("trade_id", "symbol", "venue_code", "trade_ts", "price", "size", "conditions", "ingested_at")
@@ -35,7 +36,7 @@ def daily_bars(prints: DataFrame) -> DataFrame:
     )
     micros = F.unix_micros(F.col("trade_ts"))
     return (
-        trades.withColumn("date", F.to_date(F.col("trade_ts")))
+        trades.withColumn("date", utc_date("trade_ts"))
         .groupBy("symbol", "date")
         .agg(
             F.max_by(F.col("price"), F.struct(-micros, -F.col("trade_id"))).alias("open"),

@@ -68,29 +68,20 @@ def stream_series_verdicts(spark: SparkSession, source: str, store: str, files_p
             last_batch = spark.read.parquet(f"{counts.version_path(applied)}/batch").first()["batch_id"]
         if batch_id > last_batch:
             incoming = current_bars(batch)
-            stored = quotes.read()
-            if stored is not None:
-                # Only the months this batch touches can hold bars it replaces (partition pruning).
-                months = [r[0] for r in incoming.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
-                stored = stored.where(F.col("bar_month").isin(months)).select(*LANDING_COLUMNS)
-            if stored is None:
-                winners, losers = incoming, None
-            else:
-                old = stored.alias("o")
-                new = incoming.alias("n")
-                pair = new.join(old, ["symbol", "date"], "left")
-                order = ("ingested_at", "source_file", *BAR_VALUES)
-                newer = F.col("o.ingested_at").isNull() | (
-                    F.struct(*[F.col(f"n.{c}") for c in order]) > F.struct(*[F.col(f"o.{c}") for c in order])
-                )
-                changed = pair.where(newer)
-                winners = changed.select("symbol", "date", *[F.col(f"n.{c}").alias(c) for c in LANDING_COLUMNS if c not in ("symbol", "date")])
-                losers = changed.where(F.col("o.ingested_at").isNotNull()).select(
-                    "symbol", "date", *[F.col(f"o.{c}").alias(c) for c in LANDING_COLUMNS if c not in ("symbol", "date")]
-                )
-            delta = _bar_cells(winners, 1)
-            if losers is not None:
-                delta = delta.unionByName(_bar_cells(losers, -1))
+            # Only the months this batch touches can hold bars it replaces (partition pruning).
+            months = [r[0] for r in incoming.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
+            pair = incoming.alias("n").join(quotes.current(months).alias("o"), ["symbol", "date"], "left")
+            order = ("ingested_at", "source_file", *BAR_VALUES)
+            newer = F.col("o.ingested_at").isNull() | (
+                F.struct(*[F.col(f"n.{c}") for c in order]) > F.struct(*[F.col(f"o.{c}") for c in order])
+            )
+            changed = pair.where(newer)
+            carried = [c for c in LANDING_COLUMNS if c not in ("symbol", "date")]
+            winners = changed.select("symbol", "date", *[F.col(f"n.{c}").alias(c) for c in carried])
+            losers = changed.where(F.col("o.ingested_at").isNotNull()).select(
+                "symbol", "date", *[F.col(f"o.{c}").alias(c) for c in carried]
+            )
+            delta = _bar_cells(winners, 1).unionByName(_bar_cells(losers, -1))
             if applied is not None:
                 delta = delta.unionByName(spark.read.parquet(f"{counts.version_path(applied)}/counts"))
             summed = delta.groupBy(*SERIES_KEYS, "dimension", "bin").agg(F.sum("observed").alias("observed")).where(F.col("observed") != 0)

@@ -121,6 +121,9 @@ def stream_hourly_closed_windows(
     Replays within the lateness limit are removed.
     """
     prints = read_landed(spark, source, TRADE_PRINTS_SCHEMA, files_per_batch)
+    # Whether a report is late depends on the report alone, not on how reports fall into batches.
+    closes_at = F.window("trade_ts", "1 hour").end + F.expr(f"INTERVAL {lateness}")
+    prints = prints.withColumn("closes_at", closes_at).where("ingested_at <= closes_at").drop("closes_at")
     distinct = prints.withWatermark("trade_ts", lateness).dropDuplicates(["trade_id", "trade_ts"]).where(positive_price())
     counts = _window_rows(_window_counts(distinct, "1 hour"))
 

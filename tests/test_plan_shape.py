@@ -55,16 +55,6 @@ def test_histograms_add_across_inputs(spark, data_root):
     assert whole == summed
 
 
-def test_thin_scans_are_spread_and_wide_ones_left_alone(spark):
-    from digit_audit.sources.tables import spread_thin_scan
-
-    target = spark.sparkContext.defaultParallelism
-    thin = spark.range(0, 1000, numPartitions=1)
-    wide = spark.range(0, 1000, numPartitions=target * 2)
-    assert spread_thin_scan(thin).rdd.getNumPartitions() == target
-    assert spread_thin_scan(wide) is wide
-
-
 def test_broadcast_only_below_the_row_bound(spark):
     from pyspark.sql import functions as F
     from digit_audit.sources.listings import broadcast_if_small

@@ -91,12 +91,45 @@ def test_merge_is_order_free_and_idempotent(spark, data_root, tmp_path):
     assert _rows(store.current()) == expected
 
 
-def test_incremental_upsert_resumes(spark, data_root, tmp_path):
+def test_incremental_upsert_shows_every_file_and_resumes(spark, data_root, tmp_path):
     landing = read_table(spark, str(data_root / "sf0.001"), "quote_landing")
+    files = landing.groupBy("source_file").agg(F.min("ingested_at").alias("at")).orderBy("at", "source_file")
+    first = [r["source_file"] for r in files.limit(3).collect()]
     path = str(tmp_path / "incremental")
-    incremental_upsert(spark, landing, path, files_per_merge=40, max_merges=3)
-    store = incremental_upsert(spark, landing, path, files_per_merge=25)
-    assert _rows(store.current()) == _rows(current_bars(landing))
+    for n in (1, 2, 3):
+        got = incremental_upsert(spark, landing, path, max_files=1)
+        assert _rows(got) == _rows(current_bars(landing.where(F.col("source_file").isin(first[:n]))))
+    assert _rows(incremental_upsert(spark, landing, path)) == _rows(current_bars(landing))
+
+
+def test_a_write_that_stopped_half_way_is_ignored(spark, data_root, tmp_path):
+    landing = read_table(spark, str(data_root / "sf0.001"), "quote_landing")
+    path = str(tmp_path / "stopped")
+    # A write that died leaves files without a success marker.
+    landing.limit(5).write.parquet(f"{path}/rows/v000001")
+    (tmp_path / "stopped/rows/v000001/_SUCCESS").unlink()
+    assert _rows(incremental_upsert(spark, landing, path)) == _rows(current_bars(landing))
+
+
+def test_dates_are_utc_in_any_session(spark, data_root):
+    from digit_audit.plans.quote_maintenance import late_quote_arrivals
+
+    data_dir = str(data_root / "sf0.001")
+    expected = sorted(late_quote_arrivals(spark, data_dir).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert sorted(late_quote_arrivals(spark, data_dir).collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_labels_survive_the_verdict_csv(spark, tmp_path):
+    from digit_audit.plans.summary_grading import grade_summary
+
+    labels = ["X close", " X close", "X close ", 'a "b" c', "back\\slash\\", "two\nlines"]
+    summary = spark.createDataFrame([(x, "d1", "0.001") for x in labels], "label string, dimension string, mad string")
+    got = grade_summary(spark, summary, str(tmp_path / "verdicts"))
+    assert sorted(r["label"] for r in got.collect()) == sorted(labels)
 
 
 def test_expand_copies_spreads_large_groups(spark):

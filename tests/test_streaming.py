@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from digit_audit.operators.histogram import digit_counts
-from digit_audit.plans.quote_maintenance import incremental_histograms, stored_histograms
+from digit_audit.plans.quote_maintenance import incremental_histograms
 from digit_audit.plans.audit import with_label
 from digit_audit.operators.histogram import dense_histograms
 from digit_audit.sources.quotes import START_DATE, cleaned_quotes, current_bars
@@ -110,9 +110,8 @@ def test_event_histograms_stream(spark, sf, tmp_path):
 def test_incremental_histograms_resume(spark, sf, tmp_path):
     landing = read_table(spark, sf, "quote_landing")
     path = str(tmp_path / "hist")
-    incremental_histograms(spark, landing, path, files_per_merge=50, max_merges=2)
-    table = incremental_histograms(spark, landing, path, files_per_merge=120)
-    got = _sorted(stored_histograms(spark, table))
+    incremental_histograms(spark, landing, path, max_files=7)
+    got = _sorted(incremental_histograms(spark, landing, path))
     values_counts = digit_counts(
         __import__("digit_audit.operators.series", fromlist=["x"]).measure_values(
             cleaned_quotes(landing, START_DATE), ["symbol"], {"close": "close", "volume": "volume"}
