@@ -45,12 +45,14 @@ class LandedFiles:
             self.rows.write(rows)
 
     def _last(self) -> tuple[int, str] | None:
-        step = self.marker.current_version()
-        if step is None:
+        versions = self.marker.versions()
+        if not versions:
             return None
-        line = self.spark.read.text(f"{self.marker.version_path(step)}/file").first()["value"]
-        micros, name = line.split(" ", 1)
-        return int(micros), name
+        # A line that a stop cut short lacks its end and does not count.
+        lines = self.spark.read.text([f"{self.marker.version_path(v)}/files" for v in versions]).where("value LIKE '% ;'")
+        parts = F.split(F.col("value"), " ", 2)
+        last = lines.agg(F.max(F.struct(parts[0].cast("long").alias("at"), F.expr("left(split(value, ' ', 2)[1], length(split(value, ' ', 2)[1]) - 2)").alias("name"))).alias("last")).first()["last"]
+        return None if last is None else (last["at"], last["name"])
 
     def _beyond(self, rows: DataFrame, last: tuple[int, str]) -> DataFrame:
         at = F.struct(F.unix_micros("arrived_at"), "source_file")
@@ -61,19 +63,17 @@ class LandedFiles:
         rows, last = self.stored(), self._last()
         pending = rows if last is None else self._beyond(rows, last)
         files = pending.select(F.unix_micros("arrived_at").alias("at"), "source_file").distinct().orderBy("at", "source_file")
-        done, step = 0, self.marker.current_version() or 0
+        target = self.marker.version_path((self.marker.current_version() or 0) + 1)
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        fs = path(self.marker.path).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs = path(target).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        marker, done = fs.create(path(f"{target}/files"), True), 0
+        fs.create(path(f"{target}/_SUCCESS"), True).close()
         for row in (files if max_files is None else files.limit(max_files)).toLocalIterator():
+            # Each line moves the marker on by one file.
+            marker.write(bytearray(f"{row['at']} {row['source_file']} ;\n".encode()))
+            marker.hflush()
             done += 1
-            target = self.marker.version_path(step + done)
-            with_name = fs.create(path(f"{target}/file"), True)
-            with_name.write(bytearray(f"{row['at']} {row['source_file']}".encode()))
-            with_name.close()
-            # The marker counts from here on.
-            fs.create(path(f"{target}/_SUCCESS"), True).close()
-            if done > 1:
-                fs.delete(path(self.marker.version_path(step + done - 1)), True)
+        marker.close()
         return done
 
     def published(self) -> DataFrame:
