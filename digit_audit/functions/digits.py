@@ -25,10 +25,14 @@ RADIX_INT_LIMIT = 2147483647
 
 def double_digit_string(value: Column) -> Column:
     """Digit string of a positive double, from its 15-significant-digit form."""
-    sci = F.format_string("%.14e", value)  # d.dddddddddddddde±XX
-    mantissa = F.rtrim(F.concat(F.substring(sci, 1, 1), F.substring(sci, 3, 14)), F.lit("0"))
-    exponent = F.substring(sci, 18, 5).cast("int")
-    return F.rpad(mantissa, F.greatest(F.length(mantissa), exponent + 1), "0")
+
+    def digits(sci: Column) -> Column:  # d.dddddddddddddde±XX
+        mantissa = F.rtrim(F.concat(F.substring(sci, 1, 1), F.substring(sci, 3, 14)), F.lit("0"))
+        exponent = F.substring(sci, 18, 5).cast("int")
+        return F.rpad(mantissa, F.greatest(F.length(mantissa), exponent + 1), "0")
+
+    # Formatting is slow; as an array element the text is made once however often it is used.
+    return F.transform(F.array(F.format_string("%.14e", value)), digits)[0]
 
 
 def plain_digit_string(value: Column) -> Column:

@@ -14,7 +14,12 @@ def p_value_text(p: Column, fixed: str = "%.6f") -> Column:
 
 
 def fixed_text(x: Column, places: int) -> Column:
-    return F.when(x.isNull(), F.lit(None).cast("string")).otherwise(F.format_string(f"%.{places}f", x))
+    """``x`` with fixed decimals; a value exactly between two texts gets the even one, as in C."""
+    # Only multiples of this power of two can lie exactly between.
+    may_tie = x * F.lit(2.0 ** (places + 1))
+    even = F.bround(x.cast("decimal(38,18)"), places).cast("string")
+    plain = F.format_string(f"%.{places}f", x)
+    return F.when(x.isNotNull(), F.when(may_tie == F.floor(may_tie), F.coalesce(even, plain)).otherwise(plain))
 
 
 def percent_text(share: Column) -> Column:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,6 +24,19 @@ def chi_square_p_value(chi: Column, df: Column) -> Column:
     return F.when(chi.isNotNull() & df.isNotNull() & (df > 0), q)
 
 
+def _statistics(over: Callable[[Column], Column]) -> dict[str, Column]:
+    """n, k, df, chi-square, p-value and MAD of dense histogram rows, each sum taken by ``over``."""
+    p = F.col("expected_share")
+    o = F.col("observed").cast("double")
+    n = F.col("n").cast("double")
+    valid = p > 0
+    total = over(F.max("n"))
+    k = over(F.count_if(valid)).cast("int")
+    chi = F.when(total > 0, over(F.sum(F.when(valid, F.try_divide((o - n * p) * (o - n * p), n * p)))))
+    mad = F.when(total > 0, over(F.avg(F.abs(F.try_divide(o, n) - p))))
+    return {"n": total, "k": k, "df": k - 1, "chi_stat": chi, "p_value": chi_square_p_value(chi, k - 1), "mad": mad}
+
+
 def test_statistics(dense: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pearson chi-square, p-value and MAD for every series and dimension.
 
@@ -34,26 +47,14 @@ def test_statistics(dense: DataFrame, keys: Sequence[str]) -> DataFrame:
     The dense rows are already partitioned by series and dimension, so this
     aggregate adds no shuffle.
     """
-    p = F.col("expected_share")
-    o = F.col("observed").cast("double")
-    n = F.col("n").cast("double")
-    valid = p > 0
-    stats = dense.groupBy(*keys, "dimension").agg(
-        F.max("n").alias("n"),
-        F.count_if(valid).cast("int").alias("k"),
-        F.sum(F.when(valid, F.try_divide((o - n * p) * (o - n * p), n * p))).alias("chi_stat"),
-        F.avg(F.abs(F.try_divide(o, n) - p)).alias("mad"),
-    )
-    return stats.select(
-        *keys,
-        "dimension",
-        "n",
-        "k",
-        (F.col("k") - 1).alias("df"),
-        F.when(F.col("n") > 0, F.col("chi_stat")).alias("chi_stat"),
-        chi_square_p_value(F.when(F.col("n") > 0, F.col("chi_stat")), F.col("k") - 1).alias("p_value"),
-        F.when(F.col("n") > 0, F.col("mad")).alias("mad"),
-    )
+    return dense.groupBy(*keys, "dimension").agg(*[c.alias(name) for name, c in _statistics(lambda c: c).items()])
+
+
+def with_statistics(dense: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``dense_histograms`` with ``chi_stat, p_value, mad`` of their series and dimension."""
+    same = Window.partitionBy(*keys, "dimension")
+    found = _statistics(lambda c: c.over(same))
+    return dense.select("*", *[found[name].alias(name) for name in ("chi_stat", "p_value", "mad")])
 
 
 def first_digit_counts(values: DataFrame, keys: Sequence[str], digits_col: str = "digits") -> DataFrame:

@@ -1,11 +1,12 @@
 """Digit histograms.
 
-``digit_counts`` is the only step that touches raw values.  Each value yields
-one cell per dimension (its bin, or NULL when the value has no such digit),
-and cells are counted per ``(series, dimension, bin)``.  Spark aggregates each
-task's cells before the shuffle, so whatever the row count, a task sends at
-most 1,041 rows per series, and a hot series is spread over many reducers by
-its bins.
+``digit_counts`` is the only step that touches raw values.  It counts each value
+once, with those of its series that start with the same three digits and have the
+same leading octal and hexadecimal digits.  Spark aggregates each task's values
+before the shuffle, and a hot series is spread over many reducers by its digits.
+The seven histograms come from that small table: each of its rows yields one cell
+per dimension (its bin, or NULL when the values have no such digit).  The cells are
+dealt out by series and dimension, as the later steps need them.
 
 ``dense_histograms`` then expands each ``(series, dimension)`` to the full bin
 domain, with unseen bins as zero.  The expansion is a generator over the
@@ -25,23 +26,24 @@ from digit_audit.functions.dimensions import CODES
 from digit_audit.functions.laws import bin_label, domain_high, domain_low, expected_share
 
 
-def digit_cells(values: DataFrame, keys: Sequence[str], digits_col: str = "digits", codes: Sequence[str] = CODES) -> DataFrame:
-    """One row per value and dimension: ``(keys..., dimension, bin)``; bin NULL if undefined."""
-    fields = digit_fields(F.col(digits_col))
-    cells = F.array(*[F.struct(F.lit(c).alias("dimension"), fields[c].alias("bin")) for c in codes])
-    return values.select(*keys, F.inline(cells))
-
-
 def digit_counts(values: DataFrame, keys: Sequence[str], digits_col: str = "digits", codes: Sequence[str] = CODES) -> DataFrame:
     """Sparse counts ``(keys..., dimension, bin, observed)``.
 
     Rows with a NULL bin count the values lacking that digit; they keep every
     dimension of a non-empty series present even when no value defines it.
     """
+    fields = digit_fields(F.col(digits_col))
+    radix = [c for c in ("oct1", "hex1") if c in codes]
+    alike = values.groupBy(*keys, F.substring(digits_col, 1, 3).alias("leading"), *[fields[c].alias(c) for c in radix]).agg(
+        F.count(F.lit(1)).alias("alike")
+    )
+    bins = digit_fields(F.col("leading")) | {c: F.col(c) for c in radix}
+    cells = F.array(*[F.struct(F.lit(c).alias("dimension"), bins[c].alias("bin")) for c in codes])
     return (
-        digit_cells(values, keys, digits_col, codes)
+        alike.select(*keys, "alike", F.inline(cells))
+        .repartition(*keys, "dimension")
         .groupBy(*keys, "dimension", "bin")
-        .agg(F.count(F.lit(1)).alias("observed"))
+        .agg(F.sum("alike").alias("observed"))
     )
 
 

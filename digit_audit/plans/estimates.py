@@ -3,15 +3,13 @@
 Resampling a series' values with replacement only changes its nine first
 digit counts, and those counts are then multinomial with the observed
 shares.  Each round therefore draws nine counts rather than touching raw
-values: the raw data is scanned once to count digits, and the rounds are
-split into chunks spread over tasks (numpy inside ``mapInPandas``), with the
-interval taken by Spark's exact percentile over the bounded set of rounds.
+values: the raw data is scanned once to count digits, and all rounds of a
+series are drawn where its nine counts are.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,52 +28,26 @@ BENFORD_D1 = np.log10(1 + 1 / np.arange(1, 10))
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _draw_rounds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = []
-        for row in pdf.itertuples(index=False):
-            counts = np.array(row.counts, dtype=float)
-            n = int(counts.sum())
-            rng = np.random.default_rng([int(row.seed) & 0xFFFFFFFF, int(row.series_hash) & 0xFFFFFFFF, int(row.chunk)])
-            draws = rng.multinomial(n, counts / n, size=int(row.rounds))
-            mads = np.abs(draws / n - BENFORD_D1).mean(axis=1)
-            out.append(pd.DataFrame({"series_id": row.series_id, "mad": mads}))
-        if out:
-            yield pd.concat(out, ignore_index=True)
-
-
 def bootstrap_first_digit_mad(
-    counts: DataFrame,
-    keys: list[str],
-    rounds: int = 400,
-    rounds_per_task: int = 100,
-    confidence: float = 0.95,
-    seed: int = 17,
+    counts: DataFrame, keys: list[str], rounds: int = 400, confidence: float = 0.95, seed: int = 17
 ) -> DataFrame:
     """``keys..., n, mad_1, mad_lo, mad_hi, rounds`` from first-digit counts ``n, c1..c9``."""
-    series = counts.select(
-        *keys,
-        "n",
-        mad_from_counts().alias("mad_1"),
-        F.array(*[F.col(f"c{b}") for b in range(1, 10)]).alias("counts"),
-        F.xxhash64(*keys).alias("series_id"),
-    )
-    chunks = -(-rounds // rounds_per_task)
-    work = series.select(
-        "series_id",
-        "counts",
-        F.col("series_id").alias("series_hash"),
-        F.lit(seed).alias("seed"),
-        F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"),
-    ).withColumn("rounds", F.least(F.lit(rounds_per_task), F.lit(rounds) - F.col("chunk") * rounds_per_task))
-    draws = work.repartition(max(1, chunks), "series_id", "chunk").mapInPandas(_draw_rounds, "series_id long, mad double")
     tail = (1 - confidence) / 2
-    interval = draws.groupBy("series_id").agg(
-        F.percentile("mad", F.array(F.lit(tail), F.lit(1 - tail))).alias("q"), F.count(F.lit(1)).alias("rounds")
-    )
-    return series.join(interval, "series_id").select(
-        *keys, "n", "mad_1", F.col("q")[0].alias("mad_lo"), F.col("q")[1].alias("mad_hi"), "rounds"
-    )
+
+    @F.pandas_udf("array<double>")
+    def interval(digit_counts: pd.Series, series: pd.Series) -> pd.Series:
+        out = []
+        for observed, key in zip(digit_counts, series):
+            n = int(np.sum(observed))
+            rng = np.random.default_rng([seed, int(key) & 0xFFFFFFFFFFFFFFFF])
+            draws = rng.multinomial(n, np.asarray(observed, dtype=float) / n, size=rounds)
+            out.append(np.quantile(np.abs(draws / n - BENFORD_D1).mean(axis=1), [tail, 1 - tail]))
+        return pd.Series(out)
+
+    observed = F.array(*[F.col(f"c{b}") for b in range(1, 10)])
+    return counts.select(
+        *keys, "n", mad_from_counts().alias("mad_1"), interval(observed, F.xxhash64(*keys)).alias("q")
+    ).select(*keys, "n", "mad_1", F.col("q")[0].alias("mad_lo"), F.col("q")[1].alias("mad_hi"), F.lit(rounds).cast("long").alias("rounds"))
 
 
 def bootstrap_mad_interval(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,13 +16,13 @@ from digit_audit.functions.digits import digit_string, true_radix_leading
 from digit_audit.functions.formatting import chart_subtitle, fixed_text, p_value_text, percent_text, run_stamp
 from digit_audit.functions.grading import dimension_sentence, first_digit_level
 from digit_audit.functions.laws import expected_share
-from digit_audit.operators.fit import first_digit_mad, test_statistics
+from digit_audit.operators.fit import first_digit_mad, test_statistics, with_statistics
 from digit_audit.operators.histogram import dense_histograms
 from digit_audit.operators.series import measure_values
 from digit_audit.operators.verdicts import series_verdicts, wide_results
 from digit_audit.plans.audit import Audit, run_audit, with_label
 from digit_audit.sources.quotes import START_DATE, cleaned_quotes, normalize_symbol, valid_close
-from digit_audit.sources.store import run_folder
+from digit_audit.sources.store import folder_exists, run_folder
 from digit_audit.sources.tables import read_table
 
 KEYS = ["symbol", "measure"]
@@ -113,9 +113,8 @@ def quote_first_digit_conformity(spark: SparkSession, data_dir: str) -> DataFram
 
 def quote_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One report line per series and test, with the first-digit MAD and level."""
-    stats = quote_audit(spark, data_dir).stats
-    d1 = stats.where(F.col("dimension") == "d1").select(*KEYS, F.col("mad").alias("mad_1"))
-    lines = stats.join(d1, KEYS)
+    first_digit = F.max(F.when(F.col("dimension") == "d1", F.col("mad"))).over(Window.partitionBy(*KEYS))
+    lines = quote_audit(spark, data_dir).stats.withColumn("mad_1", first_digit)
     return with_label(lines).select(
         "label",
         "dimension",
@@ -128,11 +127,7 @@ def quote_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _chart_rows(audit: Audit, codes: tuple[str, ...]) -> DataFrame:
-    dense = audit.dense.where(F.col("dimension").isin(*codes))
-    stats = audit.stats.where(F.col("dimension").isin(*codes)).select(
-        *KEYS, "dimension", chart_subtitle(F.col("chi_stat"), F.col("p_value"), F.col("mad")).alias("subtitle")
-    )
-    rows = dense.join(stats, [*KEYS, "dimension"])
+    rows = with_statistics(audit.dense.where(F.col("dimension").isin(*codes)), KEYS)
     actual = F.try_divide(F.col("observed").cast("double"), F.col("n").cast("double"))
     return with_label(rows).select(
         "label",
@@ -142,7 +137,7 @@ def _chart_rows(audit: Audit, codes: tuple[str, ...]) -> DataFrame:
         actual.alias("actual"),
         F.col("expected_share").alias("benford"),
         percent_text(actual).alias("actual_pct"),
-        "subtitle",
+        chart_subtitle(F.col("chi_stat"), F.col("p_value"), F.col("mad")).alias("subtitle"),
         "bin",
     )
 
@@ -188,13 +183,13 @@ def preview_results(results: DataFrame, n: int = 3) -> DataFrame:
     return results.orderBy("symbol", "column").limit(n).select("symbol", "column", "chi_1", "p_1", "mad_1")
 
 
-def quote_digit_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_digit_results(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Wide results per series, stamped with one run time and stored as JSON.
 
-    The stored set is replaced on each run; three rows are read back as a
-    check.  Returns the stored results as read back with their schema.
+    The set stored in ``folder`` (a fresh one by default) is replaced; three rows
+    are read back as a check.  Returns the stored results as read back with their schema.
     """
-    folder = run_folder(spark, "quote_digit_results")
+    folder = folder or run_folder(spark, "quote_digit_results")
     results = quote_results_table(spark, data_dir, run_stamp_text(spark))
     store_results(results, f"{folder}/results")
     preview_results(read_results(spark, f"{folder}/results")).collect()
@@ -206,10 +201,14 @@ def run_stamp_text(spark: SparkSession) -> str:
     return spark.range(1).select(run_stamp().alias("t")).first()["t"]
 
 
-def results_readback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three stored results rows read back: symbol, column, chi_1, p_1, mad_1."""
-    folder = run_folder(spark, "results_readback")
-    store_results(quote_results_table(spark, data_dir, run_stamp_text(spark)), f"{folder}/results")
+def results_readback(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Three stored results rows read back: symbol, column, chi_1, p_1, mad_1.
+
+    Reads what ``quote_digit_results`` stored in ``folder``; without a stored set it stores one first.
+    """
+    folder = folder or run_folder(spark, "results_readback")
+    if not folder_exists(spark, f"{folder}/results/_SUCCESS"):
+        quote_digit_results(spark, data_dir, folder)
     return preview_results(read_results(spark, f"{folder}/results"))
 
 

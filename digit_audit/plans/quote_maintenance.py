@@ -9,9 +9,8 @@ merging again adds what is missing.
 from __future__ import annotations
 
 import logging
-import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql import functions as F
 
@@ -34,7 +33,7 @@ from digit_audit.sources.quotes import (
     valid_close,
 )
 from digit_audit.sources.landed_files import LandedFiles, with_arrival
-from digit_audit.sources.store import run_folder
+from digit_audit.sources.store import folder_exists, run_folder
 from digit_audit.sources.tables import QUOTE_LANDING_SCHEMA, read_table
 
 BAR_KEY = ("symbol", "date")
@@ -52,9 +51,7 @@ class QuoteStore:
     def current(self, months: list[str] | None = None) -> DataFrame:
         """The newest delivery of every bar, of all months or of some."""
         schema = StructType([*QUOTE_LANDING_SCHEMA.fields, StructField("bar_month", StringType())])
-        jvm = self.spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(self.table_path)
-        if not folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        if not folder_exists(self.spark, self.table_path):
             return self.spark.createDataFrame([], QUOTE_LANDING_SCHEMA)
         rows = self.spark.read.schema(schema).parquet(self.table_path)
         if months is not None:
@@ -108,14 +105,11 @@ def quote_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes every landed row to the clean set or quarantine, stored by reason."""
     folder = run_folder(spark, "quote_validation")
     routed = validate_quotes(read_table(spark, data_dir, "quote_landing"))
-    reasons = ("valid", "missing_date", "bad_close", "high_below_low", "repeat")
-    obs = Observation(f"reasons_{uuid.uuid4().hex[:8]}")
-    routed = routed.observe(obs, *[F.count_if(F.col("reason") == r).alias(r) for r in reasons])
     # Valid rows land in reason=valid (the clean set), the rest in their quarantine partitions.
     routed.hint("rebalance", "reason").write.mode("overwrite").partitionBy("reason").parquet(f"{folder}/routed")
-    log.info("validated landed quotes: %s", dict(obs.get))
     schema = StructType([*QUOTE_LANDING_SCHEMA.fields, StructField("reason", StringType())])
     stored = spark.read.schema(schema).parquet(f"{folder}/routed")
+    log.info("validated landed quotes: %s", {r["reason"]: r["count"] for r in stored.groupBy("reason").count().collect()})
     return stored.select("symbol", "date", "close", "source_file", "ingested_at", "reason")
 
 

@@ -28,19 +28,19 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "quote_landing"), read_table(spark, data_dir, "audit_requests")
 
 
-def quote_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store each run's raw quote set (replacing the run's earlier one) and return it.
 
     The stored set is partitioned by ``run_name``; with dynamic partition
-    overwrite a run replaces only its own partition.
+    overwrite a run replaces only its own partition in ``folder`` (a fresh one by default).
     """
     landing, requests = _inputs(spark, data_dir)
-    folder = run_folder(spark, "quote_ingest")
+    folder = folder or run_folder(spark, "quote_ingest")
     rows = ingest_quotes(landing, requests)
     store_raw_quotes(rows, f"{folder}/raw_quotes")
     # With a declared schema a run named like a number stays text, and an empty set can be read.
     stored = spark.read.schema(rows.schema).parquet(f"{folder}/raw_quotes")
-    stored.groupBy("run_name", "symbol").count().write.parquet(f"{folder}/row_counts")
+    stored.groupBy("run_name", "symbol").count().write.mode("overwrite").parquet(f"{folder}/row_counts")
     return stored.select("run_name", *QUOTE_COLUMNS)
 
 
@@ -62,7 +62,8 @@ def store_raw_quotes(rows: DataFrame, path: str, fmt: str = "parquet", options:
         .partitionBy("run_name")
         .save(path)
     )
-    written = int(obs.get.get("rows", 0))
+    # Spark observes nothing when there is no row at all.
+    written = 0 if rows.isEmpty() else int(obs.get["rows"])
     log.info("stored %d raw quote rows at %s", written, path)
     return written
 
@@ -116,12 +117,13 @@ def verdict_changes_between_runs(spark: SparkSession, data_dir: str, run_a: str
     return verdict_changes(run_series_verdicts(spark, data_dir), run_a, run_b)
 
 
-def run_results_union(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_results_union(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Wide results of every run appended to one results history.
 
-    Each run's rows carry that run's stamp; appending never merges runs.
+    Each run's rows carry that run's stamp; appending never merges runs.  The history
+    in ``folder`` (a fresh one by default) grows with every call.
     """
-    folder = run_folder(spark, "run_results_union")
+    folder = folder or run_folder(spark, "run_results_union")
     audit = _run_audit(spark, data_dir, ("d1", "d12", "d2", "d3"))
     stats = audit.stats.withColumnRenamed("measure", "column")
     results = wide_results(stats, ["run_name", "symbol", "column"], run_stamp_text(spark))

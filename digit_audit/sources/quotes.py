@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from digit_audit.functions.dates import utc_date
 from digit_audit.operators.copies import expand_copies
 from digit_audit.sources.listings import broadcast_if_small
+from digit_audit.sources.store import run_folder
 
 START_DATE = _dt.date(2000, 1, 1)
 
@@ -204,16 +205,15 @@ def ingest_status(landing: DataFrame, requests: DataFrame) -> DataFrame:
 def ingested_row_counts(landing: DataFrame, requests: DataFrame) -> DataFrame:
     """Kept rows per run and symbol, run totals (symbol NULL) and a grand total (both NULL).
 
-    One ``rollup`` over the kept rows gives all three levels from a single
+    The counts per run and symbol are stored, so that the totals need no second
     scan; runs that kept nothing get a zero total from the request list.
     """
-    kept = ingest_quotes(landing, requests)
-    rolled = kept.rollup("run_name", "symbol").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.grouping_id().alias("level")
-    ).cache()
-    per_symbol = rolled.where(F.col("level") == 0).select("run_name", "symbol", "n_rows")
+    folder = run_folder(landing.sparkSession, "ingested_row_counts")
+    counted = ingest_quotes(landing, requests).groupBy("run_name", "symbol").agg(F.count(F.lit(1)).alias("n_rows"))
+    counted.write.parquet(folder)
+    per_symbol = landing.sparkSession.read.schema(counted.schema).parquet(folder)
     runs = requests.select("run_name").distinct()
-    run_totals = rolled.where(F.col("level") == 1).select("run_name", "n_rows")
+    run_totals = per_symbol.groupBy("run_name").agg(F.sum("n_rows").alias("n_rows"))
     per_run = runs.join(run_totals, "run_name", "left").select(
         "run_name", F.lit(None).cast("string").alias("symbol"), F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")
     )

@@ -36,6 +36,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{storage_root(spark)}/digit_audit/{job}/{uuid.uuid4().hex}"
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whatever file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).exists(p)
+
+
 class VersionedTable:
     """A table kept as numbered snapshots ``v000001``, ``v000002``, ...
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,18 @@ def run_to_end(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame
         raise query.exception()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started here keep their state in RocksDB instead of executor memory."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def first_digit(value) -> object:
     """First significant digit of a positive value (15-significant-digit form)."""
     return F.substring(digit_string(value), 1, 1).cast("int")
@@ -46,10 +59,3 @@ def positive_price(col: str = "price"):
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one batch's rows to ``folder/batch=<id>``, replacing a retried attempt."""
     df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
-
-
-def folder_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)

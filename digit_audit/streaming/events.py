@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+from digit_audit.functions.dates import utc_hour
 from digit_audit.functions.digits import is_positive_finite
 from digit_audit.sources.store import run_folder
 from digit_audit.sources.tables import table_glob
@@ -30,7 +31,7 @@ def stream_event_histograms(spark: SparkSession, source: str, store: str, files_
     events = read_landed(spark, source, EVENTS_SCHEMA, files_per_batch)
     kept = events.where(F.col("ts").isNotNull() & is_positive_finite(F.col("value"))).select(
         "event_type",
-        F.window(F.col("ts").cast("timestamp"), "1 hour").start.alias("window_start"),
+        utc_hour("ts").alias("window_start"),
         first_digit(F.col("value")).alias("bin"),
     )
 

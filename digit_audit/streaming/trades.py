@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from digit_audit.operators.fit import mad_from_counts
-from digit_audit.sources.store import VersionedTable, run_folder
+from digit_audit.sources.store import folder_exists, run_folder
 from digit_audit.sources.tables import TRADE_PRINTS_SCHEMA, table_glob
-from digit_audit.streaming.common import first_digit, folder_exists, positive_price, read_landed, run_to_end, write_batch
+from digit_audit.streaming.common import first_digit, positive_price, read_landed, run_to_end, state_on_disk, write_batch
 
 # Reports arrive at most five days after execution; one more day of slack.
 DAILY_LATENESS = "6 days"
+WINDOW_SCHEMA = "symbol string, window_start timestamp, window_end timestamp, n long, " + ", ".join(
+    f"c{b} long" for b in range(1, 10)
+)
 
 
 def stream_trade_digit_counts(spark: SparkSession, source: str, store: str, files_per_batch: int | None = None) -> None:
@@ -19,7 +22,8 @@ def stream_trade_digit_counts(spark: SparkSession, source: str, store: str, file
 
     Replays are removed by ``dropDuplicates`` on ``trade_id``, whose state
     (one key per trade, spread by hash over all tasks) survives restarts in
-    the checkpoint.  Each batch's counts go to their own folder.
+    the checkpoint.  It is kept on disk, as it grows with every trade.  Each
+    batch's counts go to their own folder.
     """
     prints = read_landed(spark, source, TRADE_PRINTS_SCHEMA, files_per_batch)
     distinct = prints.dropDuplicates(["trade_id"]).where(positive_price())
@@ -28,7 +32,8 @@ def stream_trade_digit_counts(spark: SparkSession, source: str, store: str, file
         counts = batch.groupBy("symbol", first_digit(F.col("price")).alias("bin")).agg(F.count(F.lit(1)).alias("observed"))
         write_batch(counts, f"{store}/counts", batch_id)
 
-    run_to_end(distinct, f"{store}/_checkpoint", on_batch)
+    with state_on_disk(spark):
+        run_to_end(distinct, f"{store}/_checkpoint", on_batch)
 
 
 def stored_trade_digit_counts(spark: SparkSession, store: str) -> DataFrame:
@@ -75,8 +80,8 @@ def stream_daily_price_mad(spark: SparkSession, source: str, store: str, files_p
 
     The watermark trails the latest execution time by more than the longest
     reporting delay, so no report is dropped while state for old days is
-    released.  Changed window rows (update mode) replace their earlier
-    version in a versioned table, an idempotent merge.
+    released.  Each batch adds the windows it changed; readers take the newest
+    version of a window, so a batch that is written again changes nothing.
     """
     prints = read_landed(spark, source, TRADE_PRINTS_SCHEMA, files_per_batch)
     distinct = (
@@ -85,23 +90,19 @@ def stream_daily_price_mad(spark: SparkSession, source: str, store: str, files_p
         .where(positive_price())
     )
     counts = _window_rows(_window_counts(distinct, "1 day"))
-    table = VersionedTable(spark, f"{store}/windows")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        current = table.read()
-        if current is None:
-            merged = batch
-        else:
-            merged = current.join(batch.select("symbol", "window_start"), ["symbol", "window_start"], "left_anti").unionByName(batch)
-        table.write(merged)
+        write_batch(batch, f"{store}/windows", batch_id)
 
     run_to_end(counts, f"{store}/_checkpoint", on_batch, output_mode="update")
 
 
 def stored_window_mads(spark: SparkSession, store: str) -> DataFrame:
-    table = VersionedTable(spark, f"{store}/windows")
-    rows = table.read()
-    return rows.select("symbol", "window_start", "window_end", "n", mad_from_counts().alias("mad_1"))
+    """The newest version of every window: ``symbol, window_start, window_end, n, mad_1``."""
+    versions = spark.read.schema(f"{WINDOW_SCHEMA}, batch long").parquet(f"{store}/windows")
+    counts = F.struct("n", *[f"c{b}" for b in range(1, 10)])
+    newest = versions.groupBy("symbol", "window_start", "window_end").agg(F.max_by(counts, "batch").alias("newest"))
+    return newest.select("symbol", "window_start", "window_end", "newest.*").select("symbol", "window_start", "window_end", "n", mad_from_counts().alias("mad_1"))
 
 
 def streaming_daily_price_mad(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,8 +138,7 @@ def streaming_watermarked_window_benford(spark: SparkSession, data_dir: str) ->
     """Each symbol's hourly first-digit MAD, emitted once its window has closed."""
     store = run_folder(spark, "streaming_watermarked_window_benford")
     stream_hourly_closed_windows(spark, table_glob(data_dir, "trade_prints"), store)
-    schema = "symbol string, window_start timestamp, window_end timestamp, n long, " + ", ".join(f"c{b} long" for b in range(1, 10))
     if not folder_exists(spark, f"{store}/closed"):
         return spark.createDataFrame([], "symbol string, window_start timestamp, window_end timestamp, n long, mad_1 double")
-    rows = spark.read.schema(schema).parquet(f"{store}/closed")
+    rows = spark.read.schema(WINDOW_SCHEMA).parquet(f"{store}/closed")
     return rows.select("symbol", "window_start", "window_end", "n", mad_from_counts().alias("mad_1"))

@@ -64,9 +64,11 @@ def test_bootstrap_interval_is_repeatable_and_brackets(spark):
     )
     series = measure_values(values, ["symbol"], {"close": "v"})
     counts = first_digit_counts(series, ["symbol", "measure"])
-    a = estimates.bootstrap_first_digit_mad(counts, ["symbol", "measure"], rounds=300, rounds_per_task=70).first()
-    b = estimates.bootstrap_first_digit_mad(counts, ["symbol", "measure"], rounds=300, rounds_per_task=70).first()
+    a = estimates.bootstrap_first_digit_mad(counts, ["symbol", "measure"], rounds=300).first()
+    b = estimates.bootstrap_first_digit_mad(counts, ["symbol", "measure"], rounds=300).first()
     assert a == b
     assert a["rounds"] == 300
-    assert a["mad_lo"] <= a["mad_1"] <= a["mad_hi"] or a["mad_lo"] <= a["mad_hi"]
+    assert 0 < a["mad_lo"] < a["mad_hi"]
+    # Resampling adds noise of its own, so the observed MAD lies towards the lower end.
+    assert a["mad_lo"] - 0.003 <= a["mad_1"] <= a["mad_hi"]
     assert a["mad_hi"] - a["mad_lo"] < 0.05

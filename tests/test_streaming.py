@@ -123,7 +123,7 @@ def test_incremental_histograms_resume(spark, sf, tmp_path):
 
 
 def _closed_windows(spark, store):
-    from digit_audit.streaming.common import folder_exists
+    from digit_audit.sources.store import folder_exists
 
     if not folder_exists(spark, f"{store}/closed"):
         return {}
