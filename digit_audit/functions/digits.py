@@ -35,6 +35,20 @@ def double_digit_string(value: Column) -> Column:
     return F.transform(F.array(F.format_string("%.14e", value)), digits)[0]
 
 
+def last_decimal_digit(value: Column) -> Column:
+    """``place, digit`` of the last non-zero digit of a positive double, from its 15-significant-digit form.
+
+    The place is a power of ten: 12.5 gives -1 and '5', 0.07 gives -2 and '7', 300 gives 2 and '3'.
+    """
+
+    def last(sci: Column) -> Column:
+        mantissa = F.rtrim(F.concat(F.substring(sci, 1, 1), F.substring(sci, 3, 14)), F.lit("0"))
+        place = F.substring(sci, 18, 5).cast("int") - F.length(mantissa) + 1
+        return F.struct(place.alias("place"), F.right(mantissa, F.lit(1)).alias("digit"))
+
+    return F.transform(F.array(F.format_string("%.14e", value)), last)[0]
+
+
 def plain_digit_string(value: Column) -> Column:
     """Digit string of a positive integer or decimal, from its exact text."""
     text = value.cast("string")

@@ -16,6 +16,7 @@ from digit_audit.functions.digits import digit_string, true_radix_leading
 from digit_audit.functions.formatting import chart_subtitle, fixed_text, p_value_text, percent_text, run_stamp
 from digit_audit.functions.grading import dimension_sentence, first_digit_level
 from digit_audit.functions.laws import expected_share
+from digit_audit.operators.discoveries import with_adjusted_p_values
 from digit_audit.operators.fit import first_digit_mad, test_statistics, with_statistics
 from digit_audit.operators.histogram import dense_histograms
 from digit_audit.operators.series import measure_values
@@ -275,3 +276,17 @@ def worst_first_digit_series(spark: SparkSession, data_dir: str, k: int = 20) ->
     top = mad.orderBy(F.col("mad_1").desc(), F.col("label").asc()).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("mad_1").desc(), F.col("label").asc())))
     return ranked.select(F.col("rank").cast("int").alias("rank"), "label", "n", "mad_1")
+
+
+def false_discovery_screen(spark: SparkSession, data_dir: str, rate: float = 0.05) -> DataFrame:
+    """Which digit tests still deviate when all series' tests are judged together.
+
+    With thousands of tests some fail by chance.  Of the tests marked significant
+    at most the share ``rate`` is expected to be such chance findings.
+    """
+    p = F.when(F.col("p_value") < 1e-300, 0.0).otherwise(F.col("p_value")).alias("p_value")
+    tests = quote_summary_stats(spark, data_dir).where(F.col("p_value").isNotNull()).select("label", "dimension", p)
+    folder = run_folder(spark, "false_discovery_screen")
+    tests.write.parquet(folder)
+    adjusted = with_adjusted_p_values(spark.read.schema(tests.schema).parquet(folder))
+    return adjusted.select("label", "dimension", "p_value", "p_adjusted", (F.col("p_adjusted") <= rate).alias("significant"))

@@ -13,11 +13,22 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from digit_audit.functions.grading import ACCEPTABLE, CLOSE, NONCONFORMITY, SEVERE
 from digit_audit.operators.series import measure_values
 from digit_audit.operators.verdicts import series_verdicts, wide_results
-from digit_audit.plans.audit import run_audit
-from digit_audit.plans.quote_audits import run_stamp_text
-from digit_audit.sources.quotes import QUOTE_COLUMNS, ingest_quotes, ingest_status as _ingest_status, ingested_row_counts
+from digit_audit.plans.audit import run_audit, with_label
+from digit_audit.plans.quote_audits import preview_results, read_results, run_stamp_text, store_results
+from digit_audit.plans.summary_grading import CSV_TEXT
+from digit_audit.sources.listings import broadcast_if_small
+from digit_audit.sources.quotes import (
+    QUOTE_COLUMNS,
+    ingest_quotes,
+    ingest_status as _ingest_status,
+    ingested_row_counts,
+    normalize_symbol,
+    requested_symbols,
+    valid_close,
+)
 from digit_audit.sources.store import run_folder
 from digit_audit.sources.tables import read_table
 
@@ -29,23 +40,25 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def quote_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store each run's raw quote set (replacing the run's earlier one) and return it.
+    """Store the raw quote sets of all runs in ``folder`` (a fresh one by default) and return them.
 
-    The stored set is partitioned by ``run_name``; with dynamic partition
-    overwrite a run replaces only its own partition in ``folder`` (a fresh one by default).
+    The stored set is partitioned by ``run_name`` and replaced whole, so that a run
+    which keeps nothing any more leaves nothing behind.
     """
     landing, requests = _inputs(spark, data_dir)
     folder = folder or run_folder(spark, "quote_ingest")
     rows = ingest_quotes(landing, requests)
-    store_raw_quotes(rows, f"{folder}/raw_quotes")
+    store_raw_quotes(rows, f"{folder}/raw_quotes", whole=True)
     # With a declared schema a run named like a number stays text, and an empty set can be read.
     stored = spark.read.schema(rows.schema).parquet(f"{folder}/raw_quotes")
     stored.groupBy("run_name", "symbol").count().write.mode("overwrite").parquet(f"{folder}/row_counts")
     return stored.select("run_name", *QUOTE_COLUMNS)
 
 
-def store_raw_quotes(rows: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None) -> int:
-    """Replace each run's stored raw quotes (other runs' partitions stay); returns rows written.
+def store_raw_quotes(rows: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None, whole: bool = False) -> int:
+    """Replace each run's stored raw quotes; returns rows written.
+
+    The partitions of other runs stay, unless the ``whole`` set is to be replaced.
 
     Any Spark data source can be the store (``fmt`` and ``options`` pass
     through, e.g. JSON, Parquet or a document-store connector).  Write errors
@@ -58,7 +71,7 @@ def store_raw_quotes(rows: DataFrame, path: str, fmt: str = "parquet", options:
         .write.format(fmt)
         .options(**(options or {}))
         .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy("run_name")
         .save(path)
     )
@@ -129,3 +142,52 @@ def run_results_union(spark: SparkSession, data_dir: str, folder: str | None = N
     results = wide_results(stats, ["run_name", "symbol", "column"], run_stamp_text(spark))
     results.write.mode("append").parquet(f"{folder}/results_history")
     return spark.read.parquet(f"{folder}/results_history")
+
+
+def _bad_closes(landing: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per run, the landed rows that its requests cover but whose close is unusable."""
+    rows = landing.where(~valid_close(F.col("close"))).select(normalize_symbol(F.col("symbol")).alias("symbol"), "date")
+    wanted = broadcast_if_small(requested_symbols(requests))
+    covered = rows.join(wanted, "symbol").where(F.col("date") >= F.col("start_date"))
+    return covered.groupBy("run_name").agg(F.count(F.lit(1)).alias("n_bad_close"))
+
+
+GRADE_COUNTS = {"n_close": CLOSE, "n_acceptable": ACCEPTABLE, "n_nonconforming": NONCONFORMITY, "n_severe": SEVERE}
+
+
+def audit_run_summary(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Carry out every requested audit from landed quotes to stored verdicts; one line per run.
+
+    Replaces, in ``folder`` (a fresh one by default), the raw quotes, the wide results as
+    JSON and the verdicts as CSV with a header.  All result rows carry one run time.  A
+    failed write stops the job with Spark's error.
+    """
+    folder = folder or run_folder(spark, "audit_run_summary")
+    landing, requests = _inputs(spark, data_dir)
+    raw = quote_ingest(spark, data_dir, folder)
+    keys = ["run_name", "symbol", "column"]
+    values = measure_values(raw, ["run_name", "symbol"], {"close": "close", "volume": "volume"})
+    stats = run_audit(values.withColumnRenamed("measure", "column"), keys).stats
+    stats.write.mode("overwrite").parquet(f"{folder}/statistics")
+    stats = spark.read.schema(stats.schema).parquet(f"{folder}/statistics")
+
+    store_results(wide_results(stats, keys, run_stamp_text(spark)), f"{folder}/results")
+    for row in preview_results(read_results(spark, f"{folder}/results")).collect():
+        log.info("stored result: %s", row)
+
+    verdicts = with_label(series_verdicts(stats, keys), measure="column").select("run_name", "label", "final_grade")
+    verdicts.write.mode("overwrite").options(**CSV_TEXT).csv(f"{folder}/verdicts_csv")
+    stored = spark.read.options(**CSV_TEXT, multiLine=True).schema(verdicts.schema).csv(f"{folder}/verdicts_csv")
+
+    grade = F.col("final_grade")
+    graded = stored.groupBy("run_name").agg(
+        F.count(F.lit(1)).alias("n_series"),
+        *[F.count_if(grade == text).alias(name) for name, text in GRADE_COUNTS.items()],
+        F.count_if(grade.isNull()).alias("n_undetermined"),
+    )
+    loaded = _ingest_status(landing, requests).groupBy("run_name").agg(
+        F.count(F.lit(1)).alias("n_symbols"), F.count_if(F.col("status") == "missing").alias("n_missing"), F.sum("n_rows").alias("n_rows")
+    )
+    lines = loaded.join(_bad_closes(landing, requests), "run_name", "left").join(graded, "run_name", "left")
+    counts = ["n_symbols", "n_missing", "n_rows", "n_bad_close", "n_series", *GRADE_COUNTS, "n_undetermined"]
+    return lines.select("run_name", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])

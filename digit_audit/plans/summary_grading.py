@@ -9,7 +9,7 @@ from digit_audit.functions.dimensions import CODES
 from digit_audit.functions.grading import dimension_title, final_verdict, legacy_text_grade, recode_dimension
 from digit_audit.sources.store import run_folder
 from digit_audit.sources.summary import grade_matrix as _grade_matrix
-from digit_audit.sources.summary import graded_summary, validate_summary
+from digit_audit.sources.summary import graded_summary, parse_mad, validate_summary
 from digit_audit.sources.tables import read_table
 
 
@@ -65,27 +65,18 @@ CSV_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 
 
 def summary_verdicts(summary: DataFrame) -> DataFrame:
-    """``label, final_grade`` from a summary with text columns label, dimension, mad."""
+    """``label, final_grade`` from a summary with label, dimension, mad."""
     matrix = _grade_matrix(graded_summary(summary))
     return matrix.select("label", final_verdict({c: F.col(c) for c in CODES}).alias("final_grade"))
 
 
-def read_summary_csv(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
-    """The summary CSV with a header as ``label, dimension, mad`` (text, text, text).
+def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The summary CSV with a header as ``label, dimension`` (text) and ``mad`` (double).
 
-    Extra columns are ignored.  With ``infer_schema`` Spark infers column
-    types first (an extra pass over the file); the MAD is parsed later either way.
+    Extra columns are ignored; a MAD that is not a number becomes NULL.
     """
-    reader = spark.read.options(**CSV_TEXT, multiLine=True)
-    if infer_schema:
-        raw = reader.option("inferSchema", True).csv(path)
-    else:
-        raw = reader.csv(path)
-    return raw.select(
-        F.col("label").cast("string").alias("label"),
-        F.col("dimension").cast("string").alias("dimension"),
-        F.col("mad").cast("string").alias("mad"),
-    )
+    raw = spark.read.options(**CSV_TEXT, multiLine=True).csv(path)
+    return raw.select("label", "dimension", parse_mad(F.col("mad")).alias("mad"))
 
 
 def grade_summary(
@@ -95,7 +86,7 @@ def grade_summary(
     input_name: str = "mad_summary",
     result_name: str = "mad_verdicts",
 ) -> DataFrame:
-    """Grade a summary (text columns label, dimension, mad) into a verdict CSV.
+    """Grade a summary (label, dimension, mad) into a verdict CSV.
 
     The verdict directory is replaced and written with a header; the input
     and the result are registered as temporary views, replacing earlier ones.
@@ -111,10 +102,3 @@ def grade_summary(
 def grade_summary_csv(spark: SparkSession, csv_in: str, csv_out: str) -> DataFrame:
     """Summary CSV (with header) in, verdict CSV out."""
     return grade_summary(spark, read_summary_csv(spark, csv_in), csv_out)
-
-
-def mad_summary_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One verdict per summary label, written as a CSV with header."""
-    folder = run_folder(spark, "mad_summary_verdicts")
-    summary = read_table(spark, data_dir, "mad_summary").select("label", "dimension", "mad")
-    return grade_summary(spark, summary, f"{folder}/verdicts_csv")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,3 +113,42 @@ def quote_results(quotes: DataFrame, run_time: str | None = None) -> DataFrame:
 def orders_stand_in_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quote analysis on stand-in quotes built from orders."""
     return quote_results(stand_in_quotes(read_table(spark, data_dir, "orders")))
+
+
+# Numeric measures of the business tables.
+SCREENED_MEASURES = {
+    "trade_prints": ("price", "size"),
+    "quote_landing": ("open", "high", "low", "close", "adjusted", "volume"),
+    "lineitem": ("l_quantity", "l_extendedprice", "l_discount", "l_tax"),
+    "orders": ("o_totalprice",),
+    "customer": ("c_acctbal",),
+    "supplier": ("s_acctbal",),
+    "part": ("p_size", "p_retailprice"),
+    "events": ("value",),
+    "documents": ("n_chars",),
+}
+
+
+def screen_measures(tables: Mapping[str, DataFrame], measures: Mapping[str, Sequence[str]]) -> DataFrame:
+    """One verdict per table and column, each column being one series over all rows of its table.
+
+    Every table is scanned once and the values of all are counted together.
+    Columns without a usable value are listed with ``n`` 0.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    values = [
+        measure_values(tables[name].select(F.lit(name).alias("table_name"), *columns), ["table_name"], {c: c for c in columns})
+        for name, columns in measures.items()
+    ]
+    audit = run_audit(reduce(DataFrame.unionByName, values), ["table_name", "measure"])
+    verdicts = series_verdicts(audit.stats, audit.keys).withColumnRenamed("measure", "column_name")
+    names = [(name, column) for name, columns in measures.items() for column in columns]
+    listed = spark.createDataFrame(names, "table_name string, column_name string")
+    return listed.join(verdicts, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mad_1", "final_grade"
+    )
+
+
+def table_measure_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A digit-law verdict for every numeric measure of the business tables."""
+    return screen_measures({t: read_table(spark, data_dir, t) for t in SCREENED_MEASURES}, SCREENED_MEASURES)

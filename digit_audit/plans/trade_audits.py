@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from digit_audit.functions.dates import utc_date
-from digit_audit.functions.digits import digit_fields, digit_string, hex_leading_label, is_positive_finite, octal_leading_label
+from digit_audit.functions.digits import (
+    digit_fields,
+    digit_string,
+    hex_leading_label,
+    is_positive_finite,
+    last_decimal_digit,
+    octal_leading_label,
+)
 from digit_audit.functions.dimensions import CODES
 from digit_audit.functions.grading import first_digit_level
 from digit_audit.operators.fit import first_digit_mad
@@ -183,3 +190,27 @@ def condition_price_conformity(spark: SparkSession, data_dir: str) -> DataFrame:
     values = measure_values(per_code, ["condition"], {"price": "price"})
     mad = first_digit_mad(values, ["condition"])
     return mad.select("condition", "n", "mad_1", first_digit_level(F.col("mad_1")).alias("level"))
+
+
+def venue_price_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often trade prices end in .00 or .50, per reporting venue and UTC month.
+
+    Traders favour round prices; a venue where far more than two in a hundred prices
+    are round rounds its feed.  Prices with fractions of a cent are counted in ``n`` only.
+    """
+    prints = read_table(spark, data_dir, "trade_prints").where(F.col("venue_code").isNotNull())
+    last = last_decimal_digit(F.col("price"))
+    ends = (
+        distinct_trade_values(prints, ("venue_code",), ("trade_ts", "price"))
+        .where(is_positive_finite(F.col("price")))
+        .select("venue_code", F.trunc(utc_date("trade_ts"), "month").alias("month"), last.alias("last"))
+    )
+    place = F.col("last.place")
+    counts = ends.groupBy("venue_code", "month").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(place >= -2).alias("n_cents"),
+        F.count_if(place >= 0).alias("n_00"),
+        F.count_if((place == -1) & (F.col("last.digit") == "5")).alias("n_50"),
+    )
+    share = F.try_divide((F.col("n_00") + F.col("n_50")).cast("double"), F.col("n_cents").cast("double"))
+    return counts.select("*", share.alias("share"), F.lit(0.02).alias("expected_share"))

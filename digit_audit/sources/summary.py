@@ -24,8 +24,8 @@ from digit_audit.functions.dimensions import NORMAL_CODES, SECONDARY_CODES
 
 
 def parse_mad(text: Column) -> Column:
-    """MAD text as a double: trimmed, plain decimal or scientific notation; else NULL."""
-    t = F.trim(text)
+    """A MAD as a double: trimmed text in plain decimal or scientific notation, or a number; else NULL."""
+    t = F.trim(text.cast("string"))
     numeric = t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
     return F.when(numeric, t.try_cast("double"))
 
