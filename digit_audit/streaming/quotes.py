@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from digit_audit.functions.dimensions import CODES
 from digit_audit.operators.histogram import dense_histograms, digit_counts
 from digit_audit.operators.fit import test_statistics
 from digit_audit.operators.series import measure_values
 from digit_audit.operators.verdicts import series_verdicts
 from digit_audit.plans.audit import with_label
 from digit_audit.plans.quote_maintenance import QuoteStore
+from digit_audit.sources.listings import broadcast_if_small
 from digit_audit.sources.quotes import BAR_VALUES, LANDING_COLUMNS, START_DATE, current_bars, valid_close
-from digit_audit.sources.store import VersionedTable, run_folder
+from digit_audit.sources.store import folder_exists, run_folder
 from digit_audit.sources.tables import QUOTE_LANDING_SCHEMA, table_glob
-from digit_audit.streaming.common import read_landed, run_to_end
+from digit_audit.streaming.common import read_landed, run_to_end, write_batch
 
 SERIES_KEYS = ["symbol", "measure"]
+COUNT_SCHEMA = "symbol string, measure string, dimension string, bin int, observed long, batch long"
+VERDICT_SCHEMA = f"label string, n long, {', '.join(f'{c} string' for c in CODES)}, final_grade string, batch long"
 
 
 def stream_quote_upsert(spark: SparkSession, source: str, store: str, files_per_batch: int | None = None) -> QuoteStore:
@@ -48,70 +52,76 @@ def _bar_cells(bars: DataFrame, sign: int) -> DataFrame:
     return digit_counts(values, SERIES_KEYS).withColumn("observed", F.col("observed") * sign)
 
 
-def stream_series_verdicts(spark: SparkSession, source: str, store: str, files_per_batch: int | None = None) -> None:
-    """Keep digit counts and verdicts of current series as landed rows stream in.
+def count_changes(batch: DataFrame, quotes: QuoteStore) -> DataFrame:
+    """How the digit counts of current bars change when ``batch`` is merged into ``quotes``.
 
-    Per batch: find the bars the batch inserts or replaces, subtract the
-    replaced versions' digits, add the new versions', then merge the bars.
-    The counts version records the batch id, so a replayed batch does not
-    apply its delta twice; the bar merge itself is idempotent.
+    New bars add their digits, and bars that they replace take theirs away.
+    """
+    incoming = current_bars(batch)
+    # Only the months this batch touches can hold bars it replaces (partition pruning).
+    months = [r[0] for r in incoming.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
+    pair = incoming.alias("n").join(quotes.current(months).alias("o"), ["symbol", "date"], "left")
+    order = ("ingested_at", "source_file", *BAR_VALUES)
+    newer = F.col("o.ingested_at").isNull() | (
+        F.struct(*[F.col(f"n.{c}") for c in order]) > F.struct(*[F.col(f"o.{c}") for c in order])
+    )
+    changed = pair.where(newer)
+    carried = [c for c in LANDING_COLUMNS if c not in ("symbol", "date")]
+    winners = changed.select("symbol", "date", *[F.col(f"n.{c}").alias(c) for c in carried])
+    losers = changed.where(F.col("o.ingested_at").isNotNull()).select(
+        "symbol", "date", *[F.col(f"o.{c}").alias(c) for c in carried]
+    )
+    cells = _bar_cells(winners, 1).unionByName(_bar_cells(losers, -1))
+    return _summed(cells)
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*SERIES_KEYS, "dimension", "bin").agg(F.sum("observed").alias("observed")).where(F.col("observed") != 0)
+
+
+def stream_series_verdicts(spark: SparkSession, source: str, store: str, files_per_batch: int | None = None) -> DataFrame:
+    """Keep the verdicts of current series up to date as landed rows stream in.
+
+    Each batch adds its changes of the digit counts, and new verdicts for the series
+    that it touched; nothing stored before is written again.  The changes are stored
+    before the bars are merged, so a batch repeated after a stop counts once.
     """
     quotes = QuoteStore(spark, f"{store}/current")
-    counts = VersionedTable(spark, f"{store}/counts")
-    verdicts = VersionedTable(spark, f"{store}/verdicts")
     landed = read_landed(spark, source, QUOTE_LANDING_SCHEMA, files_per_batch)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        applied = counts.current_version()
-        last_batch = -1
-        if applied is not None:
-            last_batch = spark.read.parquet(f"{counts.version_path(applied)}/batch").first()["batch_id"]
-        if batch_id > last_batch:
-            incoming = current_bars(batch)
-            # Only the months this batch touches can hold bars it replaces (partition pruning).
-            months = [r[0] for r in incoming.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
-            pair = incoming.alias("n").join(quotes.current(months).alias("o"), ["symbol", "date"], "left")
-            order = ("ingested_at", "source_file", *BAR_VALUES)
-            newer = F.col("o.ingested_at").isNull() | (
-                F.struct(*[F.col(f"n.{c}") for c in order]) > F.struct(*[F.col(f"o.{c}") for c in order])
-            )
-            changed = pair.where(newer)
-            carried = [c for c in LANDING_COLUMNS if c not in ("symbol", "date")]
-            winners = changed.select("symbol", "date", *[F.col(f"n.{c}").alias(c) for c in carried])
-            losers = changed.where(F.col("o.ingested_at").isNotNull()).select(
-                "symbol", "date", *[F.col(f"o.{c}").alias(c) for c in carried]
-            )
-            delta = _bar_cells(winners, 1).unionByName(_bar_cells(losers, -1))
-            if applied is not None:
-                delta = delta.unionByName(spark.read.parquet(f"{counts.version_path(applied)}/counts"))
-            summed = delta.groupBy(*SERIES_KEYS, "dimension", "bin").agg(F.sum("observed").alias("observed")).where(F.col("observed") != 0)
-            target = counts.version_path((applied or 0) + 1)
-            summed.write.mode("overwrite").parquet(f"{target}/counts")
-            spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{target}/batch")
-            _commit(spark, target)
+        batch = batch.persist()
+        if not folder_exists(spark, f"{store}/counts/batch={batch_id}/_SUCCESS"):
+            write_batch(count_changes(batch, quotes), f"{store}/counts", batch_id)
         quotes.merge(batch)
-        latest = spark.read.parquet(f"{counts.version_path(counts.current_version())}/counts")
-        verdicts.write(series_table(latest))
+        batch.unpersist()
+        counts = spark.read.schema(COUNT_SCHEMA).parquet(f"{store}/counts")
+        touched = broadcast_if_small(counts.where(F.col("batch") == batch_id).select(*SERIES_KEYS).distinct())
+        latest = series_table(_summed(counts.join(touched, SERIES_KEYS, "left_semi")))
+        # A series that lost all its values gets a line without a count.
+        labels = touched.select(F.concat_ws(" ", *SERIES_KEYS).alias("label"))
+        write_batch(labels.join(latest, "label", "left"), f"{store}/verdicts", batch_id)
 
     run_to_end(landed, f"{store}/_checkpoint", on_batch)
+    return latest_series_verdicts(spark, store)
 
 
-def _commit(spark: SparkSession, target: str) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(f"{target}/_SUCCESS")
-    p.getFileSystem(conf).create(p, True).close()
+def latest_series_verdicts(spark: SparkSession, store: str) -> DataFrame:
+    """The newest verdict of every series in a store that ``stream_series_verdicts`` keeps."""
+    rows = spark.read.schema(VERDICT_SCHEMA).parquet(f"{store}/verdicts")
+    columns = [c for c in rows.columns if c not in ("label", "batch")]
+    newest = rows.groupBy("label").agg(F.max_by(F.struct(*columns), "batch").alias("newest"))
+    return newest.select("label", "newest.*").where(F.col("n").isNotNull())
 
 
 def series_table(counts: DataFrame) -> DataFrame:
     """Verdict table ``label, n, d1..hex1, final_grade`` from sparse digit counts."""
     stats = test_statistics(dense_histograms(counts, SERIES_KEYS), SERIES_KEYS)
     verdicts = with_label(series_verdicts(stats, SERIES_KEYS))
-    return verdicts.select("label", "n", "d1", "d12", "d123", "d2", "d3", "oct1", "hex1", "final_grade")
+    return verdicts.select("label", "n", *CODES, "final_grade")
 
 
 def streaming_series_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current series verdicts kept up to date while landed quotes stream in."""
     store = run_folder(spark, "streaming_series_verdicts")
-    stream_series_verdicts(spark, table_glob(data_dir, "quote_landing"), store)
-    return VersionedTable(spark, f"{store}/verdicts").read()
+    return stream_series_verdicts(spark, table_glob(data_dir, "quote_landing"), store)

@@ -1,5 +1,6 @@
 """Streaming jobs: any batching and a stop/restart give the batch result."""
 
+import datetime as dt
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -81,15 +82,34 @@ def test_quote_upsert_and_verdicts_stream(spark, sf, tmp_path):
     paths = land_in_order(table, "ingested_at", 6, tmp_path / "landed")
     store = str(tmp_path / "store")
     _run_in_two_steps(paths, tmp_path, lambda src: sq.stream_series_verdicts(spark, src, store, files_per_batch=1))
-    from digit_audit.sources.store import VersionedTable
-
-    got = _sorted(VersionedTable(spark, f"{store}/verdicts").read())
+    got = _sorted(sq.latest_series_verdicts(spark, store))
     want = _sorted(quote_maintenance.current_quote_verdicts(spark, sf))
     assert got == want
     bars = _sorted(sq.QuoteStore(spark, f"{store}/current").current())
     assert bars == _sorted(current_bars(read_table(spark, sf, "quote_landing")))
 
 
+def test_verdict_stream_stopped_within_a_batch(spark, tmp_path, monkeypatch):
+    # Made-up bars; the second delivery takes the close of Z away again.
+    schema = "symbol string, date date, open double, high double, low double, close double, adjusted double, volume double, source_file string, ingested_at timestamp"
+    day, bars = dt.date(2020, 1, 2), [("Z", 5.0, 1), ("Y", 12.5, 1), ("Z", None, 2)]
+    rows = [(s, day, 1.0, 1.0, 1.0, close, 1.0, 123.0, f"f{n}", dt.datetime(2020, 1, n + 2)) for s, close, n in bars]
+    landed, store = str(tmp_path / "landed"), str(tmp_path / "store")
+    merge = sq.QuoteStore.merge
+
+    def stop(self, batch):
+        raise RuntimeError("stopped on purpose")
+
+    for part, want in ((rows[:2], {"Y close", "Y volume", "Z close", "Z volume"}), (rows[2:], {"Y close", "Y volume"})):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(landed)
+        monkeypatch.setattr(sq.QuoteStore, "merge", stop)
+        with pytest.raises(Exception, match="stopped on purpose"):
+            sq.stream_series_verdicts(spark, landed, store)
+        monkeypatch.setattr(sq.QuoteStore, "merge", merge)
+        got = sq.stream_series_verdicts(spark, landed, store).collect()
+        assert {r["label"] for r in got} == want and {r["n"] for r in got} == {1}
+
+
 def test_event_histograms_stream(spark, sf, tmp_path):
     table = pq.read_table(Path(sf) / "events.parquet")
     paths = land_in_order(table, "event_id", 4, tmp_path / "landed")
