@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from digit_audit.llm.page_blocks import blocks
 from digit_audit.llm.shared import stored, text_or_empty
@@ -24,7 +25,7 @@ from digit_audit.sources.listings import broadcast_if_small
 
 # Words that pages must share one after the other; a power of two.
 REPEATED_WORDS = 8
-# Hosts with more pages are compared in parts of about this many.
+# Hosts with more pages are compared in parts of about this many, and then across parts.
 PAGES_PER_PART = 2000
 
 
@@ -42,42 +43,85 @@ def suffix_ranks(words: np.ndarray, length: int) -> np.ndarray:
     return ranks
 
 
-def repeated_words(streams: list[list[str]], length: int = REPEATED_WORDS) -> list[np.ndarray]:
-    """For each page's words, which of them lie in a run of ``length`` words that another page has.
+def lay_out(streams: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All pages' words one after the other as numbers, with a sign of its own after each page.
 
-    Pages with the same words throughout count as one page.
+    Also gives which places hold words, and the distinct words by number.
     """
-    if not any(streams):
-        return [np.zeros(0, dtype=bool) for _ in streams]
-    pages, _ = pd.factorize(pd.Series([" ".join(s) for s in streams]))
     sizes = np.array([len(s) for s in streams])
-    codes, _ = pd.factorize(np.array([w for s in streams for w in s], dtype=object))
-    # A sign of its own after each page keeps runs from crossing into the next one.
+    codes, distinct = pd.factorize(np.array([w for s in streams for w in s], dtype=object))
+    # The signs keep runs from crossing into the next page.
     ends = np.cumsum(sizes + 1) - 1
     words = np.empty(int(sizes.sum()) + len(streams), dtype=np.int64)
     is_word = np.ones(len(words), dtype=bool)
     is_word[ends] = False
     words[is_word] = codes
     words[ends] = len(codes) + np.arange(len(streams))
-    page = np.repeat(pages, sizes + 1)
+    return words, is_word, distinct
+
+
+def passages(streams: list[list[str]], length: int = REPEATED_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of ``length`` words within a page starts, and its hash, the same in every part of a host."""
+    words, is_word, distinct = lay_out(streams)
+    runs = len(words) - length + 1
+    if runs <= 0 or not len(distinct):
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    hashes = np.zeros(len(words), dtype=np.uint64)
+    hashes[is_word] = np.array([xxh64_intdigest(w) for w in distinct], dtype=np.uint64)[words[is_word]]
+    total, whole = np.zeros(runs, dtype=np.uint64), np.ones(runs, dtype=bool)
+    for k in range(length):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + runs]
+        whole &= is_word[k : k + runs]
+    starts = np.flatnonzero(whole)
+    return starts, total[starts]
+
+
+def page_numbers(streams: list[list[str]]) -> np.ndarray:
+    """A hash of each page's words; pages with the same words throughout count as one page."""
+    return np.array([xxh64_intdigest(" ".join(s)) for s in streams], dtype=np.uint64).view(np.int64)
+
+
+def repeated_words(
+    streams: list[list[str]], length: int = REPEATED_WORDS, known: np.ndarray | None = None
+) -> list[np.ndarray]:
+    """For each page's words, which of them lie in a run of ``length`` words that another page has.
+
+    Pages with the same words throughout count as one page.  ``known`` has the hashes
+    of runs that pages elsewhere share.
+    """
+    if not any(streams):
+        return [np.zeros(0, dtype=bool) for _ in streams]
+    sizes = np.array([len(s) for s in streams])
+    words, is_word, _ = lay_out(streams)
+    page = np.repeat(page_numbers(streams), sizes + 1)
 
     ranks = suffix_ranks(words, length)
     order = np.lexsort((page, ranks))
     groups = np.flatnonzero(np.r_[True, np.diff(ranks[order]) != 0])
     lasts = np.r_[groups[1:], len(order)] - 1
     shared = (page[order[groups]] != page[order[lasts]])[np.cumsum(np.isin(np.arange(len(order)), groups)) - 1]
-    starts = np.zeros(len(words) + 1, dtype=np.int64)
     first = order[shared]
+    if known is not None and len(known):
+        places, hashes = passages(streams, length)
+        first = np.union1d(first, places[np.isin(hashes, known)])
+    starts = np.zeros(len(words) + 1, dtype=np.int64)
     starts[first] += 1
     np.subtract.at(starts, np.minimum(first + length, len(words)), 1)
     covered = np.cumsum(starts[:-1]) > 0
     return np.split(covered[is_word], np.cumsum(sizes)[:-1])
 
 
-def main_texts(pages: list[list[dict]]) -> list[str]:
-    """The main text of each page of a host, given as blocks; one block a line."""
-    outside = [[b for b in page if not b["in_article"]] for page in pages]
-    covered = repeated_words([[w for b in page for w in b["text"].split()] for page in outside])
+def words_outside(pages: list[list[dict]]) -> list[list[str]]:
+    """The words of each page that lie outside its article element."""
+    return [[w for b in page if not b["in_article"] for w in b["text"].split()] for page in pages]
+
+
+def main_texts(pages: list[list[dict]], known: np.ndarray | None = None) -> list[str]:
+    """The main text of each page of a host, given as blocks; one block a line.
+
+    ``known`` has the hashes of passages that these pages share with others of the host.
+    """
+    covered = repeated_words(words_outside(pages), known=known)
     out = []
     for page, marks in zip(pages, covered):
         kept, at = [], 0
@@ -101,12 +145,20 @@ def extract_main_text(
     themselves.  A missing page or one without main text gives an empty text.
     Repeated rows are each returned; other columns are ignored.
     """
-    host = url_host(F.col(url_col)).alias("host")
-    crowded = (
-        pages.groupBy(host).count().where(F.col("count") > PAGES_PER_PART)
-        .select("host", F.ceil(F.col("count") / PAGES_PER_PART).alias("parts"))
+    host = url_host(F.col(url_col))
+    crowded = broadcast_if_small(
+        stored(
+            pages.groupBy(host.alias("host")).count().where(F.col("count") > PAGES_PER_PART)
+            .select("host", F.ceil(F.col("count") / PAGES_PER_PART).alias("parts"))
+        )
+    )
+    rows = (
+        pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), text_or_empty(html_col).alias("html"), host.alias("host"))
+        .join(crowded, "host", "left")
+        .withColumn("part", F.coalesce(F.pmod(F.xxhash64("id", "url"), F.col("parts")), F.lit(0)))
     )
     id_type = pages.schema[id_col].dataType.simpleString()
+    block = "array<struct<text:string,in_article:boolean,is_aside:boolean>>"
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -114,19 +166,48 @@ def extract_main_text(
                 part = batch.iloc[i : i + 500]
                 yield part.drop(columns="html").assign(blocks=[[b._asdict() for b in blocks(h)] for h in part["html"]])
 
-    def clean(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"id": group["id"], "url": group["url"], "text": main_texts(group["blocks"].tolist())})
+    def clean(group: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
+        known = shared["passage"].to_numpy(dtype=np.int64).view(np.uint64)
+        return pd.DataFrame({"id": group["id"], "url": group["url"], "text": main_texts(group["blocks"].tolist(), known)})
 
-    block = "array<struct<text:string,in_article:boolean,is_aside:boolean>>"
-    parsed = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), text_or_empty(html_col).alias("html")).mapInPandas(
-        parse, f"id {id_type}, url string, blocks {block}"
+    parsed = rows.select("id", "url", "html", "host", "part").mapInPandas(
+        parse, f"id {id_type}, url string, host string, part long, blocks {block}"
     )
-    parts = F.coalesce(F.pmod(F.xxhash64("id", "url"), F.col("parts")), F.lit(0))
+    shared = stored(passages_across_parts(rows.where("parts IS NOT NULL").select("host", "part", "html")))
     return (
-        parsed.withColumn("host", url_host(F.col("url")))
-        .join(broadcast_if_small(stored(crowded)), "host", "left")
-        .withColumn("part", parts)
-        .groupBy("host", "part")
+        parsed.groupBy("host", "part")
+        .cogroup(shared.groupBy("host", "part"))
         .applyInPandas(clean, f"id {id_type}, url string, text string")
         .select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.length("text").cast("long").alias("n_chars"))
     )
+
+
+def passages_across_parts(pages: DataFrame) -> DataFrame:
+    """``host, part, passage``: passages that only one page of a part has, but also a page of another part.
+
+    ``pages`` has ``host, part, html``.  Each task sends every passage once, with the
+    smallest and largest number of the pages that have it; two different numbers
+    anywhere in the host show that it is shared.
+    """
+
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i in range(0, len(batch), 500):
+                for (host, part), group in batch.iloc[i : i + 500].groupby(["host", "part"]):
+                    streams = words_outside([[b._asdict() for b in blocks(h)] for h in group["html"]])
+                    places, hashes = passages(streams)
+                    page = np.repeat(page_numbers(streams), [len(s) + 1 for s in streams])[places]
+                    found = pd.DataFrame({"passage": hashes.view(np.int64), "page": page}).groupby("passage")["page"]
+                    ends = found.agg(low="min", high="max").reset_index()
+                    yield ends.assign(host=host, part=part)[["host", "part", "passage", "low", "high"]]
+
+    sent = pages.mapInPandas(send, "host string, part long, passage long, low long, high long")
+    by_part = sent.groupBy("host", "passage", "part").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    # A host has few parts, so these lists are short.
+    alone = F.collect_list(F.when(F.col("low") == F.col("high"), F.col("part")))
+    return (
+        by_part.groupBy("host", "passage")
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"), alone.alias("parts"))
+        .where("low <> high")
+        .select("host", F.explode("parts").alias("part"), "passage")
+    )

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from digit_audit.llm import html_text
 from digit_audit.llm.html_text import extract_main_text, main_texts, repeated_words, suffix_ranks
 from digit_audit.llm.page_blocks import blocks
 
@@ -68,3 +69,17 @@ def test_repeats_go_and_unique_text_stays(spark):
     assert got[9]["text"] == club and got[9]["n_chars"] == len(club)
     assert got[10]["text"] == "" == got[None]["text"] and got[11]["n_chars"] == 249_999
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+def test_parts_of_a_crowded_host_remove_what_the_whole_host_repeats(spark, monkeypatch):
+    # Each greeting is on two pages only, which mostly fall into different parts.
+    def page(i):
+        greeting = " ".join(f"greeting{i // 2}word{k}" for k in range(9))
+        return f"<div>{greeting}</div><div>page {i} alone says this</div><div>short</div>"
+
+    rows = [(i, "http://crowded.example/a", page(i)) for i in range(60)] + [(99, "http://small.example", page(0)), (100, None, page(0))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    whole = sorted(map(tuple, extract_main_text(pages).collect()), key=lambda r: r[0])
+    assert whole[5][2] == "page 5 alone says this\nshort" and "greeting" in whole[60][2]
+    monkeypatch.setattr(html_text, "PAGES_PER_PART", 7)
+    assert sorted(map(tuple, extract_main_text(pages).collect()), key=lambda r: r[0]) == whole
