@@ -26,7 +26,7 @@ from digit_audit.sources.listings import broadcast_if_small
 # Words that pages must share one after the other; a power of two.
 REPEATED_WORDS = 8
 # Hosts with more pages are compared in parts of about this many, and then across parts.
-PAGES_PER_PART = 2000
+PAGES_PER_PART = 500
 
 
 def suffix_ranks(words: np.ndarray, length: int) -> np.ndarray:
@@ -185,24 +185,22 @@ def extract_main_text(
 def passages_across_parts(pages: DataFrame) -> DataFrame:
     """``host, part, passage``: passages that only one page of a part has, but also a page of another part.
 
-    ``pages`` has ``host, part, html``.  Each task sends every passage once, with the
-    smallest and largest number of the pages that have it; two different numbers
-    anywhere in the host show that it is shared.
+    ``pages`` has ``host, part, html``.  Each passage is sent with the number of
+    its page; two different numbers anywhere in the host show that it is shared.
     """
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i in range(0, len(batch), 500):
-                for (host, part), group in batch.iloc[i : i + 500].groupby(["host", "part"]):
-                    streams = words_outside([[b._asdict() for b in blocks(h)] for h in group["html"]])
-                    places, hashes = passages(streams)
-                    page = np.repeat(page_numbers(streams), [len(s) + 1 for s in streams])[places]
-                    found = pd.DataFrame({"passage": hashes.view(np.int64), "page": page}).groupby("passage")["page"]
-                    ends = found.agg(low="min", high="max").reset_index()
-                    yield ends.assign(host=host, part=part)[["host", "part", "passage", "low", "high"]]
-
-    sent = pages.mapInPandas(send, "host string, part long, passage long, low long, high long")
-    by_part = sent.groupBy("host", "passage", "part").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+                group = batch.iloc[i : i + 500]
+                streams = words_outside([[b._asdict() for b in blocks(h)] for h in group["html"]])
+                places, hashes = passages(streams)
+                row = np.repeat(np.arange(len(group)), [len(s) + 1 for s in streams])[places]
+                found = group[["host", "part"]].iloc[row].assign(passage=hashes.view(np.int64), page=page_numbers(streams)[row])
+                yield found.drop_duplicates()
+
+    sent = pages.mapInPandas(send, "host string, part long, passage long, page long")
+    by_part = sent.groupBy("host", "passage", "part").agg(F.min("page").alias("low"), F.max("page").alias("high"))
     # A host has few parts, so these lists are short.
     alone = F.collect_list(F.when(F.col("low") == F.col("high"), F.col("part")))
     return (
