@@ -20,6 +20,7 @@ SENTENCES = {
     "apache-not-use": "you may not use this file except in compliance with the license",
     "apache-grant": "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",
     "apache-copy": "you may obtain a copy of the license at http www apache org licenses license 2 0",
+    "apache-url": "http www apache org licenses license 2 0",
     "mit-notice": "released under the mit license",
     "mit-notice-licensed": "licensed under the mit license",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
@@ -33,6 +34,9 @@ SENTENCES = {
     "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "gpl2-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
     "gpl-hope": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
+    "gpl3-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "gpl2-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
+    "gpl-implied": "without even the implied warranty of merchantability or fitness for a particular purpose",
     "mpl2-notice": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "cc-by-nc-4": "licensed under cc by nc 4 0",
     "cc-by-4": "licensed under cc by 4 0",
@@ -49,6 +53,7 @@ RULES = (
     ("Apache-2.0", ("apache-notice-the",)),
     ("Apache-2.0", ("apache-grant",)),
     ("Apache-2.0", ("apache-not-use", "apache-copy")),
+    ("Apache-2.0", ("apache-not-use", "apache-url")),
     ("MIT", ("mit-notice",)),
     ("MIT", ("mit-notice-licensed",)),
     ("MIT", ("mit-grant", "mit-notice-kept")),
@@ -56,7 +61,14 @@ RULES = (
     ("BSD-3-Clause", ("bsd-intro", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-intro", "bsd-source", "bsd-binary")),
     ("GPL-3.0-only", ("gpl3-notice",)),
+    # The usual notices have a colon or semicolon inside these sentences, others a comma.
+    ("GPL-3.0-or-later", ("gpl3-terms", "gpl-implied")),
+    ("GPL-3.0-or-later", ("gpl3-terms", "gpl-hope")),
+    ("GPL-3.0-or-later", ("gpl-free", "gpl-implied")),
     ("GPL-3.0-or-later", ("gpl-free", "gpl-hope")),
+    ("GPL-2.0-or-later", ("gpl2-terms", "gpl-implied")),
+    ("GPL-2.0-or-later", ("gpl2-terms", "gpl-hope")),
+    ("GPL-2.0-or-later", ("gpl2-free", "gpl-implied")),
     ("GPL-2.0-or-later", ("gpl2-free", "gpl-hope")),
     ("MPL-2.0", ("mpl2-notice",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-4",)),
@@ -77,6 +89,8 @@ CUES = r"(?i)licen[cs]e|permi(?:ssion|tted)|redistribut|free software|warranty|p
 
 def sentences(text: Column) -> Column:
     """The normalised sentences of a text: first line by line, then with wrapped lines joined."""
+    # The point in "v. 2.0" ends no sentence.
+    text = F.regexp_replace(text, r"(?<=\b[vV])\.[\x20\t*#/]*\n?[\x20\t*#/]*(?=\d)", " ")
     end = r"[.!?;:](?=\s)|\n"
     by_line = F.split(text, end)
     joined = F.split(F.regexp_replace(text, r"(?<![.!?;:\s])[\x20\t*#/]*\n[\x20\t*#/]*(?=\S)", " "), end)

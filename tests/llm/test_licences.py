@@ -17,6 +17,42 @@ NAMES = """3. Neither the name of the copyright holder nor the names of its
    contributors may be used to endorse or promote products derived from
    this software without specific prior written permission.
 """
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+"""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""
+GPL3 = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU General Public License for more details.
+"""
+GPL2 = GPL3.replace("software: you", "software; you").replace("version 3", "version 2")
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+CC = "This work is licensed under a Creative Commons {} 4.0 International License."
 
 
 def licences(spark, texts):
@@ -41,6 +77,19 @@ def test_rules_and_cues_fit_the_sentences():
         (BSD, ["BSD-2-Clause"]),
         (BSD + NAMES, ["BSD-3-Clause"]),
         (NAMES + "\n".join(reversed(BSD.split("\n\n"))), []),
+        (APACHE, ["Apache-2.0"]),
+        (APACHE.split(";")[1], ["Apache-2.0"]),
+        (MIT, ["MIT"]),
+        (ISC, ["ISC"]),
+        (GPL3, ["GPL-3.0-or-later"]),
+        (GPL2, ["GPL-2.0-or-later"]),
+        (GPL3.replace("software: you", "software, you").replace("WARRANTY;", "WARRANTY,"), ["GPL-3.0-or-later"]),
+        (MPL, ["MPL-2.0"]),
+        (MPL.replace("v. 2.0", "v.\n2.0"), ["MPL-2.0"]),
+        (CC.format("Attribution"), ["CC-BY-4.0"]),
+        (CC.format("Attribution-NonCommercial"), ["CC-BY-NC-4.0"]),
+        (CC.format("Attribution-ShareAlike"), ["CC-BY-SA-4.0"]),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
         ("The MIT License is discussed here.", []),
         ("", []),
         (None, []),
