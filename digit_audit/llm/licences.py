@@ -87,18 +87,29 @@ CONTAINED = {"BSD-2-Clause": "BSD-3-Clause"}
 CUES = r"(?i)licen[cs]e|permi(?:ssion|tted)|redistribut|free software|warranty|public domain|copyright"
 
 
-def sentences(text: Column) -> Column:
-    """The normalised sentences of a text: first line by line, then with wrapped lines joined."""
+# Stands where a sentence goes on in the next line.
+WRAP = "\x1f"
+
+
+def known_sentences(text: Column) -> Column:
+    """The identifiers of the known sentences of a text, in text order and with repeats.
+
+    A sentence may be wrapped over lines or be a line of its own after one without an end sign.
+    """
+    by_sentence = F.create_map(*[F.lit(x) for name, s in SENTENCES.items() for x in (s, name)])
+
+    def known(s: Column) -> Column:
+        return by_sentence[F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " "))]
+
     # The point in "v. 2.0" ends no sentence.
     text = F.regexp_replace(text, r"(?<=\b[vV])\.[\x20\t*#/]*\n?[\x20\t*#/]*(?=\d)", " ")
-    end = r"[.!?;:](?=\s)|\n"
-    by_line = F.split(text, end)
-    joined = F.split(F.regexp_replace(text, r"(?<![.!?;:\s])[\x20\t*#/]*\n[\x20\t*#/]*(?=\S)", " "), end)
+    joined = F.regexp_replace(text, r"(?<![.!?;:\s])[\x20\t*#/]*\n[\x20\t*#/]*(?=\S)", WRAP)
 
-    def normal(s: Column) -> Column:
-        return F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " "))
+    def whole_or_lines(s: Column) -> Column:
+        lines = F.when(F.contains(s, F.lit(WRAP)), F.transform(F.split(s, WRAP), known))
+        return F.concat(F.array(known(s)), F.coalesce(lines, F.array().cast("array<string>")))
 
-    return F.concat(F.transform(by_line, normal), F.transform(joined, normal))
+    return F.array_compact(F.flatten(F.transform(F.split(joined, r"[.!?;:](?=\s)|\n"), whole_or_lines)))
 
 
 def follows(found: Column, identifiers: tuple[str, ...]) -> Column:
@@ -107,22 +118,20 @@ def follows(found: Column, identifiers: tuple[str, ...]) -> Column:
 
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id, ``licences`` by name and ``sentences``, the identifiers found in order.
+    """One row per document: its id, ``licences`` by name and ``sentences``, each identifier found, by first place.
 
     Both arrays are empty for texts without a known sentence, missing texts
     included.  Repeated rows are each reported; other columns are ignored.
     """
-    by_sentence = F.create_map(*[F.lit(x) for name, s in SENTENCES.items() for x in (s, name)])
     text = text_or_empty(text_col)
     nothing = F.array().cast("array<string>")
-    found = F.when(
-        text.rlike(CUES), F.filter(F.transform(sentences(text), lambda s: by_sentence[s]), lambda x: x.isNotNull())
-    ).otherwise(nothing)
+    found = F.when(text.rlike(CUES), known_sentences(text)).otherwise(nothing)
     joined = F.array_join("sentences", ",")
     names = F.array_sort(F.array_distinct(F.array_compact(F.array(*[F.when(follows(joined, ids), name) for name, ids in RULES]))))
     for part, whole in CONTAINED.items():
         names = F.when(F.array_contains(names, whole), F.array_remove(names, part)).otherwise(names)
-    # Each sentence is listed once, however it was split.
-    return docs.select(F.col(id_col), F.array_distinct(found).alias("sentences")).select(
-        id_col, F.when(F.size("sentences") > 0, names).otherwise(nothing).alias("licences"), "sentences"
+    return docs.select(F.col(id_col), found.alias("sentences")).select(
+        id_col,
+        F.when(F.size("sentences") > 0, names).otherwise(nothing).alias("licences"),
+        F.array_distinct("sentences").alias("sentences"),
     )

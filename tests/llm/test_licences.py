@@ -90,6 +90,11 @@ def test_rules_and_cues_fit_the_sentences():
         (CC.format("Attribution-NonCommercial"), ["CC-BY-NC-4.0"]),
         (CC.format("Attribution-ShareAlike"), ["CC-BY-SA-4.0"]),
         ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        # One sentence wrapped and the other on a line of its own, either way round.
+        (" ".join(MIT.split("\n\n")[1].split()).join([MIT.split("\n\n")[0] + "\n\n", "\n"]), ["MIT"]),
+        ("MIT License\n" + " ".join(MIT.split("\n\n")[0].split()) + "\n\n" + MIT.split("\n\n")[1], ["MIT"]),
+        # The second notice shares its last sentence with the first.
+        (GPL3 + "\n" + GPL2, ["GPL-2.0-or-later", "GPL-3.0-or-later"]),
         ("The MIT License is discussed here.", []),
         ("", []),
         (None, []),
