@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from digit_audit.llm.exact_duplicates import without_exact_duplicates
 from digit_audit.llm.mixing import mix_sources, smoothed_weights
-from digit_audit.llm.packing import piece_checksums
+from digit_audit.llm.packing import pack_documents
 from digit_audit.llm.quality import good_documents
 from digit_audit.llm.queries import default_tokenizer
 from digit_audit.llm.simhash import one_of_each_group
@@ -36,7 +36,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Lay the documents' tokens into training sequences."""
-    return piece_checksums(docs, default_tokenizer())
+    return pack_documents(docs, default_tokenizer())
 
 
 STAGES = [

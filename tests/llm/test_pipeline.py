@@ -9,3 +9,5 @@ def test_stages_keep_columns_and_pack_what_is_left(spark, data_root):
         assert left.columns == docs.columns
     pieces = corpus_pipeline.run(spark, data_dir)
     assert 0 < pieces.select("doc_id").distinct().count() < docs.count()
+    # Training needs the tokens themselves, four bytes each.
+    assert pieces.where("length > 0 AND octet_length(ids) = 4 * length").count() == pieces.count()
