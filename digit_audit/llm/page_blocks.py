@@ -12,7 +12,7 @@ TAG = re.compile(
     r"|<(/?)([A-Za-z][^\s/>]*)([^>]*)>",
     re.S,
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset(
@@ -26,15 +26,20 @@ MAIN = frozenset(("article", "main"))
 ASIDE = frozenset(
     "nav footer aside form button select dialog menu head template svg canvas object audio video noscript".split()
 )
-# Words in a class, id or role that say the same of any element.
+# Whole class names, ids and roles that say the same of any element.
 ASIDE_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion nav navbar navigation menu "
     "breadcrumb breadcrumbs sidebar widget footer cookie cookies consent gdpr notice alert banner newsletter subscribe "
     "signup login share sharing social related recommended comment comments disqus respond popup modal search toolbar "
-    "pagination pager complementary contentinfo".split()
+    "pagination pager complementary contentinfo "
+    "ad-banner ad-container ad-slot comment-list comments-area cookie-banner cookie-bar cookie-consent cookie-notice "
+    "main-menu main-nav nav-bar nav-menu newsletter-signup related-articles related-posts search-form share-buttons "
+    "side-bar site-footer site-nav social-links social-share".split()
 )
 # These belong to the article if they are inside it.
-HEADER_NAMES = frozenset("header masthead topbar".split())
+HEADER_NAMES = frozenset("header masthead topbar page-header site-header top-bar".split())
+# Inside the article, the ids of these only serve as link targets.
+SECTIONS = frozenset("section h1 h2 h3 h4 h5 h6".split())
 
 
 class Block(NamedTuple):
@@ -51,21 +56,22 @@ def blocks(html: str) -> list[Block]:
     """
     found: list[Block] = []
     text: list[str] = []
-    # Open elements: name, whether it is an aside, whether it holds the article.
-    stack: list[tuple[str, bool, bool]] = []
-    asides = mains = at = 0
+    # Open elements: name, whether it is an aside, whether only outside the article, whether it holds the article.
+    stack: list[tuple[str, bool, bool, bool]] = []
+    asides = outer_asides = mains = at = 0
 
     def end_block() -> None:
         if text:
             words = " ".join(unescape("".join(text)).split())
             if words:
-                found.append(Block(words, mains > 0, asides > 0))
+                found.append(Block(words, mains > 0, asides > 0 or not mains and outer_asides > 0))
             text.clear()
 
     def close(depth: int) -> None:
-        nonlocal asides, mains
-        for _, aside, main in stack[depth:]:
+        nonlocal asides, outer_asides, mains
+        for _, aside, outer, main in stack[depth:]:
             asides -= aside
+            outer_asides -= outer
             mains -= main
         del stack[depth:]
 
@@ -105,14 +111,17 @@ def blocks(html: str) -> list[Block]:
                 if stack[depth][0] not in INLINE:
                     break
         attributes = m[3] or m[6] or ""
-        names = {w for x in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", x.lower())}
-        main = name in MAIN or "main" in names and "role" in attributes
-        aside = name in ASIDE or not main and not ASIDE_NAMES.isdisjoint(names)
-        if not mains:
-            aside = aside or name == "header" or not main and not HEADER_NAMES.isdisjoint(names)
-        aside = aside and name not in ("html", "body")
-        stack.append((name, aside, main))
+        found_names = [(kind.lower(), value.strip("\"'").lower().split()) for kind, value in NAMES.findall(attributes)]
+        main = name in MAIN or any(kind == "role" and "main" in values for kind, values in found_names)
+        names = {w for kind, values in found_names if not (mains and kind == "id" and name in SECTIONS) for w in values}
+        aside = name in ASIDE or name == "header" and not mains
+        named = not main and name not in ("html", "body") and not names.isdisjoint(ASIDE_NAMES if mains else ASIDE_NAMES | HEADER_NAMES)
+        # A name given outside the article does not hide an article within.
+        outer = named and not mains
+        aside = aside or named and not outer
+        stack.append((name, aside, outer, main))
         asides += aside
+        outer_asides += outer
         mains += main
     text.append(html[at:])
     end_block()

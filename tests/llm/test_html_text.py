@@ -29,6 +29,10 @@ def test_article_without_its_surroundings():
         ("<p title='a > b' class=\"x\">kept</p>", "kept"),
         ("<script>never ends <p>x</p>", ""),
         ("a < b <3 <p>c", "a < b <3\nc"),
+        ('<article><p>a</p><section id="related-work"><h2 id="search">b</h2><p>c</p></section></article>', "a\nb\nc"),
+        ('<div class="content has-sidebar"><article>a</article></div>', "a"),
+        ('<div class="sidebar">x<article>a<div class="comments"><article>y</article></div></article>z</div>', "a"),
+        ('<div class="has-sidebar"><p class="search-results">a</p></div><div class="box sidebar">x</div>', "a"),
         ("<article><p>a</p></div></nav><p>b</p></article><p class=ads>c", "a\nb"),
     ],
 )
