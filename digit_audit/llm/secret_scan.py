@@ -1,9 +1,10 @@
 """Finding credentials in text, also behind URL, Unicode, base64 and compressed layers.
 
-Every text is the first item of a worklist.  An item is scanned, then unwrapped:
-percent, Unicode and character-reference escapes give one decoded copy of the
-whole item, and each base64 run that holds text or compressed text gives an item
-of its own.  Unwrapped items join the worklist until nothing is left to decode.
+Every text is an item.  An item is scanned, then unwrapped: percent, Unicode and
+character-reference escapes give one decoded copy of the whole item, and each
+base64 run, wrapped over lines or not, that holds text or compressed text gives an
+item of its own.  Each is unwrapped in turn until nothing is left to decode.  A
+very long compressed layer gives several items, one after the other.
 An item that decodes to something already seen at the same place ends there, so
 data that decodes to itself cannot loop.  Each item knows how its characters map
 to the original text, so every finding is reported there.
@@ -12,15 +13,17 @@ to the original text, so every finding is reported there.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
+import codecs
+import gzip
+import io
 import lzma
 import math
 import re
 import zlib
 from bisect import bisect_right
-from collections import deque
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import zstandard
 from pyspark.sql import DataFrame
@@ -44,10 +47,19 @@ ESCAPES = re.compile(
 )
 URL_BYTE = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})")
 BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# Lines that are nothing but base64 up to their ends, and what follows them.
+BASE64_LINES = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{16,}+\r?\n[\x20\t]*+)++[A-Za-z0-9+/_-]*+={0,2}")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
 CONTROL = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f]")
 
-# A compressed layer is unpacked up to this many bytes, which bounds a task's memory.
-MAX_UNPACKED = 64 << 20
+NOT_TEXT = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f\udc80-\udcff]")
+
+# A compressed layer is scanned in pieces of this many characters, which bounds a task's memory.
+PIECE = 64 << 20
+# What a piece repeats of the one before, so that nothing up to this length is cut.
+OVERLAP = 8 << 20
+READ_BYTES = 1 << 20
+BROKEN = (zlib.error, OSError, ValueError, EOFError, lzma.LZMAError, zstandard.ZstdError)
 
 Place = Callable[[int, int], tuple[int, int]]
 
@@ -119,73 +131,212 @@ def unescape(text: str) -> tuple[str, Place] | None:
     return "".join(out), place
 
 
-def decompress(raw: bytes) -> bytes | None:
-    """The content of gzip, zlib, bzip2, xz or zstandard data; None for anything else."""
-    try:
-        if raw[:2] == b"\x1f\x8b" or raw[:1] == b"\x78" and len(raw) > 2 and int.from_bytes(raw[:2]) % 31 == 0:
-            return zlib.decompressobj(47).decompress(raw, MAX_UNPACKED)
-        if raw[:3] == b"BZh":
-            return bz2.BZ2Decompressor().decompress(raw, MAX_UNPACKED)
-        if raw[:6] == b"\xfd7zXZ\x00":
-            return lzma.LZMADecompressor().decompress(raw, MAX_UNPACKED)
-        if raw[:4] == b"\x28\xb5\x2f\xfd":
-            with zstandard.ZstdDecompressor().stream_reader(raw) as reader:
-                return reader.read(MAX_UNPACKED)
-    except (zlib.error, OSError, ValueError, EOFError, lzma.LZMAError, zstandard.ZstdError):
-        return None
+class ZlibStream(io.RawIOBase):
+    """The content of zlib data, read piece by piece."""
+
+    def __init__(self, packed: io.BufferedIOBase):
+        self.packed, self.unpacker = packed, zlib.decompressobj()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        while not self.unpacker.eof:
+            data = self.unpacker.unconsumed_tail or self.packed.read(READ_BYTES)
+            out = self.unpacker.decompress(data, len(buffer))
+            if out or not data:
+                buffer[: len(out)] = out
+                return len(out)
+        return 0
+
+
+def unpacker(head: bytes) -> Callable | None:
+    """What reads compressed data that starts with ``head``, all its members; None for anything else."""
+    if head[:2] == b"\x1f\x8b":
+        return lambda f: gzip.GzipFile(fileobj=f)
+    if head[:1] == b"\x78" and len(head) > 2 and int.from_bytes(head[:2]) % 31 == 0:
+        return ZlibStream
+    if head[:3] == b"BZh":
+        return bz2.BZ2File
+    if head[:6] == b"\xfd7zXZ\x00":
+        return lzma.LZMAFile
+    if head[:4] == b"\x28\xb5\x2f\xfd":
+        return lambda f: zstandard.ZstdDecompressor().stream_reader(f, read_across_frames=True)
     return None
 
 
+def unpacked_text(raw: bytes) -> Iterator[str]:
+    """The text in compressed data, unpacked while it is compressed, in small parts.
+
+    Data that breaks off or is followed by something else gives what comes before.
+    Raises UnicodeDecodeError if the content is not text.
+    """
+    layer, seen = io.BufferedReader(io.BytesIO(raw), READ_BYTES), set()
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    try:
+        while (head := layer.peek(1)) not in seen and (reader := unpacker(head)):
+            seen.add(head)
+            layer = io.BufferedReader(reader(layer), READ_BYTES)
+    except BROKEN:
+        return
+    while True:
+        try:
+            data = layer.read1(READ_BYTES)
+        except BROKEN:
+            return
+        part = decoder.decode(data, not data)
+        if bad := CONTROL.search(part):
+            raise UnicodeDecodeError("utf-8", data, bad.start(), bad.end(), "control character")
+        if not data:
+            return
+        yield part
+
+
+def pieces(parts: Iterator[str]) -> Iterator[str]:
+    """``parts`` joined to pieces that overlap, the later ones starting with a line if there is one."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part)
+        if size >= PIECE:
+            text = "".join(held)
+            yield text
+            line = text.rfind("\n", size - 2 * OVERLAP, size - OVERLAP) + 1
+            held = [text[line or size - OVERLAP :]]
+            size = len(held[0])
+    yield "".join(held)
+
+
+def decode_base64(run: str) -> bytes:
+    run = run.replace("-", "+").replace("_", "/")
+    if len(run) % 4 == 1:
+        run = run[:-1]
+    return base64.b64decode(run + "=" * (-len(run) % 4))
+
+
+def base64_contents(run: str) -> Iterator[tuple[int, bytes, str | None]]:
+    """Where text or compressed data starts in a base64 run, its bytes, and the text unless compressed.
+
+    That is the whole run or, where a path or name is glued to its front, what
+    follows a '/', '-' or '_'.
+    """
+    starts: dict[int, list[int]] = {0: [0]}
+    raw = decode_base64(run)
+    for shift in range(4):
+        if shift:
+            raw = decode_base64(run[shift:])
+        elif unpacker(raw[:6]):
+            yield 0, raw, None
+            return
+        text = raw.decode("utf-8", "surrogateescape")
+        last = NOT_TEXT.search(text[::-1])
+        clean = len(text[: len(text) - last.start()].encode("utf-8", "surrogateescape")) if last else 0
+        if not shift:
+            if not clean:
+                yield 0, raw, text
+                return
+            for m in re.finditer(r"[/_-](?=[^/_-])", run[:-16]):
+                starts.setdefault(m.end() % 4, []).append(m.end())
+        is_text = False
+        for start in starts.get(shift, []):
+            at = (start - shift) // 4 * 3
+            if unpacker(raw[at : at + 6]):
+                yield start, raw[at:], None
+            elif at >= clean and not is_text and raw[at] & 0xC0 != 0x80:
+                is_text = True
+                yield start, raw[at:], raw[at:].decode()
+
+
+def base64_runs(text: str) -> Iterator[list[tuple[int, int]]]:
+    """The lines, as start and end, of each stretch that may be one base64 text; longer stretches first.
+
+    Encoders wrap at a fixed width, so lines of equal width belong together, with
+    the line before them, which may follow a name, and a last shorter one.
+    """
+    for block in BASE64_LINES.finditer(text):
+        lines = [m.span() for m in BASE64_LINE.finditer(text, block.start(), block.end()) if not m[0].startswith("-----")]
+        first = 0
+        for width, same in groupby(lines, lambda x: x[1] - x[0]):
+            last = first + len(list(same))
+            ends = [last + 1, last] if last < len(lines) and lines[last][1] - lines[last][0] < width else [last]
+            for begin in [first - 1, first] if first else [first]:
+                for end in ends:
+                    if end - begin > 1:
+                        yield lines[begin:end]
+            first = last
+    for m in BASE64_RUN.finditer(text):
+        yield [(m.start(), m.end())]
+
+
 def unwrap_base64(text: str) -> Iterator[tuple[str, Place]]:
     """The text inside each base64 run, unpacked while it is compressed, and the way back."""
-    for m in BASE64_RUN.finditer(text):
-        run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(run) % 4 == 1:
-            run = run[:-1]
-        try:
-            raw = base64.b64decode(run + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
-        packed, seen = False, {raw}
-        while (inner := decompress(raw)) and inner not in seen:
-            raw, packed = inner, True
-            seen.add(inner)
-        try:
-            child = raw.decode()
-        except UnicodeDecodeError:
-            continue
-        if CONTROL.search(child):
-            continue
+    # Ends of compressed data, by the place where it starts.
+    known: dict[int, int] = {}
+    for lines in base64_runs(text):
+        run = "".join(text[a:b] for a, b in lines).rstrip("=")
+        # How many characters of the run come before each line.
+        before = [0]
+        for a, b in lines:
+            before.append(before[-1] + b - a)
+
+        def original(at: int, lines=lines, before=before) -> int:
+            k = min(bisect_right(before, at), len(lines)) - 1
+            return lines[k][0] + at - before[k]
+
+        for first, raw, child in base64_contents(run):
+            if child is not None:
+
+                def place(start: int, end: int, first=first, child=child, original=original) -> tuple[int, int]:
+                    a, size = len(child[:start].encode()), len(child[start:end].encode())
+                    return original(first + a * 8 // 6), original(first + math.ceil((a + size) * 8 / 6) - 1) + 1
+
+                yield child, place
+                continue
+            span = original(first), lines[-1][1]
+            # A part of a longer stretch that was unpacked already.
+            if known.get(span[0], 0) >= span[1]:
+                continue
+            try:
+                # Only what is text throughout is scanned.
+                if not any([bool(part) for part in unpacked_text(raw)]):
+                    continue
+            except UnicodeDecodeError:
+                continue
+            known[span[0]] = span[1]
+            for piece in pieces(unpacked_text(raw)):
+                yield piece, lambda start, end, span=span: span
 
-        def place(start: int, end: int, m=m, child=child, packed=packed) -> tuple[int, int]:
-            if packed:
-                return m.start(), m.end()
-            first, size = len(child[:start].encode()), len(child[start:end].encode())
-            return m.start() + first * 8 // 6, m.start() + math.ceil((first + size) * 8 / 6)
 
-        yield child, place
+def unwrap(text: str) -> Iterator[tuple[str, Place]]:
+    """Every text that ``text`` holds in encoded form, and the way back."""
+    if ("%" in text or "\\" in text or "&#" in text) and (plain := unescape(text)):
+        yield plain
+    yield from unwrap_base64(text)
 
 
 def scan(text: str) -> list[tuple[str, int, int, int]]:
     """``(kind, start, end, depth)`` by start, then kind; depth 0 is the text as it stands."""
     found = {span: 0 for span in find_spans(text)}
-    work: deque[tuple[str, int, list[Place]]] = deque([(text, 0, [])])
-    seen: set[tuple[int, int, int]] = set()
-    while work:
-        layer, depth, places = work.popleft()
-        plain = unescape(layer) if "%" in layer or "\\" in layer or "&#" in layer else None
-        for child, place in [*([plain] if plain else []), *unwrap_base64(layer)]:
-            if not child:
-                continue
-            way = [place, *places]
-            whole = _original(way, 0, len(child))
-            if (key := (*whole, hash(child))) in seen:
-                continue
-            seen.add(key)
-            for start, kind, end in find_spans(child):
-                first, last = _original(way, start, end)
-                found.setdefault((first, kind, last), depth + 1)
-            work.append((child, depth + 1, way))
+    # Layers being unwrapped, each inside the one before; so only these are in memory.
+    open_layers: list[tuple[Iterator[tuple[str, Place]], list[Place]]] = [(unwrap(text), [])]
+    seen: dict[tuple[int, int, int], int] = {}
+    while open_layers:
+        layers, places = open_layers[-1]
+        child, place = next(layers, (None, None))
+        if child is None:
+            open_layers.pop()
+            continue
+        if not child:
+            continue
+        depth, way = len(open_layers), [place, *places]
+        key = (*_original(way, 0, len(child)), hash(child))
+        if seen.get(key, depth + 1) <= depth:
+            continue
+        seen[key] = depth
+        for start, kind, end in find_spans(child):
+            first, last = _original(way, start, end)
+            found[first, kind, last] = min(depth, found.get((first, kind, last), depth))
+        open_layers.append((unwrap(child), way))
     return [(KINDS[kind], start, end, found[start, kind, end]) for start, kind, end in sorted(found)]
 
 
