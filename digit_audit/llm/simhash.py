@@ -137,6 +137,24 @@ def link_near_fingerprints(fingerprints: DataFrame, max_distance: int = 3) -> Da
     return sent.groupBy("bucket").applyInPandas(meet, "a long, b long")
 
 
+def group_fingerprints(marked: DataFrame, max_distance: int) -> DataFrame:
+    """``fingerprint, first_id, root, component_id`` for each distinct fingerprint of ``marked`` (``id, bits``).
+
+    ``first_id`` is the smallest id with this fingerprint, ``root`` is the same for all that links join.
+    """
+    prints = stored(marked.groupBy(F.col("bits").alias("fingerprint")).agg(F.min("id").alias("first_id")))
+    roots = stored(connected_components(link_near_fingerprints(prints, max_distance)))
+    named = prints.join(roots, prints["fingerprint"] == roots["node"])
+    smallest = named.groupBy("root").agg(F.min("first_id").alias("linked_id"))
+    linked = named.join(smallest, "root").select("fingerprint", "root", "linked_id")
+    return prints.join(linked, "fingerprint", "left").select(
+        "fingerprint",
+        "first_id",
+        F.coalesce("root", "fingerprint").alias("root"),
+        F.coalesce("linked_id", "first_id").alias("component_id"),
+    )
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -147,24 +165,43 @@ def near_duplicates(
     included.  Missing texts count as empty and have fingerprint 0.  Repeated rows
     stay; missing ids take part in links but never name a component unless alone.
     """
-    marked = stored(docs.select(F.col(id_col), fingerprint_column(text_col, shingle_words).alias("bits")))
-    prints = stored(marked.groupBy(F.col("bits").alias("fingerprint")).agg(F.min(id_col).alias("first_id")))
-    roots = stored(connected_components(link_near_fingerprints(prints, max_distance)))
-    named = prints.join(roots, prints["fingerprint"] == roots["node"])
-    smallest = named.groupBy("root").agg(F.min("first_id").alias("linked_id"))
-    linked = named.join(smallest, "root").select("fingerprint", "linked_id")
-    component = prints.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("linked_id", "first_id").alias("component_id")
-    )
+    marked = stored(docs.select(F.col(id_col).alias("id"), fingerprint_column(text_col, shingle_words).alias("bits")))
+    component = group_fingerprints(marked, max_distance).select("fingerprint", "component_id")
     return (
         marked.join(broadcast_if_small(stored(component)), F.col("bits") == F.col("fingerprint"))
         .drop("fingerprint")
-        .select(id_col, F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+        .select(F.col("id").alias(id_col), F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
     )
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """The rows of ``docs`` but for near duplicates of a document with a smaller ``doc_id``."""
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(broadcast_if_small(stored(dropped)), F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    """The rows of ``docs``, one for each group of near duplicates: that with the smallest ``doc_id``.
+
+    Rows are told apart by id and fingerprint, so ids may repeat or be missing; a
+    row without an id stays only if no near duplicate has one.
+    """
+    bits = fingerprint_column("text", shingle_words).alias("bits")
+    marked = stored(docs.select(F.col("doc_id").alias("id"), bits))
+    prints = stored(group_fingerprints(marked, max_distance))
+    order = F.struct(F.col("first_id").isNull(), "first_id", "fingerprint")
+    first = prints.groupBy("root").agg(F.min_by("fingerprint", order).alias("first_print"))
+    staying = prints.join(first, "root").select("fingerprint", "first_id", (F.col("fingerprint") == F.col("first_print")).alias("first"))
+    rows = (
+        marked.groupBy("id", "bits")
+        .agg(F.count("*").alias("rows"))
+        .join(broadcast_if_small(stored(staying)), F.col("bits") == F.col("fingerprint"))
+        .select("id", "bits", "rows", (F.col("first") & F.col("id").eqNullSafe(F.col("first_id"))).alias("stays"))
+    )
+    crowded = stored(rows.where("rows > 1 OR NOT stays"))
+    ids = broadcast_if_small(stored(crowded.select(F.col("id").alias("crowded_id")).distinct()))
+    same = F.col("doc_id").eqNullSafe(F.col("crowded_id"))
+    dropped = broadcast_if_small(stored(crowded.where("NOT stays").select("id", F.col("bits").alias("dropped_bits"))))
+    # Of the rows whose id a dropped row has too, or that share id and fingerprint, few are left here.
+    left = (
+        docs.join(ids, same, "left_semi")
+        .select(F.struct(*docs.columns).alias("row"), "doc_id", "text", bits)
+        .join(dropped, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("bits") == F.col("dropped_bits")), "left_anti")
+        .groupBy("doc_id", "bits")
+        .agg(F.min_by("row", F.struct("text")).alias("row"))
+    )
+    return docs.join(ids, same, "left_anti").union(left.select("row.*"))

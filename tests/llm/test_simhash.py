@@ -81,5 +81,17 @@ def test_odd_rows(spark):
     assert len(got) == 7
     assert {(r["doc_id"], r["component_id"]) for r in got} == {(5, 4), (4, 4), (9, 8), (8, 8), (None, 8), (7, 7)}
     kept = one_of_each_group(docs)
-    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {4, 8, None, 7}
+    assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [4, 7, 8]
     assert near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_one_of_each_group_where_ids_repeat_or_are_missing(spark):
+    rows = [(1, "one two three four"), (2, "ONE two three four"), (2, "quite another text is here"), (None, "one  two three four")]
+    rows += [(None, "nobody numbered this text"), (None, "nobody numbered THIS text"), (3, "a b c d e"), (3, "A b c d e")]
+    kept = one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"].lower()) for r in kept) == [
+        (0, "nobody numbered this text"),
+        (1, "one two three four"),
+        (2, "quite another text is here"),
+        (3, "a b c d e"),
+    ]
