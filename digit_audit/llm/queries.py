@@ -6,8 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from digit_audit.llm.collocations import collocations
 from digit_audit.llm.exact_duplicates import exact_duplicates
 from digit_audit.llm.html_text import extract_main_text
+from digit_audit.llm.lexical_search import search_documents
 from digit_audit.llm.licences import find_licences
 from digit_audit.llm.mixing import mix_sources, smoothed_weights
 from digit_audit.llm.packing import piece_checksums
@@ -80,3 +82,13 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that share most with each benchmark text."""
+    return search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations(_table(spark, data_dir, "documents"))

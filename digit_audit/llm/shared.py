@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,3 +23,13 @@ def stored(df: DataFrame) -> DataFrame:
     path = run_folder(df.sparkSession, "corpus_steps")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def word_slices(data: bytes, size: int = 1 << 19) -> Iterator[list[bytes]]:
+    """The words of ``data``, cut at spaces and taken from about ``size`` bytes at a time."""
+    start = 0
+    while start < len(data):
+        end = data.find(b" ", start + size)
+        end = len(data) if end < 0 else end
+        yield data[start:end].split()
+        start = end
