@@ -13,6 +13,7 @@ from digit_audit.llm.lexical_search import search_documents
 from digit_audit.llm.licences import find_licences
 from digit_audit.llm.mixing import mix_sources, smoothed_weights
 from digit_audit.llm.packing import piece_checksums
+from digit_audit.llm.personal_data import personal_data_digests
 from digit_audit.llm.quality import score_documents
 from digit_audit.llm.secret_scan import secret_digests
 from digit_audit.llm.simhash import near_duplicates
@@ -92,3 +93,8 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases of each language whose words belong together."""
     return collocations(_table(spark, data_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data_digests(_table(spark, data_dir, "documents"))
