@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -59,16 +60,13 @@ class PhraseCounter:
         self.numbers: dict[bytes, int] = defaultdict()
         self.numbers.default_factory = self.numbers.__len__
         self.parts = [np.array([self.numbers[w] for w in [_END, *before]][1:], dtype=np.int64)]
-        self.size = 0
 
-    def add(self, text: str) -> Iterator["Stretch"]:
-        """Take a text in; yields a stretch whenever one is full."""
+    def add(self, text: str) -> Iterator[int]:
+        """Take a text in, some words at a time; yields their number."""
         data = text.encode("utf-8", "replace").lower().translate(_SEPARATORS).replace(b"\n", b" A ") + b" A"
         for words in word_slices(data):
             self.parts.append(np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)))
-            self.size += len(words)
-            if self.size >= WORDS_AT_ONCE:
-                yield self.finish()
+            yield len(words)
 
     def finish(self) -> "Stretch":
         stretch = Stretch(self.lang, self.seed, list(self.numbers), np.concatenate(self.parts))
@@ -109,19 +107,21 @@ def phrase_hashes(words: np.ndarray) -> np.ndarray:
     return mixed ^ mixed >> np.uint64(29)
 
 
-def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[Stretch]:
-    """The texts of a task as stretches of numbered words, each of one language."""
-    lang, counter = None, None
+def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Stretch]]:
+    """The texts of a task as numbered words, a bounded number of them at a time; each language has its own stretch."""
+    counters: dict[str, PhraseCounter] = {}
+    size = 0
     for batch in batches:
-        for row_lang, text in zip(batch["lang"], batch["text"]):
-            if row_lang.as_py() != lang:
-                if counter is not None:
-                    yield counter.finish()
-                lang = row_lang.as_py()
-                counter = PhraseCounter(lang)
-            yield from counter.add(text.as_py())
-    if counter is not None:
-        yield counter.finish()
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
+            if lang not in counters:
+                counters[lang] = PhraseCounter(lang)
+            for n in counters[lang].add(text.as_py()):
+                size += n
+                if size >= WORDS_AT_ONCE:
+                    yield [c.finish() for c in counters.values()]
+                    # The text may go on, so its language's last words are still needed.
+                    counters, size = {lang: counters[lang]}, 0
+    yield [c.finish() for c in counters.values()]
 
 
 class MisraGries:
@@ -163,12 +163,14 @@ def surviving_phrases(docs: DataFrame, min_count: int) -> np.ndarray:
     rest = np.uint64(64 - owner_bits - 40)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
-        for stretch in stretches(batches):
-            word_hashes, hashes, times = stretch.hashes(), [], []
-            for size in range(1, MAX_WORDS + 1):
-                phrases, n = stretch.phrases(size)
-                hashes.append(phrase_hashes(word_hashes[phrases]))
-                times.append(n)
+        for group in stretches(batches):
+            hashes, times = [np.empty(0, dtype=np.uint64)], [np.empty(0, dtype=np.int64)]
+            for stretch in group:
+                word_hashes = stretch.hashes()
+                for size in range(1, MAX_WORDS + 1):
+                    phrases, n = stretch.phrases(size)
+                    hashes.append(phrase_hashes(word_hashes[phrases]))
+                    times.append(n)
             hashes, times = np.concatenate(hashes) >> rest, np.concatenate(times)
             order = np.argsort(hashes)
             hashes, times = hashes[order], times[order]
@@ -224,7 +226,7 @@ def phrase_counts(docs: DataFrame, min_count: int) -> DataFrame:
         return marks.value[place >> np.uint64(3)] >> (np.uint64(7) - (place & np.uint64(7))).astype(np.uint8) & 1 == 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stretch in stretches(batches):
+        for stretch in chain.from_iterable(stretches(batches)):
             word_hashes = stretch.hashes()
             names, sizes, times = [None], [0], [stretch.n_words()]
             for size in range(1, MAX_WORDS + 1):

@@ -1,7 +1,9 @@
 import re
 from collections import Counter, defaultdict
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from digit_audit.llm import collocations as mining
@@ -76,8 +78,9 @@ def test_phrases_across_stretches_count_once(monkeypatch, at_once):
     monkeypatch.setattr(mining, "WORDS_AT_ONCE", at_once)
     monkeypatch.setattr(mining, "word_slices", lambda data: shared.word_slices(data, 20))
     texts = [text for _, text in random_docs(2, 60)]
-    counter, got, n = mining.PhraseCounter("en"), Counter(), 0
-    for stretch in [s for t in texts for s in counter.add(t)] + [counter.finish()]:
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": texts})
+    got, n = Counter(), 0
+    for stretch in chain.from_iterable(mining.stretches(iter([batch]))):
         n += stretch.n_words()
         for size in (1, 2, 3):
             phrases, times = stretch.phrases(size)
