@@ -28,7 +28,9 @@ from digit_audit.sources.listings import broadcast_if_small
 
 SEED = 42
 # Variants that one task sorts at a time, at most on average.
-VARIANTS_PER_BUCKET = 4_000_000
+VARIANTS_PER_BUCKET = 1_000_000
+# Fingerprints whose variants a task makes at a time.
+FINGERPRINTS_AT_ONCE = 512
 
 
 def simhash(text: str, shingle_words: int) -> int:
@@ -95,8 +97,8 @@ def link_near_fingerprints(fingerprints: DataFrame, max_distance: int = 3) -> Da
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             every = batch["fingerprint"].to_numpy(dtype=np.int64).view(np.uint64)
-            for i in range(0, len(every), 4096):
-                own = every[i : i + 4096]
+            for i in range(0, len(every), FINGERPRINTS_AT_ONCE):
+                own = every[i : i + FINGERPRINTS_AT_ONCE]
                 is_odd = np.bitwise_count(own) % 2 == 1
                 parts = [(own[~is_odd], even), (own[is_odd], odd)]
                 variants = np.concatenate([(x[:, None] ^ masks[codes]).ravel() for x, codes in parts])
@@ -126,9 +128,10 @@ def link_near_fingerprints(fingerprints: DataFrame, max_distance: int = 3) -> Da
             return pd.DataFrame({"a": np.empty(0, np.int64), "b": np.empty(0, np.int64)})
         own = variants ^ masks[flips]
         none = np.uint64(0xFFFFFFFFFFFFFFFF)
-        # No centre at all leaves ``none``; it is told apart by the distance below.
-        middle = np.minimum.reduceat(np.where(flips < centre, own, none), np.flatnonzero(new))[np.cumsum(new) - 1]
-        near = (np.bitwise_count(own ^ middle) <= max_distance) & (own != middle)
+        group, starts = np.cumsum(new) - 1, np.flatnonzero(new)
+        middle = np.minimum.reduceat(np.where(flips < centre, own, none), starts)[group]
+        has_middle = np.logical_or.reduceat(flips < centre, starts)[group]
+        near = has_middle & (np.bitwise_count(own ^ middle) <= max_distance) & (own != middle)
         links = np.unique(np.stack([own[near], middle[near]], axis=1), axis=0).view(np.int64)
         return pd.DataFrame({"a": links[:, 0], "b": links[:, 1]})
 

@@ -57,6 +57,12 @@ def test_links_join_what_all_pairs_would(spark, distance):
     )
 
 
+def test_links_name_only_given_fingerprints(spark):
+    # Four bits apart, and both near the value with all bits set, which is not given.
+    links = link_near_fingerprints(spark.createDataFrame([(-2,), (-15,)], "fingerprint long"), 3)
+    assert links.collect() == []
+
+
 def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 200 + i) for i in range(30)] + [(500, 499), (499, 500), (7, 7)]
     got = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
