@@ -87,6 +87,9 @@ def _fingerprints(digests: pd.Series) -> np.ndarray:
 
 def suspects(digests: DataFrame) -> DataFrame:
     """``digests`` with ``suspect``: whether another row has the same 64-bit fingerprint."""
+    id_type = digests.schema["id"].dataType
+    # Ids are text on their way through pandas, where a missing one would turn the others into floats.
+    digests = digests.withColumn("id", F.col("id").cast("string"))
     owners = max(1, digests.count() // FINGERPRINTS_PER_OWNER)
     span = (1 << 64) // owners + 1
 
@@ -120,11 +123,11 @@ def suspects(digests: DataFrame) -> DataFrame:
 
     messages = digests.groupBy("sender").applyInPandas(send, "owner long, sender long, count long, code binary")
     answers = messages.groupBy("owner").applyInPandas(answer, "owner long, sender long, count long, marks binary")
-    id_type = digests.schema["id"].dataType.simpleString()
     return (
         digests.groupBy("sender")
         .cogroup(answers.groupBy("sender"))
-        .applyInPandas(mark, f"id {id_type}, digest binary, sender long, row long, suspect boolean")
+        .applyInPandas(mark, "id string, digest binary, sender long, row long, suspect boolean")
+        .withColumn("id", F.col("id").cast(id_type))
     )
 
 
@@ -141,7 +144,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     checked = stored(suspects(stored(text_digests(docs, id_col, text_col))))
     ids = broadcast_if_small(stored(checked.where("suspect").select(F.col("id").alias("suspect_id")).distinct()))
-    texts = docs.join(ids, F.col(id_col).eqNullSafe(F.col("suspect_id")), "left_semi").select(_lower(text_col).alias("text"))
+    texts = docs.join(ids, docs[id_col].eqNullSafe(ids["suspect_id"]), "left_semi").select(_lower(text_col).alias("text"))
     # Grouping by the text itself compares bytes; the digest then stands for the text.
     verified = texts.groupBy("text").agg(F.count("*").alias("group_size")).select(
         F.unhex(F.sha2("text", 256)).alias("digest"), "group_size"
@@ -166,7 +169,7 @@ def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, one for each distinct text: that with the largest ``doc_id``."""
     checked = stored(suspects(stored(text_digests(docs, "doc_id", "text"))))
     ids = broadcast_if_small(stored(checked.where("suspect").select(F.col("id").alias("suspect_id")).distinct()))
-    same = F.col("doc_id").eqNullSafe(F.col("suspect_id"))
+    same = docs["doc_id"].eqNullSafe(ids["suspect_id"])
     last = (
         docs.join(ids, same, "left_semi")
         .groupBy(_lower("text").alias("compared_text"))

@@ -152,12 +152,12 @@ def extract_main_text(
             .select("host", F.ceil(F.col("count") / PAGES_PER_PART).alias("parts"))
         )
     )
+    # Ids are text on their way through Python, where a missing one would turn the others into floats.
     rows = (
-        pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), text_or_empty(html_col).alias("html"), host.alias("host"))
+        pages.select(F.col(id_col).cast("string").alias("id"), F.col(url_col).alias("url"), text_or_empty(html_col).alias("html"), host.alias("host"))
         .join(crowded, "host", "left")
         .withColumn("part", F.coalesce(F.pmod(F.xxhash64("id", "url"), F.col("parts")), F.lit(0)))
     )
-    id_type = pages.schema[id_col].dataType.simpleString()
     block = "array<struct<text:string,in_article:boolean,is_aside:boolean>>"
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -171,14 +171,14 @@ def extract_main_text(
         return pd.DataFrame({"id": group["id"], "url": group["url"], "text": main_texts(group["blocks"].tolist(), known)})
 
     parsed = rows.select("id", "url", "html", "host", "part").mapInPandas(
-        parse, f"id {id_type}, url string, host string, part long, blocks {block}"
+        parse, f"id string, url string, host string, part long, blocks {block}"
     )
     shared = stored(passages_across_parts(rows.where("parts IS NOT NULL").select("host", "part", "html")))
     return (
         parsed.groupBy("host", "part")
         .cogroup(shared.groupBy("host", "part"))
-        .applyInPandas(clean, f"id {id_type}, url string, text string")
-        .select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.length("text").cast("long").alias("n_chars"))
+        .applyInPandas(clean, "id string, url string, text string")
+        .select(F.col("id").cast(pages.schema[id_col].dataType).alias(id_col), F.col("url").alias(url_col), "text", F.length("text").cast("long").alias("n_chars"))
     )
 
 

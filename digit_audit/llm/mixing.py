@@ -66,16 +66,17 @@ def mix_sources(
     totals = shares.agg(F.sum("size").alias("size"), F.sum("weight").alias("weight")).first()
     mean = F.col("weight") / F.lit(totals["weight"]) * F.lit(totals["size"]) * F.lit(size_factor) / F.col("size")
     steps = stored(poisson_steps(shares.select("mix_source", mean.alias("mean"))))
-    own_key = F.xxhash64(F.lit(seed), "doc_id", "text")
+    own_key = F.xxhash64(F.lit(seed), "row.doc_id", "row.text")
     copies = F.size(F.filter("mix_steps", lambda p: p <= hash_fraction(own_key)))
+    # As one column the documents may have columns of any name.
     return (
-        docs.join(broadcast_if_small(steps), F.col(source_col).eqNullSafe(F.col("mix_source")))
-        .withColumn("mix_copies", copies)
-        .where("mix_copies > 0")
-        .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
-        .withColumn("mix_key", F.xxhash64(F.lit(seed), F.lit("order"), "mix_copy", "doc_id", "text"))
-        .select(*docs.columns, "mix_key")
-        .repartition("mix_key")
-        .sortWithinPartitions("mix_key")
-        .drop("mix_key")
+        docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+        .join(broadcast_if_small(steps), F.col("row")[source_col].eqNullSafe(F.col("mix_source")))
+        .withColumn("copies", copies)
+        .where("copies > 0")
+        .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+        .select("row", F.xxhash64(F.lit(seed), F.lit("order"), "copy", "row.doc_id", "row.text").alias("key"))
+        .repartition("key")
+        .sortWithinPartitions("key")
+        .select("row.*")
     )

@@ -84,7 +84,7 @@ def pack_documents(
             rows = pack([len(t) for t in tokens], capacity)
             out = pd.DataFrame(
                 {
-                    id_col: pd.array([names[d] for d, *_ in rows], dtype="object"),
+                    "id": pd.array([names[d] for d, *_ in rows], dtype="object"),
                     "start": [r[1] for r in rows],
                     "length": [r[2] for r in rows],
                     "ids": [tokens[d][start : start + n].tobytes() for d, start, n, *_ in rows],
@@ -99,7 +99,7 @@ def pack_documents(
         for batch in batches:
             for i in range(0, len(batch), 200):
                 part = batch.iloc[i : i + 200]
-                names += [None if pd.isna(x) else x for x in part["id"]]
+                names += part["id"].tolist()
                 tokens += token_ids(tokenizer, part["text"].tolist(), end_id)
                 held += sum(map(len, tokens[-len(part) :]))
                 if held >= BATCH_TOKENS:
@@ -108,11 +108,11 @@ def pack_documents(
         if names:
             yield packed()
 
-    id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text")).mapInPandas(
-        run,
-        f"`{id_col}` {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long",
+    # Ids are text on their way through Python, where a missing one would turn the others into floats.
+    packed_pieces = docs.select(F.col(id_col).cast("string").alias("id"), text_or_empty(text_col).alias("text")).mapInPandas(
+        run, "id string, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     )
+    return packed_pieces.select(F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), *packed_pieces.columns[1:])
 
 
 def piece_checksums(docs: DataFrame, tokenizer_path: str) -> DataFrame:

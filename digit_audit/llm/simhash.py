@@ -197,7 +197,7 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_distance: int
     )
     crowded = stored(rows.where("rows > 1 OR NOT stays"))
     ids = broadcast_if_small(stored(crowded.select(F.col("id").alias("crowded_id")).distinct()))
-    same = F.col("doc_id").eqNullSafe(F.col("crowded_id"))
+    same = docs["doc_id"].eqNullSafe(ids["crowded_id"])
     dropped = broadcast_if_small(stored(crowded.where("NOT stays").select("id", F.col("bits").alias("dropped_bits"))))
     # Of the rows whose id a dropped row has too, or that share id and fingerprint, few are left here.
     left = (

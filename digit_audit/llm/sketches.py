@@ -19,7 +19,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -165,20 +165,20 @@ def compare_versions(versions: DataFrame, text_col: str = "text", other_cols: Se
     kept = [f for f in versions.schema.fields if f.name not in {*texts, *new}]
     types = [StringType()] * len(texts) + [DoubleType()] * len(other_cols)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, len(batch), 500):
-                part = batch.iloc[i : i + 500]
-                found = [[pieces(t) for t in part[f"text_{k}"]] for k in range(len(texts))]
-                out = part[[f"kept_{k}" for k in range(len(kept))]].set_axis([f.name for f in kept], axis=1)
-                for name, own in zip(new, found):
+            for i in range(0, batch.num_rows, 500):
+                # The kept columns stay in Arrow's form, so no value changes.
+                part = batch.slice(i, 500)
+                found = [[pieces(t) for t in part[f"text_{k}"].to_pylist()] for k in range(len(texts))]
+                columns = [part[f"kept_{k}"] for k in range(len(kept))]
+                for own in found:
                     tables = tables_of(own)
-                    out[name] = [tables.encoded(k) for k in range(len(own))]
-                for name, other in zip(new[len(texts) :], found[1:]):
-                    out[name] = likeness(found[0], other)
-                yield out
+                    columns.append(pa.array([tables.encoded(k) for k in range(len(own))], pa.string()))
+                columns += [pa.array(likeness(found[0], other), pa.float64()) for other in found[1:]]
+                yield pa.RecordBatch.from_arrays(columns, [*[f.name for f in kept], *new])
 
     return versions.select(
         *[F.col(f.name).alias(f"kept_{k}") for k, f in enumerate(kept)],
         *[text_or_empty(c).alias(f"text_{k}") for k, c in enumerate(texts)],
-    ).mapInPandas(run, StructType([*kept, *[StructField(n, t) for n, t in zip(new, types)]]))
+    ).mapInArrow(run, StructType([*kept, *[StructField(n, t) for n, t in zip(new, types)]]))

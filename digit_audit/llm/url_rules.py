@@ -80,8 +80,9 @@ def judge_urls(
     """
     spark = pages.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Ids are text on their way through Python, where a missing one would turn the others into floats.
     urls = pages.select(
-        F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path")
+        F.col(id_col).cast("string").alias("id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path")
     ).withColumn("key", canonical_key(F.col("host")))
     sample = sorted(
         r["key"] for r in urls.select("key", F.xxhash64("id", "path").alias("h")).orderBy("h", "key").limit(SAMPLE_PER_RANGE * ranges).collect()
@@ -111,7 +112,7 @@ def judge_urls(
         .withColumn("key", canonical_key(F.col("host")))
         .select(
             F.explode(rule_ranges("key")).alias("range"),
-            "key", F.lit(False).alias("is_url"), F.lit(None).cast(id_type).alias("id"), "host", "path", "verdict",
+            "key", F.lit(False).alias("is_url"), F.lit(None).cast("string").alias("id"), "host", "path", "verdict",
         )
     )
 
@@ -141,6 +142,6 @@ def judge_urls(
         dealt.union(spread)
         .repartitionById(ranges, F.col("range"))
         .sortWithinPartitions("range", "key", "is_url")
-        .mapInPandas(sweep, f"id {id_type}, host string, path string, rule string, verdict string")
-        .withColumnRenamed("id", id_col)
+        .mapInPandas(sweep, "id string, host string, path string, rule string, verdict string")
+        .select(F.col("id").cast(id_type).alias(id_col), "host", "path", "rule", "verdict")
     )
