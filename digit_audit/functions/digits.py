@@ -35,6 +35,16 @@ def double_digit_string(value: Column) -> Column:
     return F.transform(F.array(F.format_string("%.14e", value)), digits)[0]
 
 
+def decimal_value(value: Column) -> Column:
+    """A positive double as its decimal number at 15 significant digits, exact from 10^-5 to 10^18."""
+    return F.format_string("%.14e", value).try_cast("decimal(38,20)")
+
+
+def significand(value: Column) -> Column:
+    """A positive double at 15 significant digits without its power of ten: 12.5 gives 1.25."""
+    return F.substring(F.format_string("%.14e", value), 1, 16).cast("double")
+
+
 def last_decimal_digit(value: Column) -> Column:
     """``place, digit`` of the last non-zero digit of a positive double, from its 15-significant-digit form.
 
