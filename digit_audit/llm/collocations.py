@@ -30,7 +30,7 @@ MAX_WORDS = 3
 # Phrases that one owner counts, on average.
 PHRASES_PER_OWNER = 4_000_000
 # Words after which a task sends what it has counted; with one more slice of text, numbers fit in WORD_BITS.
-WORDS_AT_ONCE = 1_500_000
+WORDS_AT_ONCE = 1_000_000
 WORD_BITS = 21
 # The surviving hashes are marked by their first bits: 32 MB, whatever the corpus.
 FILTER_BITS = 28
