@@ -199,14 +199,20 @@ def invented_share(counts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"share": share, "gain": gain}, dtype="float64")
 
 
-def invented_value_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each series that looks invented: as if all first two digits were equally likely."""
-    values = current_values(read_table(spark, data_dir, "quote_landing"))
-    bins = digit_counts(values, SERIES, codes=("d12",)).groupBy(*SERIES).agg(
+def invented_shares(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys..., n, invented_share, gain`` per series; values without a second digit are not in ``n``.
+
+    ``gain`` is twice the log-likelihood that the mixture gains over natural values alone.
+    """
+    bins = digit_counts(values, keys, codes=("d12",)).groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.when(F.col("bin").isNotNull(), F.struct("bin", "observed")))).alias("seen"),
         F.coalesce(F.sum(F.when(F.col("bin").isNotNull(), F.col("observed"))), F.lit(0)).cast("long").alias("n"),
     )
     counts = F.transform(F.sequence(F.lit(10), F.lit(99)), lambda b: F.coalesce(F.try_element_at("seen", b), F.lit(0)))
-    found = with_label(bins.withColumn("found", invented_share(counts)))
-    has_digits = F.col("n") > 0
-    return found.select("label", "n", F.when(has_digits, F.col("found.share")).alias("invented_share"), F.when(has_digits, F.col("found.gain")).alias("gain"))
+    found, has_digits = bins.withColumn("found", invented_share(counts)), F.col("n") > 0
+    return found.select(*keys, "n", F.when(has_digits, F.col("found.share")).alias("invented_share"), F.when(has_digits, F.col("found.gain")).alias("gain"))
+
+
+def invented_value_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each series that looks invented: as if all first two digits were equally likely."""
+    return with_label(invented_shares(current_values(read_table(spark, data_dir, "quote_landing")), SERIES))

@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = (
     "trade_prints quote_landing listings venues audit_requests mad_summary "
-    "events lineitem orders customer documents"
+    "trading_calendar events lineitem orders customer documents"
 ).split()
 
 

@@ -3,13 +3,23 @@
 import pytest
 
 from compare import compare
-from digit_audit.plans import listing_audits, quote_audits, quote_maintenance, run_audits, summary_grading, table_audits, trade_audits
+from digit_audit.plans import (
+    feed_quality,
+    listing_audits,
+    quote_audits,
+    quote_maintenance,
+    run_audits,
+    summary_grading,
+    table_audits,
+    trade_audits,
+    trade_tests,
+)
 from digit_audit.reference_sql import reference_sql
 from digit_audit.streaming import events as streaming_events
 from digit_audit.streaming import quotes as streaming_quotes
 from digit_audit.streaming import trades as streaming_trades
 
-MODULES = [table_audits, quote_audits, quote_maintenance, run_audits, summary_grading, trade_audits, listing_audits,
+MODULES = [table_audits, quote_audits, quote_maintenance, run_audits, summary_grading, trade_audits, listing_audits, trade_tests, feed_quality,
            streaming_events, streaming_quotes, streaming_trades]
 ALIASES = {"dense_histograms": quote_audits.quote_dense_histograms}
 SQL = reference_sql()
