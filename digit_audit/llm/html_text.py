@@ -2,10 +2,11 @@
 
 A page's text inside its article element is kept but for menus, forms and the like.
 Text outside it is joined, page by page, to one stream of words for each host.  A
-suffix array of the stream brings equal passages side by side; a passage that
-several different pages share is boilerplate.  Blocks mostly covered by such
-passages are removed, as are those that the markup itself marks as menus, headers,
-footers, notices or adverts.  What only one page has stays.
+suffix array of the stream brings equal passages side by side; a passage on one in
+five of the host's different pages, and on three at least, is boilerplate.  Blocks
+mostly covered by such passages are removed, as are those that the markup itself marks
+as menus, headers, footers, notices or adverts.  What fewer pages share stays, and so
+does a page of which nothing else would be left: it is a version of others, not a frame.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from digit_audit.sources.listings import broadcast_if_small
 
 # Words that pages must share one after the other; a power of two.
 REPEATED_WORDS = 8
+# A passage is boilerplate if this many different pages of its host have it, and one in LEAST_SHARE of them.
+LEAST_PAGES, LEAST_SHARE = 3, 5
 # Hosts with more pages are compared in parts of about this many, and then across parts.
 PAGES_PER_PART = 500
 
@@ -84,26 +87,27 @@ def page_numbers(streams: list[list[str]]) -> np.ndarray:
 def repeated_words(
     streams: list[list[str]], length: int = REPEATED_WORDS, known: np.ndarray | None = None
 ) -> list[np.ndarray]:
-    """For each page's words, which of them lie in a run of ``length`` words that another page has.
+    """For each page's words, which of them lie in a run of ``length`` words that is boilerplate.
 
-    Pages with the same words throughout count as one page.  ``known`` has the hashes
-    of runs that pages elsewhere share.
+    Pages with the same words throughout count as one page.  ``known`` has the hashes of
+    these runs where the pages are only a part of their host; else they are counted here.
     """
     if not any(streams):
         return [np.zeros(0, dtype=bool) for _ in streams]
     sizes = np.array([len(s) for s in streams])
     words, is_word, _ = lay_out(streams)
-    page = np.repeat(page_numbers(streams), sizes + 1)
-
-    ranks = suffix_ranks(words, length)
-    order = np.lexsort((page, ranks))
-    groups = np.flatnonzero(np.r_[True, np.diff(ranks[order]) != 0])
-    lasts = np.r_[groups[1:], len(order)] - 1
-    shared = (page[order[groups]] != page[order[lasts]])[np.cumsum(np.isin(np.arange(len(order)), groups)) - 1]
-    first = order[shared]
-    if known is not None and len(known):
+    if known is None:
+        numbers = page_numbers(streams)
+        page, ranks = np.repeat(numbers, sizes + 1), suffix_ranks(words, length)
+        order = np.lexsort((page, ranks))
+        is_first = np.r_[True, np.diff(ranks[order]) != 0]
+        is_new_page = is_first | np.r_[True, np.diff(page[order]) != 0]
+        n_pages = np.add.reduceat(is_new_page.astype(np.int64), np.flatnonzero(is_first))
+        common = (n_pages >= LEAST_PAGES) & (n_pages * LEAST_SHARE >= len(np.unique(numbers)))
+        first = order[common[np.cumsum(is_first) - 1]]
+    else:
         places, hashes = passages(streams, length)
-        first = np.union1d(first, places[np.isin(hashes, known)])
+        first = places[np.isin(hashes, known)]
     starts = np.zeros(len(words) + 1, dtype=np.int64)
     starts[first] += 1
     np.subtract.at(starts, np.minimum(first + length, len(words)), 1)
@@ -119,20 +123,22 @@ def words_outside(pages: list[list[dict]]) -> list[list[str]]:
 def main_texts(pages: list[list[dict]], known: np.ndarray | None = None) -> list[str]:
     """The main text of each page of a host, given as blocks; one block a line.
 
-    ``known`` has the hashes of passages that these pages share with others of the host.
+    ``known`` has the hashes of the host's boilerplate if these are not all of its pages.
     """
     covered = repeated_words(words_outside(pages), known=known)
     out = []
     for page, marks in zip(pages, covered):
-        kept, at = [], 0
+        kept, own, at = [], [], 0
         for block in page:
             repeated = False
             if not block["in_article"]:
                 n = len(block["text"].split())
                 repeated, at = marks[at : at + n].mean() > 0.5, at + n
-            if not repeated and not block["is_aside"]:
-                kept.append(block["text"])
-        out.append("\n".join(kept))
+            if not block["is_aside"]:
+                own.append(block["text"])
+                if not repeated:
+                    kept.append(block["text"])
+        out.append("\n".join(kept or own))
     return out
 
 
@@ -167,13 +173,14 @@ def extract_main_text(
                 yield part.drop(columns="html").assign(blocks=[[b._asdict() for b in blocks(h)] for h in part["html"]])
 
     def clean(group: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
-        known = shared["passage"].to_numpy(dtype=np.int64).view(np.uint64)
+        # A part of a host has at least the line without a passage.
+        known = np.array([int(p) for p in shared["passage"].dropna()], dtype=np.int64).view(np.uint64) if len(shared) else None
         return pd.DataFrame({"id": group["id"], "url": group["url"], "text": main_texts(group["blocks"].tolist(), known)})
 
     parsed = rows.select("id", "url", "html", "host", "part").mapInPandas(
         parse, f"id string, url string, host string, part long, blocks {block}"
     )
-    shared = stored(passages_across_parts(rows.where("parts IS NOT NULL").select("host", "part", "html")))
+    shared = stored(boilerplate_of_parts(rows.where("parts IS NOT NULL").select("host", "parts", "html")))
     return (
         parsed.groupBy("host", "part")
         .cogroup(shared.groupBy("host", "part"))
@@ -182,11 +189,12 @@ def extract_main_text(
     )
 
 
-def passages_across_parts(pages: DataFrame) -> DataFrame:
-    """``host, part, passage``: passages that only one page of a part has, but also a page of another part.
+def boilerplate_of_parts(pages: DataFrame) -> DataFrame:
+    """``host, part, passage``: the boilerplate of hosts that are compared in parts, for each of their parts.
 
-    ``pages`` has ``host, part, html``.  Each passage is sent with the number of
-    its page; two different numbers anywhere in the host show that it is shared.
+    ``pages`` has ``host, parts, html``.  Each passage is sent with the number of its
+    page, and every page once without one, so that a host's pages are counted too.  A
+    host has few passages that are on one in five of its pages.
     """
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -196,16 +204,14 @@ def passages_across_parts(pages: DataFrame) -> DataFrame:
                 streams = words_outside([[b._asdict() for b in blocks(h)] for h in group["html"]])
                 places, hashes = passages(streams)
                 row = np.repeat(np.arange(len(group)), [len(s) + 1 for s in streams])[places]
-                found = group[["host", "part"]].iloc[row].assign(passage=hashes.view(np.int64), page=page_numbers(streams)[row])
+                row = np.concatenate([np.arange(len(group)), row])
+                passage = pd.array([None] * len(group) + [str(h) for h in hashes.view(np.int64)], dtype="object")
+                found = group[["host", "parts"]].iloc[row].assign(passage=passage, page=page_numbers(streams)[row])
                 yield found.drop_duplicates()
 
-    sent = pages.mapInPandas(send, "host string, part long, passage long, page long")
-    by_part = sent.groupBy("host", "passage", "part").agg(F.min("page").alias("low"), F.max("page").alias("high"))
-    # A host has few parts, so these lists are short.
-    alone = F.collect_list(F.when(F.col("low") == F.col("high"), F.col("part")))
-    return (
-        by_part.groupBy("host", "passage")
-        .agg(F.min("low").alias("low"), F.max("high").alias("high"), alone.alias("parts"))
-        .where("low <> high")
-        .select("host", F.explode("parts").alias("part"), "passage")
-    )
+    sent = pages.mapInPandas(send, "host string, parts long, passage string, page long").distinct()
+    counts = sent.groupBy("host", "parts", "passage").agg(F.count(F.lit(1)).alias("pages"))
+    sizes = broadcast_if_small(counts.where("passage IS NULL").select("host", F.col("pages").alias("all_pages")))
+    common = F.col("passage").isNull() | ((F.col("pages") >= LEAST_PAGES) & (F.col("pages") * LEAST_SHARE >= F.col("all_pages")))
+    part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+    return counts.join(sizes, "host").where(common).select("host", part, "passage")

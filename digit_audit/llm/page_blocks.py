@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -19,6 +20,8 @@ INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike "
     "strong sub sup time tt u var wbr img br input".split()
 )
+# Elements that often lack their end tag.
+ITEMS = frozenset(("p", "li"))
 # Elements whose content is not markup.
 RAW = frozenset("script style textarea title iframe noframes xmp".split())
 MAIN = frozenset(("article", "main"))
@@ -58,7 +61,12 @@ def blocks(html: str) -> list[Block]:
     text: list[str] = []
     # Open elements: name, whether it is an aside, whether only outside the article, whether it holds the article.
     stack: list[tuple[str, bool, bool, bool]] = []
+    # Where in it each name is open, and all that is not inline, with and without paragraphs and list items.
+    places: dict[str, list[int]] = defaultdict(list)
+    solid, enclosing = [-1], [-1]
     asides = outer_asides = mains = at = 0
+    # After the last ">" there are no tags; looking for them on a broken page would take quadratic time.
+    end = html.rfind(">") + 1
 
     def end_block() -> None:
         if text:
@@ -69,15 +77,21 @@ def blocks(html: str) -> list[Block]:
 
     def close(depth: int) -> None:
         nonlocal asides, outer_asides, mains
-        for _, aside, outer, main in stack[depth:]:
+        while len(stack) > depth:
+            name, aside, outer, main = stack.pop()
             asides -= aside
             outer_asides -= outer
             mains -= main
-        del stack[depth:]
+            places[name].pop()
+            for open_places in (solid, enclosing):
+                if open_places[-1] == len(stack):
+                    open_places.pop()
 
-    while m := TAG.search(html, at):
+    while m := TAG.search(html, at, end):
         text.append(html[at : m.start()])
         at = m.end()
+        if at == end and m[0].startswith("<!--") and not m[0].endswith("-->"):
+            at = len(html)
         name = m[2] or m[5]
         if not name:
             continue
@@ -88,28 +102,21 @@ def blocks(html: str) -> list[Block]:
         else:
             end_block()
         if ending:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == name:
-                    close(depth)
-                    break
-                if name in INLINE | {"p", "li"} and stack[depth][0] not in INLINE | {"p", "li"}:
-                    break
+            # The end of an inline element, paragraph or list item closes nothing around it.
+            least = enclosing[-1] if name in INLINE or name in ITEMS else -1
+            if places[name] and places[name][-1] > least:
+                close(places[name][-1])
             continue
         if name in RAW:
-            end = re.compile(rf"</{name}\b[^>]*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
+            closing = re.compile(rf"</{name}\b[^>]*>", re.I).search(html, at, end)
+            at = closing.end() if closing else len(html)
             continue
         if name == "body":
             close(0)
         if name in VOID:
             continue
-        if name not in INLINE:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == "p" or stack[depth][0] == name == "li":
-                    close(depth)
-                    break
-                if stack[depth][0] not in INLINE:
-                    break
+        if name not in INLINE and solid[-1] >= 0 and (stack[solid[-1]][0] == "p" or stack[solid[-1]][0] == name == "li"):
+            close(solid[-1])
         attributes = m[3] or m[6] or ""
         found_names = [(kind.lower(), value.strip("\"'").lower().split()) for kind, value in NAMES.findall(attributes)]
         main = name in MAIN or any(kind == "role" and "main" in values for kind, values in found_names)
@@ -119,10 +126,15 @@ def blocks(html: str) -> list[Block]:
         # A name given outside the article does not hide an article within.
         outer = named and not mains
         aside = aside or named and not outer
+        places[name].append(len(stack))
+        if name not in INLINE:
+            solid.append(len(stack))
+            if name not in ITEMS:
+                enclosing.append(len(stack))
         stack.append((name, aside, outer, main))
         asides += aside
         outer_asides += outer
         mains += main
-    text.append(html[at:])
+    text.append(html[at:].partition("<!--")[0])
     end_block()
     return found

@@ -1,3 +1,6 @@
+import time
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -50,18 +53,34 @@ def test_suffix_ranks_order_all_suffixes(seed):
 
 def test_repeated_words_match_a_direct_search():
     rng = np.random.default_rng(9)
-    streams = [[str(w) for w in rng.integers(0, 2, n)] for n in (40, 0, 25, 3, 60)] + [[str(i) for i in range(20)]] * 2
-    got = repeated_words(streams, 8)
-    distinct = {" ".join(s): s for s in streams}
-    for own, marks in zip(streams, got):
-        others = {tuple(s[i : i + 8]) for k, s in distinct.items() if k != " ".join(own) for i in range(len(s) - 7)}
+    streams = [[str(w) for w in rng.integers(0, 2, n)] for n in (40, 0, 25, 3, 60, 50, 45)] + [[str(i) for i in range(20)]] * 4
+    distinct = {" ".join(s): s for s in streams}.values()
+    runs = Counter(r for s in distinct for r in {tuple(s[i : i + 8]) for i in range(len(s) - 7)})
+    common = {r for r, n in runs.items() if n >= 3 and 5 * n >= len(distinct)}
+    assert common
+    for own, marks in zip(streams, repeated_words(streams, 8)):
         expected = np.zeros(len(own), dtype=bool)
         for i in range(len(own) - 7):
-            if tuple(own[i : i + 8]) in others:
+            if tuple(own[i : i + 8]) in common:
                 expected[i : i + 8] = True
         np.testing.assert_array_equal(marks, expected)
 
 
+@pytest.mark.parametrize("html", ["<a " * 350_000, "> " + '<a b="' * 150_000, "<span>" * 60_000 + "<p>x" * 60_000 + "</b></i></div>" * 30_000, "x > " + "</script " * 100_000, "<!x" * 300_000])
+def test_broken_pages_take_linear_time(html):
+    start = time.process_time()
+    blocks(html)
+    assert time.process_time() - start < 10
+
+
+def test_versions_of_a_page_keep_their_text():
+    story = [f"Paragraph {i} tells at some length what happened on day {i} of the trip" for i in range(6)]
+    pages = ["".join(f"<p>{p}</p>" for p in story).replace("day 3", f"day {v}") for v in ("three", "four", "five")]
+    for n in (2, 3):
+        got = main_texts([[b._asdict() for b in blocks(h)] for h in pages[:n]])
+        assert [len(t.split("\n")) for t in got] == [6] * n
+
+
 def test_repeats_go_and_unique_text_stays(spark):
     frame = "<div>Welcome to the site of the invented example club in town</div>"
     rows = [(i, "http://H.example/a", f"{frame}<div>Story number {i} is only told here</div><article>{frame}</article>") for i in range(3)]
@@ -76,14 +95,15 @@ def test_repeats_go_and_unique_text_stays(spark):
 
 
 def test_parts_of_a_crowded_host_remove_what_the_whole_host_repeats(spark, monkeypatch):
-    # Each greeting is on two pages only, which mostly fall into different parts.
+    # Each greeting is on every fourth page, each quote on two.
     def page(i):
-        greeting = " ".join(f"greeting{i // 2}word{k}" for k in range(9))
-        return f"<div>{greeting}</div><div>page {i} alone says this</div><div>short</div>"
+        greeting = " ".join(f"greeting{i % 4}word{k}" for k in range(9))
+        quote = " ".join(f"quote{i // 2}word{k}" for k in range(9))
+        return f"<div>{greeting}</div><div>{quote}</div><div>page {i} alone says this</div>"
 
     rows = [(i, "http://crowded.example/a", page(i)) for i in range(60)] + [(99, "http://small.example", page(0)), (100, None, page(0))]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     whole = sorted(map(tuple, extract_main_text(pages).collect()), key=lambda r: r[0])
-    assert whole[5][2] == "page 5 alone says this\nshort" and "greeting" in whole[60][2]
+    assert "greeting" not in whole[5][2] and "quote2word8\npage 5 alone" in whole[5][2] and "greeting" in whole[60][2]
     monkeypatch.setattr(html_text, "PAGES_PER_PART", 7)
     assert sorted(map(tuple, extract_main_text(pages).collect()), key=lambda r: r[0]) == whole
