@@ -54,6 +54,8 @@ CONTROL = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f]")
 
 NOT_TEXT = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f\udc80-\udcff]")
 
+# Characters that a base64 run must decode to before other data ends its text.
+LEAST_TEXT = 12
 # A compressed layer is scanned in pieces of this many characters, which bounds a task's memory.
 PIECE = 64 << 20
 # What a piece repeats of the one before, so that nothing up to this length is cut.
@@ -165,14 +167,21 @@ def unpacker(head: bytes) -> Callable | None:
     return None
 
 
+def is_utf16(raw: bytes) -> bool:
+    """Whether data looks like little-endian UTF-16 of mostly Latin letters: every other byte is zero."""
+    head = raw[:64]
+    return len(head) >= 16 and not any(head[3::2]) and all(head[2::2])
+
+
 def unpacked_text(raw: bytes) -> Iterator[str]:
     """The text in compressed data, unpacked while it is compressed, in small parts.
 
     Data that breaks off or is followed by something else gives what comes before.
-    Raises UnicodeDecodeError if the content is not text.
+    Archives hold text between other data: control characters end a line, and bytes
+    that are not UTF-8, as in Latin-1 text, become replacement characters.
     """
     layer, seen = io.BufferedReader(io.BytesIO(raw), READ_BYTES), set()
-    decoder = codecs.getincrementaldecoder("utf-8")()
+    decoder = None
     try:
         while (head := layer.peek(1)) not in seen and (reader := unpacker(head)):
             seen.add(head)
@@ -184,12 +193,10 @@ def unpacked_text(raw: bytes) -> Iterator[str]:
             data = layer.read1(READ_BYTES)
         except BROKEN:
             return
-        part = decoder.decode(data, not data)
-        if bad := CONTROL.search(part):
-            raise UnicodeDecodeError("utf-8", data, bad.start(), bad.end(), "control character")
+        decoder = decoder or codecs.getincrementaldecoder("utf-16-le" if is_utf16(data) else "utf-8")("replace")
+        yield CONTROL.sub("\n", decoder.decode(data, not data))
         if not data:
             return
-        yield part
 
 
 def pieces(parts: Iterator[str]) -> Iterator[str]:
@@ -218,7 +225,7 @@ def base64_contents(run: str) -> Iterator[tuple[int, bytes, str | None]]:
     """Where text or compressed data starts in a base64 run, its bytes, and the text unless compressed.
 
     That is the whole run or, where a path or name is glued to its front, what
-    follows a '/', '-' or '_'.
+    follows a '/', '-' or '_'.  Where one is glued to its end, the text before it counts.
     """
     starts: dict[int, list[int]] = {0: [0]}
     raw = decode_base64(run)
@@ -228,6 +235,9 @@ def base64_contents(run: str) -> Iterator[tuple[int, bytes, str | None]]:
         elif unpacker(raw[:6]):
             yield 0, raw, None
             return
+        elif is_utf16(raw):
+            yield 0, raw, raw.decode("utf-16-le", "replace")
+            return
         text = raw.decode("utf-8", "surrogateescape")
         last = NOT_TEXT.search(text[::-1])
         clean = len(text[: len(text) - last.start()].encode("utf-8", "surrogateescape")) if last else 0
@@ -235,6 +245,9 @@ def base64_contents(run: str) -> Iterator[tuple[int, bytes, str | None]]:
             if not clean:
                 yield 0, raw, text
                 return
+            readable = NOT_TEXT.search(text).start()
+            if readable >= LEAST_TEXT:
+                yield 0, raw, text[:readable]
             for m in re.finditer(r"[/_-](?=[^/_-])", run[:-16]):
                 starts.setdefault(m.end() % 4, []).append(m.end())
         is_text = False
@@ -286,8 +299,10 @@ def unwrap_base64(text: str) -> Iterator[tuple[str, Place]]:
         for first, raw, child in base64_contents(run):
             if child is not None:
 
-                def place(start: int, end: int, first=first, child=child, original=original) -> tuple[int, int]:
-                    a, size = len(child[:start].encode()), len(child[start:end].encode())
+                codec = "utf-16-le" if is_utf16(raw) else "utf-8"
+
+                def place(start: int, end: int, first=first, child=child, original=original, codec=codec) -> tuple[int, int]:
+                    a, size = len(child[:start].encode(codec)), len(child[start:end].encode(codec))
                     return original(first + a * 8 // 6), original(first + math.ceil((a + size) * 8 / 6) - 1) + 1
 
                 yield child, place
@@ -296,15 +311,10 @@ def unwrap_base64(text: str) -> Iterator[tuple[str, Place]]:
             # A part of a longer stretch that was unpacked already.
             if known.get(span[0], 0) >= span[1]:
                 continue
-            try:
-                # Only what is text throughout is scanned.
-                if not any([bool(part) for part in unpacked_text(raw)]):
-                    continue
-            except UnicodeDecodeError:
-                continue
-            known[span[0]] = span[1]
             for piece in pieces(unpacked_text(raw)):
-                yield piece, lambda start, end, span=span: span
+                if piece:
+                    known[span[0]] = span[1]
+                    yield piece, lambda start, end, span=span: span
 
 
 def unwrap(text: str) -> Iterator[tuple[str, Place]]:
