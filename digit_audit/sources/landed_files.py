@@ -11,15 +11,20 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from digit_audit.sources.listings import broadcast_if_small
 from digit_audit.sources.store import VersionedTable
 
 
 def with_arrival(landing: DataFrame) -> DataFrame:
-    """``landing`` with ``arrived_at``, the earliest time at which a row's file was loaded."""
-    return landing.withColumn("arrived_at", F.min("ingested_at").over(Window.partitionBy("source_file")))
+    """``landing`` with ``arrived_at``, the earliest time at which a row's file was loaded.
+
+    One row per file is joined back, so the rows of a large file stay spread over tasks.
+    """
+    arrivals = landing.groupBy("source_file").agg(F.min("ingested_at").alias("arrived_at"))
+    return landing.join(broadcast_if_small(arrivals), "source_file").select(*landing.columns, "arrived_at")
 
 
 class LandedFiles:

@@ -19,7 +19,9 @@ from digit_audit.sources.tables import QUOTE_LANDING_SCHEMA, table_glob
 from digit_audit.streaming.common import read_landed, run_to_end, write_batch
 
 SERIES_KEYS = ["symbol", "measure"]
-COUNT_SCHEMA = "symbol string, measure string, dimension string, bin int, observed long, batch long"
+COUNT_SCHEMA = "symbol string, measure string, dimension string, bin int, observed long"
+# Batches after which the changes of digit counts are summed up.
+SNAPSHOT_BATCHES = 20
 VERDICT_SCHEMA = f"label string, n long, {', '.join(f'{c} string' for c in CODES)}, final_grade string, batch long"
 
 
@@ -79,6 +81,19 @@ def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*SERIES_KEYS, "dimension", "bin").agg(F.sum("observed").alias("observed")).where(F.col("observed") != 0)
 
 
+def counts_so_far(spark: SparkSession, store: str, batch_id: int) -> DataFrame:
+    """The changes of digit counts up to a batch, those before the last snapshot summed up.
+
+    A snapshot is written after every ``SNAPSHOT_BATCHES`` batches, so a batch reads at
+    most that many changes however many came before.
+    """
+    first = batch_id // SNAPSHOT_BATCHES * SNAPSHOT_BATCHES
+    paths = [f"{store}/counts/batch={i}" for i in range(first, batch_id + 1)]
+    if first:
+        paths.append(f"{store}/snapshots/batch={first - 1}")
+    return spark.read.schema(COUNT_SCHEMA).parquet(*paths)
+
+
 def stream_series_verdicts(spark: SparkSession, source: str, store: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep the verdicts of current series up to date as landed rows stream in.
 
@@ -95,8 +110,11 @@ def stream_series_verdicts(spark: SparkSession, source: str, store: str, files_p
             write_batch(count_changes(batch, quotes), f"{store}/counts", batch_id)
         quotes.merge(batch)
         batch.unpersist()
-        counts = spark.read.schema(COUNT_SCHEMA).parquet(f"{store}/counts")
-        touched = broadcast_if_small(counts.where(F.col("batch") == batch_id).select(*SERIES_KEYS).distinct())
+        counts = counts_so_far(spark, store, batch_id)
+        if (batch_id + 1) % SNAPSHOT_BATCHES == 0:
+            write_batch(_summed(counts), f"{store}/snapshots", batch_id)
+        changes = spark.read.schema(COUNT_SCHEMA).parquet(f"{store}/counts/batch={batch_id}")
+        touched = broadcast_if_small(changes.select(*SERIES_KEYS).distinct())
         latest = series_table(_summed(counts.join(touched, SERIES_KEYS, "left_semi")))
         # A series that lost all its values gets a line without a count.
         labels = touched.select(F.concat_ws(" ", *SERIES_KEYS).alias("label"))

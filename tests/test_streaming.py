@@ -77,7 +77,9 @@ def test_daily_price_mad_matches_batch(spark, sf, tmp_path):
     assert g == w
 
 
-def test_quote_upsert_and_verdicts_stream(spark, sf, tmp_path):
+@pytest.mark.parametrize("snapshot_batches", [1, 4, 20])
+def test_quote_upsert_and_verdicts_stream(spark, sf, tmp_path, monkeypatch, snapshot_batches):
+    monkeypatch.setattr(sq, "SNAPSHOT_BATCHES", snapshot_batches)
     table = pq.read_table(Path(sf) / "quote_landing.parquet")
     paths = land_in_order(table, "ingested_at", 6, tmp_path / "landed")
     store = str(tmp_path / "store")
