@@ -211,7 +211,8 @@ def boilerplate_of_parts(pages: DataFrame) -> DataFrame:
 
     sent = pages.mapInPandas(send, "host string, parts long, passage string, page long").distinct()
     counts = sent.groupBy("host", "parts", "passage").agg(F.count(F.lit(1)).alias("pages"))
+    counts = stored(counts.where(F.col("passage").isNull() | (F.col("pages") >= LEAST_PAGES)))
     sizes = broadcast_if_small(counts.where("passage IS NULL").select("host", F.col("pages").alias("all_pages")))
-    common = F.col("passage").isNull() | ((F.col("pages") >= LEAST_PAGES) & (F.col("pages") * LEAST_SHARE >= F.col("all_pages")))
+    common = F.col("passage").isNull() | (F.col("pages") * LEAST_SHARE >= F.col("all_pages"))
     part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
     return counts.join(sizes, "host").where(common).select("host", part, "passage")
