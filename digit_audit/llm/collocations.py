@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -30,7 +30,7 @@ MAX_WORDS = 3
 # Phrases that one owner counts, on average.
 PHRASES_PER_OWNER = 4_000_000
 # Words after which a task sends what it has counted; with one more slice of text, numbers fit in WORD_BITS.
-WORDS_AT_ONCE = 1_000_000
+WORDS_AT_ONCE = 500_000
 WORD_BITS = 21
 # The surviving hashes are marked by their first bits: 32 MB, whatever the corpus.
 FILTER_BITS = 28
@@ -212,6 +212,12 @@ def surviving_phrases(docs: DataFrame, min_count: int) -> np.ndarray:
     return marks
 
 
+def counted_rows(lang: str, phrases: list[str | None], size: int, times: Sequence[int]) -> pa.RecordBatch:
+    columns = {"lang": pa.repeat(lang, len(phrases)), "phrase": pa.array(phrases, pa.string())}
+    columns |= {"size": pa.repeat(pa.scalar(size, pa.int32()), len(phrases)), "times": pa.array(times, pa.int64())}
+    return pa.RecordBatch.from_pydict(columns)
+
+
 def phrase_counts(docs: DataFrame, min_count: int) -> DataFrame:
     """``lang, phrase, size, times`` of all phrases of 1 to 3 words that occur ``min_count`` times or more.
 
@@ -228,7 +234,7 @@ def phrase_counts(docs: DataFrame, min_count: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stretch in chain.from_iterable(stretches(batches)):
             word_hashes = stretch.hashes()
-            names, sizes, times = [None], [0], [stretch.n_words()]
+            yield counted_rows(stretch.lang, [None], 0, [stretch.n_words()])
             for size in range(1, MAX_WORDS + 1):
                 phrases, n = stretch.phrases(size)
                 # A phrase is never more frequent than its parts, so these must have survived too.
@@ -237,11 +243,7 @@ def phrase_counts(docs: DataFrame, min_count: int) -> DataFrame:
                         kept = survive(phrase_hashes(word_hashes[phrases[:, start : start + part]]))
                         phrases, n = phrases[kept], n[kept]
                 words = [[stretch.words[i] for i in column] for column in phrases.T.tolist()]
-                names += [b" ".join(p).decode("utf-8", "replace") for p in zip(*words)]
-                sizes += [size] * len(n)
-                times += n.tolist()
-            columns = [pa.array([stretch.lang] * len(names)), pa.array(names, pa.string()), pa.array(sizes, pa.int32()), pa.array(times, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "times"])
+                yield counted_rows(stretch.lang, [b" ".join(p).decode("utf-8", "replace") for p in zip(*words)], size, n)
 
     counted = docs.mapInArrow(count, "lang string, phrase string, size int, times long")
     summed = counted.groupBy("lang", "phrase", "size").agg(F.sum("times").alias("times"))
