@@ -1,14 +1,15 @@
 """Exact duplicates by exchanging Golomb-coded fingerprints.
 
-Each partition sorts the fingerprints of its texts and sends every owner of a
-fingerprint range its share, coded as gaps.  An owner sees which fingerprints
-occur more than once and answers each sender with a bitmap.  Only the texts that
+Each sender, one partition or a few, sorts the fingerprints of its texts and sends
+every owner of a fingerprint range its share, coded as gaps.  An owner sees which
+fingerprints occur more than once and answers each sender with a bitmap.  Only the texts that
 a bitmap marks are then shuffled and compared byte by byte.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,9 +22,12 @@ from pyspark.sql import functions as F
 from digit_audit.llm.shared import stored, text_or_empty
 from digit_audit.sources.listings import broadcast_if_small
 
-# Fingerprints that one owner compares, on average.
+# Fingerprints that one owner compares at least, on average, if there are several owners.
 FINGERPRINTS_PER_OWNER = 2_000_000
 
+# Fingerprints that a sender has for one owner, on average.
+FINGERPRINTS_PER_MESSAGE = 1_000
+
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -60,7 +64,7 @@ def golomb_decode(code: bytes, count: int) -> np.ndarray:
 
 
 def text_digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id, digest, sender, row``: the SHA-256 of each text in lower case A-Z, and where the row was."""
+    """``id, digest, fingerprint, sender, row``: the SHA-256 of each text in lower case A-Z, its first 64 bits, and where the row was."""
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,65 +73,107 @@ def text_digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             # Lower-casing bytes changes A-Z only.
             digests = [hashlib.sha256(t.as_buffer().to_pybytes().lower()).digest() for t in batch.column(1)]
             n = len(digests)
+            fingerprints = np.frombuffer(b"".join(digests), dtype=">i8")[::4].astype(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(digests, pa.binary()), pa.array([sender] * n, pa.int64()), pa.array(range(at, at + n), pa.int64())],
-                ["id", "digest", "sender", "row"],
+                [
+                    batch.column(0),
+                    pa.array(digests, pa.binary()),
+                    pa.array(fingerprints),
+                    pa.array([sender] * n, pa.int64()),
+                    pa.array(range(at, at + n), pa.int64()),
+                ],
+                ["id", "digest", "fingerprint", "sender", "row"],
             )
             at += n
 
     return docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text")).mapInArrow(
-        digest, f"id {id_type}, digest binary, sender long, row long"
+        digest, f"id {id_type}, digest binary, fingerprint long, sender long, row long"
     )
 
 
-def _fingerprints(digests: pd.Series) -> np.ndarray:
-    """The first eight bytes of each digest as a number."""
-    return np.frombuffer(b"".join(d[:8] for d in digests), dtype=">u8").astype(np.uint64)
+def exchange_shape(rows: int, partitions: int) -> tuple[int, int]:
+    """The number of owners, and how many partitions send together.
 
+    Owners and senders both grow with the square root of the table, so that a
+    message holds about ``FINGERPRINTS_PER_MESSAGE`` however large it gets.
+    """
+    per_owner = max(FINGERPRINTS_PER_OWNER, math.isqrt(rows * FINGERPRINTS_PER_MESSAGE))
+    owners = max(1, rows // per_owner)
+    return owners, max(1, owners * FINGERPRINTS_PER_MESSAGE * partitions // max(rows, 1))
 
-def suspects(digests: DataFrame) -> DataFrame:
-    """``digests`` with ``suspect``: whether another row has the same 64-bit fingerprint."""
-    id_type = digests.schema["id"].dataType
-    # Ids are text on their way through pandas, where a missing one would turn the others into floats.
-    digests = digests.withColumn("id", F.col("id").cast("string"))
-    owners = max(1, digests.count() // FINGERPRINTS_PER_OWNER)
-    span = (1 << 64) // owners + 1
+
+def range_width(owners: int) -> int:
+    """How many of the 64-bit fingerprints belong to one owner."""
+    return (1 << 64) // owners + 1
+
+
+def _bits(flags: np.ndarray) -> bytes:
+    return np.packbits(flags).tobytes()
+
+
+def _flags(bits: bytes, count: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(bits, np.uint8), count=count) == 1
+
+
+def messages_to_owners(digests: DataFrame, owners: int) -> DataFrame:
+    """What each ``sender_group`` of ``digests`` tells each of ``owners`` about the fingerprints in its range.
+
+    A fingerprint is sent once, with a mark if the sender has it repeatedly, so the
+    copies of one text never gather in one owner.
+    """
+    span = range_width(owners)
 
     def send(rows: pd.DataFrame) -> pd.DataFrame:
-        values = np.sort(_fingerprints(rows["digest"]))
+        values, counts = np.unique(rows["fingerprint"].to_numpy().astype(np.uint64), return_counts=True)
         bounds = np.searchsorted(values, np.array([i * span for i in range(1, owners)], dtype=np.uint64))
-        parts = np.split(values, bounds)
+        group = int(rows["sender_group"].iloc[0])
         return pd.DataFrame(
             [
-                (i, int(rows["sender"].iloc[0]), len(x), golomb_encode(x - np.uint64(i * span)))
-                for i, x in enumerate(parts)
+                (i, group, len(x), golomb_encode(x - np.uint64(i * span)), _bits(n > 1))
+                for i, (x, n) in enumerate(zip(np.split(values, bounds), np.split(counts, bounds)))
                 if len(x)
             ],
-            columns=["owner", "sender", "count", "code"],
+            columns=["owner", "sender_group", "count", "code", "repeated"],
         )
 
+    return (
+        digests.select("sender_group", "fingerprint")
+        .groupBy("sender_group")
+        .applyInPandas(send, "owner long, sender_group long, count long, code binary, repeated binary")
+    )
+
+
+def suspects(digests: DataFrame) -> DataFrame:
+    """``digests`` with ``suspect``: whether another row has the same 64-bit fingerprint."""
+    size = digests.agg(F.count("*").alias("rows"), F.max("sender").alias("last")).first()
+    owners, together = exchange_shape(size["rows"], (size["last"] or 0) + 1)
+    span = range_width(owners)
+    digests = digests.withColumn("sender_group", F.floor(F.col("sender") / together))
+
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
         sent = [golomb_decode(code, n) for code, n in zip(rows["code"], rows["count"])]
-        every = np.sort(np.concatenate(sent))
+        repeated_there = [x[_flags(r, len(x))] for x, r in zip(sent, rows["repeated"])]
+        every = np.sort(np.concatenate(sent + repeated_there))
         repeated = np.unique(every[1:][every[1:] == every[:-1]])
-        marks = [np.packbits(np.isin(x, repeated)).tobytes() for x in sent]
-        return pd.DataFrame({"owner": rows["owner"], "sender": rows["sender"], "count": rows["count"], "marks": marks})
-
-    def mark(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        answers = answers.sort_values("owner")
-        flags = [np.unpackbits(np.frombuffer(m, np.uint8), count=n) for m, n in zip(answers["marks"], answers["count"])]
-        order = np.argsort(_fingerprints(rows["digest"]), kind="stable")
-        suspect = np.zeros(len(rows), dtype=bool)
-        suspect[order] = np.concatenate(flags) == 1
-        return rows.assign(suspect=suspect)
-
-    messages = digests.groupBy("sender").applyInPandas(send, "owner long, sender long, count long, code binary")
-    answers = messages.groupBy("owner").applyInPandas(answer, "owner long, sender long, count long, marks binary")
-    return (
-        digests.groupBy("sender")
-        .cogroup(answers.groupBy("sender"))
-        .applyInPandas(mark, "id string, digest binary, sender long, row long, suspect boolean")
-        .withColumn("id", F.col("id").cast(id_type))
+        marks = [_bits(np.isin(x, repeated)) for x in sent]
+        return pd.DataFrame({"owner": rows["owner"], "sender_group": rows["sender_group"], "marks": marks})
+
+    def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for owner, group, count, code, marks in batch.itertuples(index=False):
+                values = golomb_decode(code, count)[_flags(marks, count)] + np.uint64(owner * span)
+                yield pd.DataFrame({"sender_group": group, "fingerprint": values.astype(np.int64)})
+
+    messages = stored(messages_to_owners(digests, owners))
+    answers = messages.groupBy("owner").applyInPandas(answer, "owner long, sender_group long, marks binary")
+    repeated = (
+        messages.join(answers, ["owner", "sender_group"])
+        .select("owner", "sender_group", "count", "code", "marks")
+        .mapInPandas(marked, "sender_group long, fingerprint long")
+    )
+    repeated = broadcast_if_small(stored(repeated).withColumn("suspect", F.lit(True)))
+    return digests.join(repeated, ["sender_group", "fingerprint"], "left").select(
+        "id", "digest", "sender", "row", F.coalesce("suspect", F.lit(False)).alias("suspect")
     )
 
 

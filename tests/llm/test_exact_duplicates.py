@@ -5,7 +5,16 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from digit_audit.llm.exact_duplicates import exact_duplicates, golomb_decode, golomb_encode, without_exact_duplicates
+from digit_audit.llm import exact_duplicates as module
+from digit_audit.llm.exact_duplicates import (
+    exact_duplicates,
+    exchange_shape,
+    golomb_decode,
+    golomb_encode,
+    messages_to_owners,
+    text_digests,
+    without_exact_duplicates,
+)
 
 
 @pytest.mark.parametrize("values", [[], [0], [2**64 - 1], [5, 5, 5], [0, 1, 2, 3], [1, 2**40, 2**63, 2**64 - 1, 2**64 - 1]])
@@ -55,3 +64,23 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     assert sorted(kept.select("doc_id").toPandas()["doc_id"].fillna(-1)) == [-1, 2, 4, 5, 6]
     assert exact_duplicates(docs.limit(0)).collect() == [] and without_exact_duplicates(docs.limit(0)).collect() == []
+
+
+def test_messages_keep_their_size():
+    for rows, partitions in [(10**6, 50), (10**9, 15_000), (5 * 10**10, 800_000), (10**13, 10**8)]:
+        owners, together = exchange_shape(rows, partitions)
+        assert rows / partitions * together / owners > 0.4 * module.FINGERPRINTS_PER_MESSAGE
+    assert min(exchange_shape(0, 1)) >= 1
+
+
+def test_a_text_that_fills_most_of_the_table(spark, monkeypatch):
+    monkeypatch.setattr(module, "FINGERPRINTS_PER_OWNER", 50)
+    monkeypatch.setattr(module, "FINGERPRINTS_PER_MESSAGE", 5)
+    rows = [(i, "Everywhere" if i % 3 else f"text {i // 2}") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+    assert exchange_shape(900, 6)[0] > 5
+    digests = text_digests(docs, "doc_id", "text").selectExpr("*", "sender AS sender_group").cache()
+    sent = messages_to_owners(digests, 7).groupBy().sum("count").first()[0]
+    assert sent == digests.select("sender", "fingerprint").distinct().count() < 350
+    check(rows, exact_duplicates(docs).collect())
+    assert without_exact_duplicates(docs).count() == len({t for _, t in rows})
