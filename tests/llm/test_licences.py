@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from digit_audit.llm.licences import CONTAINED, CUES, RULES, SENTENCES, find_licences
+from digit_audit.llm.licences import CONTAINED, CUES, RULES, SENTENCES, find_licences, known_identifiers
 
 BSD = """Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met:
@@ -52,6 +52,43 @@ MPL = """This Source Code Form is subject to the terms of the Mozilla Public
 License, v. 2.0. If a copy of the MPL was not distributed with this
 file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
+GPL3_TITLE = """                    GNU GENERAL PUBLIC LICENSE
+                       Version 3, 29 June 2007
+
+ Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>
+ Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed.
+"""
+GPL3_HOW = """
+            How to Apply These Terms to Your New Programs
+
+  If you develop a new program, and you want it to be of the greatest
+possible use to the public, the best way to achieve this is to make it
+free software which everyone can redistribute and change under these terms.
+
+"""
+LGPL21_TITLE = """                  GNU LESSER GENERAL PUBLIC LICENSE
+                       Version 2.1, February 1999
+
+ Copyright (C) 1991, 1999 Free Software Foundation, Inc.
+"""
+GPL2_SEMICOLONS = """This program is free software; you can redistribute it and/or
+modify it under the terms of the GNU General Public License
+as published by the Free Software Foundation; either version 2
+of the License, or (at your option) any later version.
+"""
+LGPL21 = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.
+"""
+APACHE_TITLE = """
+                                 Apache License
+                           Version 2.0, January 2004
+                        http://www.apache.org/licenses/
+
+   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION
+"""
 CC = "This work is licensed under a Creative Commons {} 4.0 International License."
 
 
@@ -62,8 +99,8 @@ def licences(spark, texts):
 
 def test_rules_and_cues_fit_the_sentences():
     assert {x for _, ids in RULES for x in ids} <= set(SENTENCES)
-    assert all(re.search(CUES, s) for s in SENTENCES.values())
-    assert all(s == re.sub("[^a-z0-9]+", " ", s).strip() for s in SENTENCES.values())
+    assert all(re.search(CUES, s) for s in known_identifiers())
+    assert all(s == re.sub("[^a-z0-9]+", " ", s).strip() for s in known_identifiers())
     assert {*CONTAINED, *CONTAINED.values()} <= {name for name, _ in RULES}
 
 
@@ -95,6 +132,24 @@ def test_rules_and_cues_fit_the_sentences():
         ("MIT License\n" + " ".join(MIT.split("\n\n")[0].split()) + "\n\n" + MIT.split("\n\n")[1], ["MIT"]),
         # The second notice shares its last sentence with the first.
         (GPL3 + "\n" + GPL2, ["GPL-2.0-or-later", "GPL-3.0-or-later"]),
+        (GPL3_TITLE, ["GPL-3.0-only"]),
+        (GPL3_TITLE + GPL3_HOW + GPL3, ["GPL-3.0-only"]),
+        (LGPL21_TITLE, ["LGPL-2.1-only"]),
+        (GPL2_SEMICOLONS, ["GPL-2.0-or-later"]),
+        (LGPL21, ["LGPL-2.1-or-later"]),
+        (LGPL21 + "\n" + GPL2_SEMICOLONS, ["GPL-2.0-or-later", "LGPL-2.1-or-later"]),
+        (APACHE_TITLE, ["Apache-2.0"]),
+        ("Mozilla Public License Version 2.0\n==================================\n\n1. Definitions", ["MPL-2.0"]),
+        ("This software is licensed under the MIT license.", ["MIT"]),
+        ("This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details.", ["MIT"]),
+        ("The source code is made available under the terms of the\n3-clause BSD licence.", ["BSD-3-Clause"]),
+        ("Distributed under the GPLv3 or later.", ["GPL-3.0-or-later"]),
+        ("Code is released under Apache 2.0.", ["Apache-2.0"]),
+        ("This software is not licensed under the MIT license.", []),
+        ("# SPDX-License-Identifier: MIT", ["MIT"]),
+        ("/* SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note */\nint x;", ["GPL-2.0-only"]),
+        ("// SPDX-License-Identifier: (GPL-2.0+ OR mit) AND ISC\nBSL-1.0", ["GPL-2.0-or-later", "ISC", "MIT"]),
+        ("SPDX-License-Identifier: Unheard-Of", []),
         ("The MIT License is discussed here.", []),
         ("", []),
         (None, []),
