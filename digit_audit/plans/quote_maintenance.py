@@ -3,7 +3,8 @@
 Current bars are the newest delivery per (symbol, date).  ``QuoteStore`` only ever
 adds rows: a merge appends the bars that are newer than the stored ones, and readers
 take the newest.  A stop in the middle of a merge therefore loses nothing, and
-merging again adds what is missing.
+merging again adds what is missing.  Months that were changed often start afresh, so
+the work of a merge does not grow with the merges before it.
 """
 
 from __future__ import annotations
@@ -37,43 +38,89 @@ from digit_audit.sources.store import folder_exists, run_folder
 from digit_audit.sources.tables import QUOTE_LANDING_SCHEMA, read_table
 
 BAR_KEY = ("symbol", "date")
+EDITION_SCHEMA = "bar_month string, edition int, started_with long"
 
 log = logging.getLogger(__name__)
 
 
 class QuoteStore:
-    """Bars in the order in which they replaced each other, partitioned by ``bar_month`` ('YYYY-MM')."""
+    """Current bars by month, each month in editions ``bars/bar_month=YYYY-MM/edition=N``.
+
+    An edition starts with a month's current bars and takes up later changes.  Once it
+    holds twice the rows that it started with, the next one is written.  So a merge reads
+    at most about twice the current bars of the months that it touches, however many
+    merges came before.  A new edition counts from its line in ``editions`` on, which is
+    written last; rows that a stop leaves elsewhere are never read or do no harm.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.table_path = f"{path.rstrip('/')}/bars"
+        self.editions_path = f"{path.rstrip('/')}/editions"
+
+    def editions(self) -> dict[str, tuple[int, int]]:
+        """Per month the number of its latest edition and the rows that this one started with."""
+        if not folder_exists(self.spark, self.editions_path):
+            return {}
+        lines = self.spark.read.schema(EDITION_SCHEMA).parquet(self.editions_path)
+        latest = lines.groupBy("bar_month").agg(F.max(F.struct("edition", "started_with")).alias("latest"))
+        return {r["bar_month"]: tuple(r["latest"]) for r in latest.collect()}
+
+    def _rows(self, editions: dict[str, int]) -> DataFrame:
+        """All stored rows of the given edition of each month."""
+        schema = StructType([*QUOTE_LANDING_SCHEMA.fields, StructField("bar_month", StringType())])
+        if not editions:
+            return self.spark.createDataFrame([], schema)
+        folders = [f"{self.table_path}/bar_month={month}/edition={n}" for month, n in editions.items()]
+        return self.spark.read.schema(schema).option("basePath", self.table_path).parquet(*folders)
+
+    def _append(self, rows: DataFrame, editions: dict[str, int]) -> None:
+        """Add ``rows`` (with ``bar_month``) to the given edition of their month."""
+        number = F.create_map(*[F.lit(x) for entry in editions.items() for x in entry])[F.col("bar_month")]
+        rows = rows.select(*LANDING_COLUMNS, "bar_month", number.alias("edition")).hint("rebalance", "bar_month")
+        rows.write.mode("append").partitionBy("bar_month", "edition").parquet(self.table_path)
+
+    def _start(self, editions: dict[str, int], sizes: dict[str, int]) -> None:
+        """Make editions count whose rows are all written."""
+        lines = [(month, n, sizes[month]) for month, n in editions.items()]
+        self.spark.createDataFrame(lines, EDITION_SCHEMA).coalesce(1).write.mode("append").parquet(self.editions_path)
+
+    def _sizes(self, editions: dict[str, int]) -> dict[str, int]:
+        """Stored rows per month, which Parquet footers tell."""
+        return {r["bar_month"]: r["count"] for r in self._rows(editions).groupBy("bar_month").count().collect()}
 
     def current(self, months: list[str] | None = None) -> DataFrame:
         """The newest delivery of every bar, of all months or of some."""
-        schema = StructType([*QUOTE_LANDING_SCHEMA.fields, StructField("bar_month", StringType())])
-        if not folder_exists(self.spark, self.table_path):
-            return self.spark.createDataFrame([], QUOTE_LANDING_SCHEMA)
-        rows = self.spark.read.schema(schema).parquet(self.table_path)
-        if months is not None:
-            rows = rows.where(F.col("bar_month").isin(months))
-        return current_bars(rows.select(*LANDING_COLUMNS)).select(*LANDING_COLUMNS)
+        latest = {month: n for month, (n, _) in self.editions().items() if months is None or month in months}
+        return current_bars(self._rows(latest).select(*LANDING_COLUMNS)).select(*LANDING_COLUMNS)
 
     def merge(self, landed: DataFrame) -> dict[str, int]:
         """Add landed bars that are new or newer than the stored ones; returns both counts."""
-        incoming = current_bars(landed).withColumn("bar_month", F.date_format("date", "yyyy-MM"))
-        months = [r["bar_month"] for r in incoming.select("bar_month").distinct().collect()]
-        if not months:
-            return {"inserted": 0, "replaced": 0}
+        month = F.date_format("date", "yyyy-MM").alias("bar_month")
+        months = [r["bar_month"] for r in landed.where("date IS NOT NULL").select(month).distinct().collect()]
         order = F.struct("ingested_at", "source_file", *BAR_VALUES)
         stored = self.current(months).select(*BAR_KEY, order.alias("stored"))
         is_new, is_newer = F.col("stored").isNull(), order > F.col("stored")
-        changed = incoming.join(stored, list(BAR_KEY), "left").where(is_new | is_newer).persist()
-        counts = changed.agg(F.count_if(is_new).alias("inserted"), F.count_if(~is_new).alias("replaced")).first().asDict()
-        if any(counts.values()):
-            rows = changed.select(*LANDING_COLUMNS, "bar_month").hint("rebalance", "bar_month")
-            rows.write.mode("append").partitionBy("bar_month").parquet(self.table_path)
+        changed = current_bars(landed).join(stored, list(BAR_KEY), "left").where(is_new | is_newer).select("*", month).persist()
+        counted = changed.groupBy("bar_month").agg(F.count_if(is_new).alias("inserted"), F.count_if(~is_new).alias("replaced")).collect()
+        if counted:
+            known = self.editions()
+            self._append(changed, {r["bar_month"]: known.get(r["bar_month"], (0, 0))[0] for r in counted})
+            new = {r["bar_month"]: r["inserted"] for r in counted if r["bar_month"] not in known}
+            if new:
+                self._start(dict.fromkeys(new, 0), new)
+            self._renew({r["bar_month"]: known[r["bar_month"]] for r in counted if r["bar_month"] in known})
         changed.unpersist()
-        return counts
+        return {name: sum(r[name] for r in counted) for name in ("inserted", "replaced")}
+
+    def _renew(self, editions: dict[str, tuple[int, int]]) -> None:
+        """Start the next edition of months that hold twice the rows that their present one started with."""
+        sizes = self._sizes({month: n for month, (n, _) in editions.items()})
+        following = {month: n + 1 for month, (n, began) in editions.items() if sizes[month] >= 2 * began}
+        if following:
+            bars = self.current(list(following)).withColumn("bar_month", F.date_format("date", "yyyy-MM"))
+            self._append(bars, following)
+            self._start(following, self._sizes(following))
 
 
 def quote_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
