@@ -85,19 +85,21 @@ def pad_digits(digits: Column, width: int = 3) -> Column:
     return F.rpad(digits, F.greatest(F.length(digits), F.lit(width)), "0")
 
 
-def _radix_leading(digits: Column, base: int) -> Column:
+def _radix_leading(digits: Column, bits: int) -> Column:
+    """Leading digit, in the base of 2 to the power of ``bits``, of the digit string read as an integer."""
     as_int = F.when(F.length(digits) <= 10, digits).try_cast("int")
-    return F.lower(F.substring(F.conv(as_int.cast("string"), 10, base), 1, 1))
+    top = F.length(F.bin(as_int)) - 1
+    return F.call_function("shiftright", as_int, top - top % bits)
 
 
 def octal_leading_label(digits: Column) -> Column:
     """Leading octal digit of the digit string read as an integer; NULL above the limit."""
-    return _radix_leading(digits, 8)
+    return _radix_leading(digits, 3).cast("string")
 
 
 def hex_leading_label(digits: Column) -> Column:
     """Leading lower-case hexadecimal digit of the digit string read as an integer."""
-    return _radix_leading(digits, 16)
+    return F.lower(F.hex(_radix_leading(digits, 4)))
 
 
 def digit_fields(digits: Column) -> dict[str, Column]:
@@ -113,8 +115,8 @@ def digit_fields(digits: Column) -> dict[str, Column]:
         "d123": F.when(size >= 3, F.substring(digits, 1, 3).cast("int")),
         "d2": F.when(size >= 2, F.substring(digits, 2, 1).cast("int")),
         "d3": F.when(size >= 3, F.substring(digits, 3, 1).cast("int")),
-        "oct1": octal_leading_label(digits).cast("int"),
-        "hex1": F.conv(hex_leading_label(digits), 16, 10).cast("int"),
+        "oct1": _radix_leading(digits, 3),
+        "hex1": _radix_leading(digits, 4),
     }
 
 

@@ -5,8 +5,9 @@ once, with those of its series that start with the same three digits and have th
 same leading octal and hexadecimal digits.  Spark aggregates each task's values
 before the shuffle, and a hot series is spread over many reducers by its digits.
 The seven histograms come from that small table: each of its rows yields one cell
-per dimension (its bin, or NULL when the values have no such digit).  The cells are
-dealt out by series and dimension, as the later steps need them.
+per dimension (its bin, or NULL when the values have no such digit).  The rows are
+dealt out by series before they yield their cells, so the cells themselves, up to
+seven times as many, are never shuffled, and the later steps find each series in one place.
 
 ``dense_histograms`` then expands each ``(series, dimension)`` to the full bin
 domain, with unseen bins as zero.  The expansion is a generator over the
@@ -40,8 +41,8 @@ def digit_counts(values: DataFrame, keys: Sequence[str], digits_col: str = "digi
     bins = digit_fields(F.col("leading")) | {c: F.col(c) for c in radix}
     cells = F.array(*[F.struct(F.lit(c).alias("dimension"), bins[c].alias("bin")) for c in codes])
     return (
-        alike.select(*keys, "alike", F.inline(cells))
-        .repartition(*keys, "dimension")
+        alike.repartition(*keys)
+        .select(*keys, "alike", F.inline(cells))
         .groupBy(*keys, "dimension", "bin")
         .agg(F.sum("alike").alias("observed"))
     )

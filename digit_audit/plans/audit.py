@@ -12,6 +12,7 @@ from digit_audit.functions.dimensions import CODES
 from digit_audit.operators.fit import test_statistics
 from digit_audit.operators.histogram import dense_histograms, digit_counts
 from digit_audit.operators.series import measure_values
+from digit_audit.sources.store import stored
 
 
 @dataclass
@@ -23,10 +24,16 @@ class Audit:
     stats: DataFrame
 
 
-def run_audit(values: DataFrame, keys: Sequence[str], codes: Sequence[str] = CODES) -> Audit:
-    """Run the digit tests on a long value table ``(keys..., digits)``."""
+def run_audit(values: DataFrame, keys: Sequence[str], codes: Sequence[str] = CODES, counts_path: str | None = None) -> Audit:
+    """Run the digit tests on a long value table ``(keys..., digits)``.
+
+    Where several results are taken from one audit, ``counts_path`` stores the digit
+    counts, so that the values are counted once.
+    """
     keys = list(keys)
     counts = digit_counts(values, keys, codes=codes)
+    if counts_path:
+        counts = stored(counts, counts_path)
     dense = dense_histograms(counts, keys)
     stats = test_statistics(dense, keys)
     return Audit(keys, values, counts, dense, stats)

@@ -11,31 +11,24 @@ from digit_audit.operators.fit import test_statistics
 from digit_audit.operators.histogram import dense_histograms, digit_counts
 from digit_audit.operators.series import measure_values
 from digit_audit.operators.verdicts import series_verdicts
-from digit_audit.plans.audit import run_audit, with_label
+from digit_audit.plans.audit import Audit, run_audit, with_label
 from digit_audit.sources.listings import broadcast_if_small
 from digit_audit.sources.quotes import START_DATE, current_bars, delivery_order, normalize_symbol, valid_close
-from digit_audit.sources.store import folder_exists, run_folder
+from digit_audit.sources.store import folder_exists, run_folder, stored
 from digit_audit.sources.tables import read_table
 
 MEASURES = {"close": "close", "volume": "volume"}
 HISTORY_SCHEMA = "label string, n long, mad_1 double, final_grade string, changed boolean, audit_year int"
 
 
-def excess_digit_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily bars behind each failing series' most over-represented first two digits.
+def failing_series(audit: Audit) -> DataFrame:
+    """``keys..., n, mad_1, final_grade, worst`` of each series with a failing verdict.
 
-    Of the ninety possible pairs of digits the one with the largest z-score is taken.
-    The values are stored once, for the audit and for looking up the bars.
+    ``worst`` holds ``bin, observed, z`` of its most over-represented first two digits: of
+    the ninety possible pairs the one with the largest z-score.  It is NULL for series
+    whose values have no second digit.
     """
-    bars = current_bars(read_table(spark, data_dir, "quote_landing"))
-    kept = bars.where((F.col("date") >= F.lit(START_DATE)) & valid_close(F.col("close")))
-    values = measure_values(kept, ["symbol"], MEASURES, carry=["date"])
-    folder = run_folder(spark, "excess_digit_bars")
-    values.write.parquet(folder)
-    stored = spark.read.schema(values.schema).parquet(folder)
-
-    audit = run_audit(stored, ["symbol", "measure"])
-    failing = series_verdicts(audit.stats, audit.keys).where(F.col("final_grade").isin(NONCONFORMITY, SEVERE)).select(*audit.keys)
+    verdicts = series_verdicts(audit.stats, audit.keys).select(*audit.keys, "n", "mad_1", "final_grade")
     n, p = F.col("n").cast("double"), F.col("expected_share")
     z = (F.col("observed") / n - p) / F.sqrt(p * (1 - p) / n)
     worst = (
@@ -43,14 +36,31 @@ def excess_digit_bars(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("z", z)
         .groupBy(*audit.keys)
         .agg(F.max_by(F.struct("bin", "observed", "z"), F.struct("z", -F.col("bin"))).alias("worst"))
-        .join(failing, audit.keys)
-        .select(*audit.keys, "worst.*")
     )
+    return verdicts.where(F.col("final_grade").isin(NONCONFORMITY, SEVERE)).join(worst, audit.keys, "left")
+
+
+def bars_behind(values: DataFrame, failing: DataFrame) -> DataFrame:
+    """The rows of ``values`` that start with the worst first two digits of their ``failing`` series."""
     first_two = F.when(F.length("digits") >= 2, F.substring("digits", 1, 2).cast("int"))
-    found = stored.withColumn("bin", first_two).join(broadcast_if_small(worst), [*audit.keys, "bin"])
+    worst = failing.where("worst IS NOT NULL").select("symbol", "measure", "worst.*")
+    found = values.withColumn("bin", first_two).join(broadcast_if_small(worst), ["symbol", "measure", "bin"])
     return with_label(found).select("label", "date", "value", "bin", "observed", "z")
 
 
+def excess_digit_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily bars behind each failing series' most over-represented first two digits.
+
+    The values are stored once, for the audit and for looking up the bars.
+    """
+    bars = current_bars(read_table(spark, data_dir, "quote_landing"))
+    kept = bars.where((F.col("date") >= F.lit(START_DATE)) & valid_close(F.col("close")))
+    folder = run_folder(spark, "excess_digit_bars")
+    values = stored(measure_values(kept, ["symbol"], MEASURES, carry=["date"]), f"{folder}/values")
+    audit = run_audit(values, ["symbol", "measure"], counts_path=f"{folder}/counts")
+    return bars_behind(values, stored(failing_series(audit), f"{folder}/failing"))
+
+
 def bar_versions(landing: DataFrame) -> DataFrame:
     """Every bar as it stood at the end of each year in which it was delivered.
 

@@ -1,6 +1,6 @@
 """Further tests of current quote series, for data that passes or escapes the seven digit tests.
 
-A series is a symbol's closes or volumes; it has one value a day, so windows over one
+A series is a symbol's closes or volumes; it has one value a day, so windows and lists over one
 series hold some thousand rows at most, however many series there are.
 """
 
@@ -13,12 +13,12 @@ from operator import add
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from digit_audit.functions.digits import decimal_value, plain_digit_string
-from digit_audit.operators.fit import first_digit_counts, mad_from_counts
+from digit_audit.operators.fit import first_digit_counts
 from digit_audit.operators.histogram import digit_counts
 from digit_audit.operators.series import measure_values
 from digit_audit.plans.audit import run_audit, with_label
@@ -56,52 +56,56 @@ def second_order_digit_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.withColumn("p_value", F.when(F.col("p_value") < 1e-300, 0.0).otherwise(F.col("p_value")))
 
 
+def best_split(digits: np.ndarray) -> tuple[int, float, float, float] | None:
+    """Number of values before the best split of one series' first digits, its ``g_stat``, and the MAD of either part.
+
+    None if all digits are the same.
+    """
+    seen = (digits[:, None] == np.arange(1, 10)).cumsum(axis=0)
+    every = seen[-1]
+    if every.max() == len(digits):
+        return None
+
+    def information(counts: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """The sum of count * ln(share) over the digits of one part."""
+        return (counts * np.log(np.maximum(counts, 1) / n)).sum(axis=1)
+
+    before, after = seen[:-1], every - seen[:-1]
+    n = np.arange(1, len(digits))[:, None]
+    g = 2 * (information(before, n) + information(after, len(digits) - n) - information(every[None], len(digits)))
+    at = int(np.argmax(g >= g.max() * (1 - 1e-9)))
+    mads = [float(np.abs(part[at] / part[at].sum() - np.log10(1 + 1 / np.arange(1, 10))).mean()) for part in (before, after)]
+    return at + 1, float(g.max()), *mads
+
+
+SPLIT_SCHEMA = StructType([StructField("n_before", LongType()), *[StructField(c, DoubleType()) for c in ("g_stat", "mad_before", "mad_after")]])
+
+
+@F.pandas_udf(SPLIT_SCHEMA)
+def digit_split(digits: pd.Series) -> pd.DataFrame:
+    """``best_split`` of each series' first digits in order of date."""
+    rows = [best_split(d) or (None, 0.0, None, None) for d in digits]
+    return pd.DataFrame(rows, columns=SPLIT_SCHEMA.names).astype("float64").astype({"n_before": "Int64"})
+
+
 def change_points(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The date that best splits each series in two parts with different first digits.
 
     ``g_stat`` is the likelihood-ratio statistic of that split: twice what is gained by
     giving each part its own digit shares.  Dates whose statistic is the same but for
     rounding count as equal; the earliest is taken.  ``values`` has at most one value per
-    series and date.
+    series and date, so a series is a short list of digits.
     """
-    first = F.substring("digits", 1, 1).cast("int")
-    by_date = Window.partitionBy(*keys).orderBy("date")
-    before, every = by_date.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy(*keys)
-    counts = {"n": F.lit(1), **{f"c{d}": (F.col("first") == d).cast("long") for d in DIGITS}}
-    running = values.select(*keys, "date", first.alias("first")).select(
-        *keys,
-        "date",
-        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"a_{name}") for name, c in counts.items()],
-        *[F.sum(c).over(every).alias(f"all_{name}") for name, c in counts.items()],
-    )
-    after = {f"b_{name}": F.col(f"all_{name}") - F.col(f"a_{name}") for name in counts}
-
-    def information(side: str) -> Column:
-        """The sum of count * ln(share) over the digits of one part."""
-        terms = [F.when(F.col(f"{side}_c{d}") > 0, F.col(f"{side}_c{d}") * F.ln(F.col(f"{side}_c{d}") / F.col(f"{side}_n"))).otherwise(0.0) for d in DIGITS]
-        return reduce(add, terms)
-
-    same_digit = F.greatest(*[F.col(f"all_c{d}") for d in DIGITS]) == F.col("all_n")
-    splits = running.withColumns(after).where("a_n > 0").withColumns(
-        {
-            "g": F.when(same_digit, 0.0).otherwise(2 * (information("a") + information("b") - information("all"))),
-            "same_digit": same_digit,
-            "mad_before": mad_from_counts("a_n", "a_c"),
-            "mad_after": mad_from_counts("b_n", "b_c"),
-        }
-    )
-    best = splits.withColumn("best", F.max("g").over(every)).where(F.col("g") >= F.col("best") * (1 - 1e-9))
-    split = F.struct("date", "a_n", "mad_before", "mad_after")
-    found = best.groupBy(*keys, "same_digit").agg(F.max("all_n").alias("n"), F.max("best").alias("g_stat"), F.min(split).alias("split"))
-    split = F.when(~F.col("same_digit"), F.col("split"))
-    return found.select(
+    day = F.struct("date", F.substring("digits", 1, 1).cast("byte").alias("first"))
+    series = values.groupBy(*keys).agg(F.sort_array(F.collect_list(day)).alias("days")).where(F.size("days") > 1)
+    return series.withColumn("split", digit_split(F.col("days.first"))).select(
         *keys,
-        "n",
-        split["date"].alias("change_date"),
-        "g_stat",
-        split["a_n"].alias("n_before"),
-        split["mad_before"].alias("mad_before"),
-        split["mad_after"].alias("mad_after"),
+        F.size("days").cast("long").alias("n"),
+        F.get("days.date", F.col("split.n_before").cast("int")).alias("change_date"),
+        "split.g_stat",
+        "split.n_before",
+        "split.mad_before",
+        "split.mad_after",
     )
 
 
@@ -199,20 +203,21 @@ def invented_share(counts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"share": share, "gain": gain}, dtype="float64")
 
 
-def invented_shares(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``keys..., n, invented_share, gain`` per series; values without a second digit are not in ``n``.
+def invented_shares(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys..., n, invented_share, gain`` per series of ``digit_counts``; values without a second digit are not in ``n``.
 
     ``gain`` is twice the log-likelihood that the mixture gains over natural values alone.
     """
-    bins = digit_counts(values, keys, codes=("d12",)).groupBy(*keys).agg(
+    bins = counts.where("dimension = 'd12'").groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.when(F.col("bin").isNotNull(), F.struct("bin", "observed")))).alias("seen"),
         F.coalesce(F.sum(F.when(F.col("bin").isNotNull(), F.col("observed"))), F.lit(0)).cast("long").alias("n"),
     )
-    counts = F.transform(F.sequence(F.lit(10), F.lit(99)), lambda b: F.coalesce(F.try_element_at("seen", b), F.lit(0)))
-    found, has_digits = bins.withColumn("found", invented_share(counts)), F.col("n") > 0
+    observed = F.transform(F.sequence(F.lit(10), F.lit(99)), lambda b: F.coalesce(F.try_element_at("seen", b), F.lit(0)))
+    found, has_digits = bins.withColumn("found", invented_share(observed)), F.col("n") > 0
     return found.select(*keys, "n", F.when(has_digits, F.col("found.share")).alias("invented_share"), F.when(has_digits, F.col("found.gain")).alias("gain"))
 
 
 def invented_value_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each series that looks invented: as if all first two digits were equally likely."""
-    return with_label(invented_shares(current_values(read_table(spark, data_dir, "quote_landing")), SERIES))
+    values = current_values(read_table(spark, data_dir, "quote_landing"))
+    return with_label(invented_shares(digit_counts(values, SERIES, codes=("d12",)), SERIES))

@@ -36,6 +36,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{storage_root(spark)}/digit_audit/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as written to ``path``, so that the steps that read it don't each work it out again."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def folder_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``, in whatever file system."""
     jvm = spark.sparkContext._jvm

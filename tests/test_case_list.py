@@ -3,11 +3,13 @@
 import pytest
 
 from digit_audit.functions.grading import NONCONFORMITY, SEVERE
+from digit_audit.plans import audit_history, case_list
 from digit_audit.plans.audit_history import excess_digit_bars
 from digit_audit.plans.case_list import ranked_cases, store_audit_cases
 from digit_audit.plans.listing_audits import bar_listing_attribution
 from digit_audit.plans.quote_maintenance import current_quote_verdicts
 from digit_audit.plans.series_tests import current_values, digit_change_points, invented_value_share
+from digit_audit.sources.tables import read_table
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -36,6 +38,24 @@ def test_cases_bring_the_evidence_together(spark, data_root, folder, tmp_path):
     assert [r["rank"] for r in order] == list(range(1, len(order) + 1))
 
 
+def test_landed_quotes_are_read_once(spark, data_root, tmp_path, monkeypatch):
+    data_dir, read = str(data_root / "sf0.001"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def read_counted(spark, data_dir, name):
+        table = read_table(spark, data_dir, name)
+        return table.mapInArrow(counted, table.schema) if name == "quote_landing" else table
+
+    for module in (audit_history, case_list):
+        monkeypatch.setattr(module, "read_table", read_counted)
+    store_audit_cases(spark, data_dir, str(tmp_path))
+    assert read.value == read_table(spark, data_dir, "quote_landing").count()
+
+
 def test_ranks_across_bands(spark):
     rows = [(f"s{i % 50:02d}", (i % 7) * 0.00003 + (i % 3) * 0.1, SEVERE if i % 4 == 0 else NONCONFORMITY) for i in range(50)]
     got = ranked_cases(spark.createDataFrame(rows, "label string, mad_1 double, final_grade string")).orderBy("rank").collect()
